@@ -415,3 +415,38 @@ def audience_size_by_tag_job(spark: SparkSession, base: str) -> DataFrame:
 def approx_audience_size_by_tag_job(spark: SparkSession, base: str) -> DataFrame:
     components, vertices = _profile_inputs(spark, base)
     return profiles.approx_audience_size_by_tag(vertices, components)
+
+
+# ---------------------------------------------------------------- streams over the stored tables
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    from adlens.session import scratch_folder
+
+    return scratch_folder(spark, f"{name}-checkpoint"), fresh_folder(spark, name)
+
+
+def stream_location_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the log folder's rows into running location totals, then read the report."""
+    from adlens.streaming import jobs as streams
+
+    checkpoint, out = _stream_folders(spark, "stream_location_report")
+    streams.start_location_report(spark, base, checkpoint, out, file_glob="adlog.parquet")
+    return streams.read_location_report(spark, out)
+
+
+def stream_poi_type_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    from adlens.streaming import jobs as streams
+
+    checkpoint, out = _stream_folders(spark, "stream_poi_type_counts")
+    streams.start_poi_type_counts(spark, base, checkpoint, out, file_glob="geo_replies.parquet")
+    return streams.read_poi_type_counts(spark, out)
+
+
+def stream_row_tags_export_job(spark: SparkSession, base: str) -> DataFrame:
+    from adlens.streaming import jobs as streams
+
+    checkpoint, out = _stream_folders(spark, "stream_row_tags_export")
+    streams.start_row_tags_export(
+        spark, base, checkpoint, out, *_lookups(spark, base), file_glob="adlog.parquet"
+    )
+    return streams.read_row_tags_export(spark, out)
