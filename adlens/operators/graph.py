@@ -5,9 +5,10 @@ applies a large-star step (every vertex links its larger neighbours to the
 smallest vertex of its neighbourhood) and a small-star step (every vertex
 links itself and its smaller neighbours to the smallest of them).  Both only
 shrink labels and keep connectivity; they stop when the edges form stars
-around each component's smallest vertex (no vertex is both a centre and a
-leaf).  Rounds grow like log(n) even on long chains, unlike label propagation,
-which needs as many rounds as the graph's diameter.
+around each component's smallest vertex (every other vertex has exactly one
+link, to its centre, and no centre is itself a leaf).  Rounds grow like
+log(n) even on long chains, unlike label propagation, which needs as many
+rounds as the graph's diameter.
 
 Neighbour minima are hash aggregates, never collected lists, so a hub vertex
 with millions of links is combined map-side; the join back to the edges is a
@@ -66,10 +67,22 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    centres_that_are_leaves = e.select(F.col("small").alias("v")).join(
-        e.select(F.col("big").alias("v")), "v", "left_semi"
+    """True when every vertex is a centre or a leaf with exactly one centre.
+
+    One aggregation counts, per vertex, the edges where it is the larger end
+    (its centres) and whether it is ever the smaller end (a centre itself).
+    """
+    roles = e.select(
+        F.col("big").alias("v"), F.lit(1).alias("centres"), F.lit(0).alias("is_centre")
+    ).unionByName(
+        e.select(F.col("small").alias("v"), F.lit(0).alias("centres"), F.lit(1).alias("is_centre"))
     )
-    return centres_that_are_leaves.isEmpty()
+    bad = (
+        roles.groupBy("v")
+        .agg(F.sum("centres").alias("centres"), F.max("is_centre").alias("is_centre"))
+        .where((F.col("centres") > 1) | ((F.col("centres") == 1) & (F.col("is_centre") == 1)))
+    )
+    return bad.isEmpty()
 
 
 def connected_components(
@@ -78,8 +91,8 @@ def connected_components(
     """Label every vertex with the smallest vertex of its component.
 
     ``edges`` has columns ``src`` and ``dst`` (undirected; repeats, both
-    directions and self-loops are harmless).  ``vertices`` has column ``id``;
-    when omitted the vertices are the edge endpoints.  Returns ``(id,
+    directions and self-loops are harmless).  ``vertices`` has column ``id`` and
+    adds vertices without edges; edge endpoints are always vertices.  Returns ``(id,
     component)``, one row per vertex; an isolated vertex is its own component.
     Raises ``RuntimeError`` if the edges have not converged after
     ``max_rounds`` rounds rather than returning partial labels.
@@ -93,11 +106,12 @@ def connected_components(
     else:
         if not _is_star_forest(e):
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    if vertices is None:
-        vertices = edges.select(F.col("src").alias("id")).unionByName(
-            edges.select(F.col("dst").alias("id"))
-        )
-    ids = vertices.select("id").where(F.col("id").isNotNull()).distinct()
+    endpoints = edges.select(F.col("src").alias("id")).unionByName(
+        edges.select(F.col("dst").alias("id"))
+    )
+    if vertices is not None:
+        endpoints = vertices.select("id").unionByName(endpoints)
+    ids = endpoints.where(F.col("id").isNotNull()).distinct()
     labels = e.select(F.col("big").alias("id"), F.col("small").alias("component"))
     return ids.join(labels, "id", "left").select(
         "id", F.coalesce(F.col("component"), F.col("id")).alias("component")
@@ -107,10 +121,7 @@ def connected_components(
 def component_members(nodes: DataFrame, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Per component (labelled by its smallest vertex, edge-only vertices included),
     the node records (id, name, age) sorted by id.  Edge-only vertices are not members."""
-    vertices = nodes.select("id").unionByName(edges.select(F.col("src").alias("id"))).unionByName(
-        edges.select(F.col("dst").alias("id"))
-    )
-    labels = connected_components(edges, vertices, max_rounds)
+    labels = connected_components(edges, nodes.select("id"), max_rounds)
     return (
         nodes.select("id", "name", "age")
         .join(labels, "id")

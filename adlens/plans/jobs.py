@@ -284,10 +284,7 @@ def poi_type_counts_job(spark: SparkSession, base: str) -> DataFrame:
 def graph_components_job(spark: SparkSession, base: str) -> DataFrame:
     nodes = read_table(spark, base, "graph_nodes")
     edges = read_table(spark, base, "graph_edges")
-    vertices = nodes.select("id").unionByName(edges.select(F.col("src").alias("id"))).unionByName(
-        edges.select(F.col("dst").alias("id"))
-    )
-    return graph.connected_components(edges.select("src", "dst"), vertices)
+    return graph.connected_components(edges.select("src", "dst"), nodes.select("id"))
 
 
 def component_members_job(spark: SparkSession, base: str) -> DataFrame:
