@@ -142,8 +142,11 @@ _DIMENSIONS = [
 def multi_dimension_report(log: DataFrame, dictionary: DataFrame, rules: str = "funnel") -> DataFrame:
     """All six reports from one scan: rows (dimension, key1, key2, nine measures).
 
-    One Expand + partial aggregation computes every grouping in the same
-    stage; only the small media part is then joined to the dictionary.
+    One Expand + partial aggregation computes every grouping set in a single
+    stage.  Each grouped row is then labelled with its dimension and keys by
+    ``grouping_id`` (no per-dimension filters, so the plan keeps one branch
+    and one scan), media rows get their dictionary name, and a final small
+    aggregation merges apps that share a name.
     """
     key_exprs = {
         "provincename": text("provincename"),
@@ -166,26 +169,37 @@ def multi_dimension_report(log: DataFrame, dictionary: DataFrame, rules: str = "
         # grouping_id has bit (n-1-i) set when key i is aggregated away.
         return sum(1 << (n - 1 - i) for i, k in enumerate(all_keys) if k not in cols)
 
-    parts = []
+    names = dictionary.select(
+        F.col("appid").alias("_lookup_id"), F.col("appname").alias("_dict_name")
+    )
+    with_names = lookup_join(grouped, names, "_lookup_id", "left")
+    media_name = F.when(F.col("_logged_name") != "", F.col("_logged_name")).otherwise(
+        F.coalesce(F.col("_dict_name"), F.lit(UNKNOWN_APP))
+    )
+    key1_of = {
+        "location": F.col("provincename"),
+        "carrier": F.col("ispname"),
+        "network": F.col("networkmannername"),
+        "device_type": F.col("device_type"),
+        "os": F.col("os"),
+        "media": media_name,
+    }
+    dimension = key1 = key2 = None
     for name, cols in _DIMENSIONS:
-        rows = grouped.where(F.col("_gid") == gid_of(cols))
-        if name == "media":
-            merged = _resolve_media(rows.select(*cols, *M.MEASURES), dictionary)
-            key1, key2, src = F.col("appname"), F.lit(""), merged
+        is_dim = F.col("_gid") == gid_of(cols)
+        second = F.col("cityname") if name == "location" else F.lit("")
+        if dimension is None:
+            dimension, key1, key2 = (F.when(is_dim, F.lit(name)), F.when(is_dim, key1_of[name]),
+                                     F.when(is_dim, second))
         else:
-            key1 = F.col(cols[0])
-            key2 = F.col(cols[1]) if len(cols) > 1 else F.lit("")
-            src = rows
-        parts.append(
-            src.select(
-                F.lit(name).alias("dimension"), key1.alias("key1"), key2.alias("key2"),
-                *M.finalize(rules),
-            )
-        )
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+            dimension = dimension.when(is_dim, F.lit(name))
+            key1 = key1.when(is_dim, key1_of[name])
+            key2 = key2.when(is_dim, second)
+    labelled = with_names.select(
+        dimension.alias("dimension"), key1.alias("key1"), key2.alias("key2"), *M.MEASURES
+    )
+    merged = labelled.groupBy("dimension", "key1", "key2").agg(*M.merge_aggregates())
+    return merged.select("dimension", "key1", "key2", *M.finalize(rules))
 
 
 def report_totals(log: DataFrame) -> DataFrame:
