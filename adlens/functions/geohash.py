@@ -15,20 +15,22 @@ from pyspark.sql import functions as F
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
-# Masks that spread the low 32 bits of a value onto the even bit positions.
-_SPREAD_STEPS = [
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-]
+def lon_bits(precision: int) -> int:
+    return (5 * precision + 1) // 2
 
 
-def _spread_bits(v: Column) -> Column:
-    for shift, mask in _SPREAD_STEPS:
-        v = F.shiftleft(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask))
-    return v
+def lat_bits(precision: int) -> int:
+    return 5 * precision // 2
+
+
+def lon_cell_index(lon: Column, precision: int = 8) -> Column:
+    """Longitude cell number on the geohash grid of ``precision`` characters."""
+    return _grid(lon, -180.0, 360.0, lon_bits(precision))
+
+
+def lat_cell_index(lat: Column, precision: int = 8) -> Column:
+    """Latitude cell number on the geohash grid of ``precision`` characters."""
+    return _grid(lat, -90.0, 180.0, lat_bits(precision))
 
 
 def _grid(value: Column, low: float, span: float, bits: int) -> Column:
@@ -37,19 +39,35 @@ def _grid(value: Column, low: float, span: float, bits: int) -> Column:
     return F.greatest(F.least(scaled, F.lit(cells - 1)), F.lit(0)).cast("long")
 
 
-def geohash(lon: Column, lat: Column, precision: int = 8) -> Column:
-    """Base-32 geohash string of ``precision`` characters (1-12) for numeric coordinates."""
-    if not 1 <= precision <= 12:
-        raise ValueError("precision must be between 1 and 12")
+def _bit(v: Column, i: int, position: int) -> Column:
+    return F.shiftleft(F.shiftright(v, i).bitwiseAND(F.lit(1)), position)
+
+
+def geohash_of_cells(x: Column, y: Column, precision: int = 8) -> Column:
+    """Geohash string from longitude and latitude cell numbers.
+
+    Each input is read once per bit, so pass plain columns.
+    """
     total = 5 * precision
-    lon_bits = (total + 1) // 2
-    lat_bits = total // 2
-    x = _spread_bits(_grid(lon, -180.0, 360.0, lon_bits))
-    y = _spread_bits(_grid(lat, -90.0, 180.0, lat_bits))
-    # Longitude takes the top bit: on odd positions when the total is even.
-    if total % 2 == 0:
-        code = F.shiftleft(x, 1).bitwiseOR(y)
-    else:
-        code = x.bitwiseOR(F.shiftleft(y, 1))
+    # Interleave from the top, longitude first: longitude bit i lands on
+    # position 2i+1 when the total is even (2i when odd), latitude on the other.
+    lon_shift, lat_shift = (1, 0) if total % 2 == 0 else (0, 1)
+    terms = [_bit(x, i, 2 * i + lon_shift) for i in range(lon_bits(precision))]
+    terms += [_bit(y, i, 2 * i + lat_shift) for i in range(lat_bits(precision))]
+    code = terms[0]
+    for term in terms[1:]:
+        code = code.bitwiseOR(term)
     digits = F.lpad(F.conv(code.cast("string"), 10, 32), precision, "0")
     return F.translate(digits, _CONV_DIGITS, GEOHASH_ALPHABET)
+
+
+def geohash(lon: Column, lat: Column, precision: int = 8) -> Column:
+    """Base-32 geohash string of ``precision`` characters (1-12) for numeric coordinates.
+
+    For large inputs prefer computing :func:`lon_cell_index` and
+    :func:`lat_cell_index` in one projection and :func:`geohash_of_cells` in
+    the next, so the cell numbers are computed once per row.
+    """
+    if not 1 <= precision <= 12:
+        raise ValueError("precision must be between 1 and 12")
+    return geohash_of_cells(lon_cell_index(lon, precision), lat_cell_index(lat, precision), precision)

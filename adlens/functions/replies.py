@@ -48,7 +48,7 @@ def non_empty_array(doc: Column, path: str) -> Column:
 
 def reply_valid(doc: Column) -> Column:
     """A usable reply: parsed, non-zero status and a non-empty ``regeocode`` object."""
-    return doc.isNotNull() & status_ok(doc) & non_empty_object(doc, "$.regeocode")
+    return F.coalesce(doc.isNotNull() & status_ok(doc) & non_empty_object(doc, "$.regeocode"), F.lit(False))
 
 
 def string_field(v: Column, field: str) -> Column:
@@ -74,24 +74,20 @@ def business_area_names(doc: Column) -> Column:
     )
 
 
-def _poi_objects(doc: Column) -> Column:
+def poi_objects(doc: Column) -> Column:
+    """The object elements of ``regeocode.pois`` of a valid reply; empty otherwise."""
     valid = reply_valid(doc) & non_empty_array(doc, "$.regeocode.pois")
     return F.when(
         valid, F.filter(elements(doc, "$.regeocode.pois"), lambda x: is_object(x))
     ).otherwise(F.array().cast("array<variant>"))
 
 
-def poi_business_areas(doc: Column) -> Column:
-    """One entry per point of interest: its business area if a string, else NULL."""
-    return F.transform(_poi_objects(doc), lambda x: string_field(x, "businessarea"))
+def poi_business_areas(objects: Column) -> Column:
+    """One entry per point-of-interest object: its business area if a string, else NULL."""
+    return F.transform(objects, lambda x: string_field(x, "businessarea"))
 
 
-def poi_count(doc: Column) -> Column:
-    """Number of point-of-interest objects in a valid reply; 0 otherwise."""
-    return F.size(_poi_objects(doc))
-
-
-def poi_types(doc: Column) -> Column:
-    """Category strings of the points of interest, unsplit; elements without one are skipped."""
-    types = F.transform(_poi_objects(doc), lambda x: string_field(x, "type"))
+def poi_types(objects: Column) -> Column:
+    """Category strings of point-of-interest objects, unsplit; objects without one are skipped."""
+    types = F.transform(objects, lambda x: string_field(x, "type"))
     return F.filter(types, lambda t: t.isNotNull())

@@ -36,10 +36,17 @@ def in_bounds(lon: Column, lat: Column, lon_bounds=LONGITUDE_BOUNDS, lat_bounds=
     return lon.between(*lon_bounds) & lat.between(*lat_bounds)
 
 
-def cell_col(precision: int = GEOHASH_PRECISION) -> Column:
-    """Geohash cell of a located row, NULL for rows outside the service area."""
-    lon, lat = longitude(), latitude()
-    return F.when(in_bounds(lon, lat), geohash(lon, lat, precision))
+def with_cell(df: DataFrame, name: str = "geohash", precision: int = GEOHASH_PRECISION) -> DataFrame:
+    """Add the geohash cell of located rows as column ``name`` (NULL when not located).
+
+    Coordinates are parsed in their own projection first, so the bit
+    arithmetic reads plain columns instead of re-parsing the text.
+    """
+    parsed = df.withColumn("_lon", longitude()).withColumn("_lat", latitude())
+    lon, lat = F.col("_lon"), F.col("_lat")
+    return parsed.withColumn(name, F.when(in_bounds(lon, lat), geohash(lon, lat, precision))).drop(
+        "_lon", "_lat"
+    )
 
 
 def filter_geo_bounds(log: DataFrame) -> DataFrame:
@@ -50,7 +57,9 @@ def filter_geo_bounds(log: DataFrame) -> DataFrame:
 
 def assign_geohash(log: DataFrame, precision: int = GEOHASH_PRECISION) -> DataFrame:
     """Every row with its geohash cell (NULL when not located)."""
-    return log.select(*row_keys(), cell_col(precision).alias("geohash"))
+    return with_cell(log.select(*row_keys(), "long", "lat"), "geohash", precision).select(
+        "sessionid", "uuid", "geohash"
+    )
 
 
 def located_cells(log: DataFrame, precision: int = GEOHASH_PRECISION) -> DataFrame:
@@ -101,8 +110,9 @@ def refresh_geo_cache(log: DataFrame, cache: DataFrame, replies: DataFrame) -> D
     """The new cache: unresolved cells that have a reply get the business areas of
     their latest reply (an empty list when it is invalid); all other entries stay."""
     todo = unresolved_geo_cells(log, cache).select("geohash")
-    resolved = todo.join(latest_replies(replies), "geohash").select(
-        "geohash", business_area_names(parse_reply(F.col("body"))).alias("areas")
+    docs = todo.join(latest_replies(replies), "geohash").select(
+        "geohash", parse_reply(F.col("body")).alias("_doc")
     )
+    resolved = docs.select("geohash", business_area_names(F.col("_doc")).alias("areas"))
     kept = cache.select("geohash", "areas").join(resolved.select("geohash"), "geohash", "left_anti")
     return kept.unionByName(resolved)

@@ -1,18 +1,20 @@
-"""Joins against lookup tables, broadcast only when the lookup is proven small.
-
-A lookup (app dictionary, stop words, geo cache, app-name store) is
-broadcast only after counting at most ``max_rows + 1`` of its rows.  A larger
-lookup falls back to a shuffle join, where adaptive execution splits skewed
-partitions (a hot app ID, or the NULL keys of rows that need no lookup).
+"""Joins against lookup tables: broadcast when the lookup is small, shuffle otherwise.
+
+Lookups (app dictionary, stop words, geo cache, app-name store) are joined
+without a broadcast hint.  The planner broadcasts a side only when its
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+execution re-checks the *measured* size after the lookup is computed
+(``spark.sql.adaptive.autoBroadcastJoinThreshold``).  A larger lookup falls
+back to a shuffle join, where adaptive execution splits skewed partitions (a
+hot app ID, or the NULL keys of rows that need no lookup).  The size is
+therefore always checked by Spark, and nothing large is ever broadcast.
+
+:func:`has_at_most` is for callers that need an explicit row bound.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup, in rows, that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -20,14 +22,6 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup_join(
-    left: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str],
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``left`` to a lookup, broadcasting the lookup only if its size is bounded."""
-    if has_at_most(lookup, max_broadcast_rows):
-        lookup = F.broadcast(lookup)
+def lookup_join(left: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join ``left`` to a lookup table; the size-checked broadcast is left to the planner."""
     return left.join(lookup, on, how)

@@ -14,7 +14,7 @@ from adlens.functions.replies import (
     business_area_names,
     parse_reply,
     poi_business_areas,
-    poi_count,
+    poi_objects,
     poi_types,
     reply_valid,
 )
@@ -22,27 +22,36 @@ from adlens.functions.replies import (
 _KEYS = ("geohash", "fetched_at")
 
 
+def parsed(replies: DataFrame) -> DataFrame:
+    """Replies with the parsed document in column ``_doc`` (parsed once, read many times)."""
+    return replies.select("*", parse_reply(F.col("body")).alias("_doc"))
+
+
+def with_poi_objects(replies: DataFrame) -> DataFrame:
+    """Replies with their point-of-interest objects in column ``_pois``."""
+    return parsed(replies).select("*", poi_objects(F.col("_doc")).alias("_pois"))
+
+
 def filter_valid_responses(replies: DataFrame) -> DataFrame:
     """Replies that parse, report a non-zero status and carry a non-empty ``regeocode``."""
-    return replies.where(reply_valid(parse_reply(F.col("body")))).select(*_KEYS, "body")
+    return parsed(replies).where(reply_valid(F.col("_doc"))).select(*_KEYS, "body")
 
 
 def extract_business_areas(replies: DataFrame) -> DataFrame:
-    return replies.select(*_KEYS, business_area_names(parse_reply(F.col("body"))).alias("areas"))
+    return parsed(replies).select(*_KEYS, business_area_names(F.col("_doc")).alias("areas"))
 
 
 def extract_poi_areas(replies: DataFrame) -> DataFrame:
     """Per reply: each point's business area (NULL when missing or not text) and the point count."""
-    parsed = replies.select(*_KEYS, parse_reply(F.col("body")).alias("_doc"))
-    return parsed.select(
+    return with_poi_objects(replies).select(
         *_KEYS,
-        poi_business_areas(F.col("_doc")).alias("areas"),
-        poi_count(F.col("_doc")).cast("int").alias("poi_count"),
+        poi_business_areas(F.col("_pois")).alias("areas"),
+        F.size("_pois").cast("int").alias("poi_count"),
     )
 
 
 def extract_poi_types(replies: DataFrame) -> DataFrame:
-    return replies.select(*_KEYS, poi_types(parse_reply(F.col("body"))).alias("types"))
+    return with_poi_objects(replies).select(*_KEYS, poi_types(F.col("_pois")).alias("types"))
 
 
 def poi_area_summary(replies: DataFrame) -> DataFrame:
@@ -53,7 +62,7 @@ def poi_area_summary(replies: DataFrame) -> DataFrame:
 
 def poi_type_tokens(replies: DataFrame) -> DataFrame:
     """Every ';'-separated, non-empty category token of every point, one row each."""
-    types = replies.select(F.explode(poi_types(parse_reply(F.col("body")))).alias("t"))
+    types = with_poi_objects(replies).select(F.explode(poi_types(F.col("_pois"))).alias("t"))
     return types.select(F.explode(F.split("t", ";", -1)).alias("poi_type")).where(
         F.col("poi_type") != ""
     )

@@ -18,9 +18,9 @@ Families and their tags:
 - ``carrier``: the carrier name itself, even when empty.
 
 All families of a row are built as one array and exploded once, after
-broadcast lookups of the (size-checked) dictionary and geo cache; the stop
-words are removed with a broadcast anti join.  The log is scanned once and,
-when the lookups are small, nothing is shuffled.
+lookups of the dictionary and geo cache; the stop words are removed with an
+anti join.  Small lookups are broadcast (see :mod:`adlens.operators.joins`),
+so the log is scanned once and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.text import non_blank, number, text, utf16_length
-from adlens.operators.geo import cell_col
-from adlens.operators.joins import has_at_most, DEFAULT_BROADCAST_ROWS
+from adlens.operators.geo import with_cell
+from adlens.operators.joins import lookup_join
 
 DEFAULT_FAMILIES = ("adslot", "app", "keyword", "os", "location", "area")
 ALL_FAMILIES = DEFAULT_FAMILIES + ("app_store", "channel", "network", "carrier")
@@ -136,10 +136,6 @@ _PER_ROW = {
 }
 
 
-def _broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def tag_rows(
     log: DataFrame,
     keys: Sequence[Column],
@@ -148,7 +144,6 @@ def tag_rows(
     stopwords: DataFrame | None = None,
     cache: DataFrame | None = None,
     store: DataFrame | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """One row per emitted tag: the ``keys`` columns, family, tag and weight 1.
 
@@ -165,7 +160,7 @@ def tag_rows(
             F.col("appid").alias("_dict_id"), F.col("appname").alias("_dict_name")
         )
         df = df.withColumn("_dict_id", F.when(text("appname") == "", F.col("appid")))
-        df = df.join(_broadcast_if_small(names, max_broadcast_rows), "_dict_id", "left")
+        df = lookup_join(df, names, "_dict_id", "left")
     if "app_store" in families:
         stored = store.select(
             F.col("appid").alias("_store_id"),
@@ -173,11 +168,11 @@ def tag_rows(
             F.lit(True).alias("_store_hit"),
         )
         df = df.withColumn("_store_id", F.when(~non_blank("appname"), F.col("appid")))
-        df = df.join(_broadcast_if_small(stored, max_broadcast_rows), "_store_id", "left")
+        df = lookup_join(df, stored, "_store_id", "left")
     if "area" in families:
         cells = cache.select(F.col("geohash").alias("_cell"), F.col("areas").alias("_areas"))
-        df = df.withColumn("_cell", cell_col())
-        df = df.join(_broadcast_if_small(cells, max_broadcast_rows), "_cell", "left")
+        df = with_cell(df, "_cell")
+        df = lookup_join(df, cells, "_cell", "left")
 
     fixed: list[Column] = []
     for family in families:
@@ -194,7 +189,7 @@ def tag_rows(
     if "keyword" in families:
         stops = stopwords.select(F.col("word").alias("_stop"))
         exploded = exploded.withColumn("_stop", F.when(F.col("family") == "keyword", F.col("word")))
-        exploded = exploded.join(_broadcast_if_small(stops, max_broadcast_rows), "_stop", "left_anti")
+        exploded = lookup_join(exploded, stops, "_stop", "left_anti")
     key_names = [k for k in exploded.columns if k not in ("family", "tag", "word", "_stop")]
     return exploded.select(*key_names, "family", "tag", F.lit(1).cast("long").alias("weight"))
 

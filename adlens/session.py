@@ -31,6 +31,9 @@ def build_session(master: str | None = None, app_name: str = "adlens", **conf: s
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Lookups below this size are broadcast; larger ones use a shuffle join.
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     }
     settings.update(conf)
     for key, value in settings.items():
