@@ -9,7 +9,7 @@ the iterative graph work, which only sees ID pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.text import text
@@ -19,7 +19,7 @@ from adlens.operators.identity import (
     is_identified,
     primary_user_id_col,
 )
-from adlens.operators.tags import DEFAULT_FAMILIES, tag_rows
+from adlens.operators.tags import DEFAULT_FAMILIES, tag_arrays, tag_rows
 
 
 def identified_tags(log: DataFrame, dictionary, stopwords, cache, key_cols=None,
@@ -115,28 +115,37 @@ def preview_profiles(profiles: DataFrame, n: int = 20) -> DataFrame:
     return profiles.orderBy("user_key").limit(n)
 
 
+def _tag_set(tags: Column) -> Column:
+    """Map from each distinct tag string of an array<string> to 1."""
+    distinct = F.array_distinct(tags)
+    return F.map_from_arrays(distinct, F.transform(distinct, lambda _: F.lit(1).cast("long")))
+
+
 def row_tags_export(log: DataFrame, dictionary, stopwords, cache) -> DataFrame:
     """Per identified row: user_id, sessionid, uuid and the set of its tags mapped to 1.
 
-    Rows get a scan-time ID so repeated rows stay separate; tags are gathered
-    per row with one shuffle on that unique ID (no skew possible).
+    Every tag of a row is computed from that row alone (the stop words are
+    applied inside the plan), so the export is a single map-only stage with
+    no shuffle.  Only a stop-word list too large for the plan falls back to
+    exploding, anti-joining and regrouping by a scan-time row ID.
     """
-    rows = log.where(is_identified()).withColumn("_row", F.monotonically_increasing_id())
+    rows = log.where(is_identified())
     keys = [
-        F.col("_row"),
         primary_user_id_col().alias("user_id"),
         text("sessionid").alias("sessionid"),
         text("uuid").alias("uuid"),
     ]
-    tags = tag_rows(rows, keys, DEFAULT_FAMILIES, dictionary=dictionary, stopwords=stopwords, cache=cache)
+    per_row = tag_arrays(rows, keys, DEFAULT_FAMILIES, dictionary=dictionary,
+                         stopwords=stopwords, cache=cache)
+    if per_row is not None:
+        return per_row.select(
+            "user_id", "sessionid", "uuid",
+            _tag_set(F.transform("tags", lambda t: t.getField("tag"))).alias("tags"),
+        )
+    rows = rows.withColumn("_row", F.monotonically_increasing_id())
+    tags = tag_rows(rows, [F.col("_row"), *keys], DEFAULT_FAMILIES, dictionary=dictionary,
+                    stopwords=stopwords, cache=cache)
     per_row = tags.groupBy("_row", "user_id", "sessionid", "uuid").agg(
-        F.array_distinct(F.collect_list("tag")).alias("_tags")
-    )
-    return per_row.select(
-        "user_id",
-        "sessionid",
-        "uuid",
-        F.map_from_arrays(
-            F.col("_tags"), F.transform("_tags", lambda _: F.lit(1).cast("long"))
-        ).alias("tags"),
+        F.collect_list("tag").alias("_tags")
     )
+    return per_row.select("user_id", "sessionid", "uuid", _tag_set(F.col("_tags")).alias("tags"))

@@ -20,6 +20,7 @@ from adlens.functions.text import text
 from adlens.operators import measures as M
 from adlens.operators.profiles import row_tags_export
 from adlens.operators.replies import poi_type_tokens
+from adlens.operators.tags import inline_stopwords
 from adlens.schema import LOG_SCHEMA
 
 REPLY_SCHEMA = T.StructType(
@@ -135,9 +136,11 @@ def start_row_tags_export(spark: SparkSession, source_dir: str, checkpoint_dir:
     is retried overwrites its own folder, so each row is written exactly once.
     """
     rows = read_stream(spark, source_dir, LOG_SCHEMA, file_glob, max_files_per_trigger)
+    stop_list = inline_stopwords(stopwords)
+    stops = stopwords if stop_list is None else stop_list
 
     def export(batch: DataFrame, batch_id: int) -> None:
-        out = row_tags_export(batch, dictionary, stopwords, cache)
+        out = row_tags_export(batch, dictionary, stops, cache)
         out.write.mode("overwrite").json(_batch_folder(output_dir, batch_id))
 
     writer = rows.writeStream.foreachBatch(export).option("checkpointLocation", checkpoint_dir)

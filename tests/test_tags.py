@@ -80,3 +80,27 @@ def test_custom_rule(spark):
         F.struct(F.lit("big").alias("tag"), F.lit(3).cast("long").alias("weight"))))
     out = tag_custom(log, [F.col("uuid")], "size", rule).collect()
     assert [(r["uuid"], r["family"], r["tag"], r["weight"]) for r in out] == [("a", "size", "big", 3)]
+
+
+def test_large_stop_word_lists_give_the_same_tags(spark, monkeypatch):
+    """A stop-word list too large for the plan is removed by a join instead."""
+    from adlens.operators import profiles, tags
+
+    stops = spark.createDataFrame([("the",), ("news",), ("The ",)], "word string")
+    rows = [("the|The|news|abc|abc| news |xy|新闻新闻新",), ("",), (None,), ("news|sport",)]
+    inline = _tags(spark, ["keywords"], rows, "keyword", stopwords=stops)
+    assert inline == [["K news ", "KThe", "Kabc", "Kabc", "K新闻新闻新"], [], [], ["Ksport"]]
+    monkeypatch.setattr(tags, "INLINE_STOPWORDS_MAX", 1)
+    assert tags.inline_stopwords(stops) is None
+    assert _tags(spark, ["keywords"], rows, "keyword", stopwords=stops) == inline
+
+    log = log_rows(spark, [("IM1", "news|sport|sport", "p"), ("IM2", "the", "")],
+                   ["imei", "keywords", "provincename"], {"sessionid": None, "uuid": None})
+    empty = spark.createDataFrame([], "appid string, appname string")
+    cache = spark.createDataFrame([], "geohash string, areas array<string>")
+    joined = {r["user_id"]: r["tags"] for r in profiles.row_tags_export(log, empty, stops, cache).collect()}
+    monkeypatch.setattr(tags, "INLINE_STOPWORDS_MAX", 10)
+    planned = {r["user_id"]: r["tags"] for r in profiles.row_tags_export(log, empty, stops, cache).collect()}
+    assert joined == planned
+    assert planned["IM:IM1"] == {"Ksport": 1, "ZPp": 1, "_ 其他D00010000": 1}
+    assert planned["IM:IM2"] == {"_ 其他D00010000": 1}
