@@ -10,6 +10,8 @@ written for clarity, not speed.
 
 from __future__ import annotations
 
+from adlens.schema import LOG_COLUMNS
+
 
 def _nb(expr: str) -> str:
     """Non-blank test: contains a character that is not whitespace."""
@@ -173,6 +175,23 @@ _INGESTED = f"""(
   WHERE len(f) >= 85 AND length(value) >= 85
 )"""
 
+def _ingested_field(i: int, kind: str) -> str:
+    field = f"f[{i + 1}]"
+    if kind == "int":
+        return _java_int(field)
+    if kind == "double":
+        return _java_double(field)
+    return field
+
+
+# The typed log: every kept line's 85 fields, numbers parsed as Java does.
+INGEST_AD_LOG_SQL = (
+    "SELECT "
+    + ",\n  ".join(f'{_ingested_field(i, kind)} AS "{name}"' for i, (name, kind) in enumerate(LOG_COLUMNS))
+    + "\nFROM (SELECT string_split(value, ',') AS f, value FROM adlog_lines)"
+    + "\nWHERE len(f) >= 85 AND length(value) >= 85"
+)
+
 RAW_LINES_LOCATION_REPORT_SQL = _report(
     {"provincename": "provincename", "cityname": "cityname"}, "funnel", _INGESTED
 )

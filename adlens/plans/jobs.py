@@ -149,6 +149,16 @@ def raw_lines_location_report_job(spark: SparkSession, base: str) -> DataFrame:
     return _published_csv(spark, report, "raw_lines_location_report")
 
 
+def ingest_ad_log_job(spark: SparkSession, base: str) -> DataFrame:
+    """Raw log lines -> typed 85-column log, published as a Parquet snapshot and read back.
+
+    One parallel map stage: split, keep complete lines, parse numbers the way
+    the log's producers do (failures become 0), write Snappy Parquet.
+    """
+    typed = ingest_ad_log(read_table(spark, base, "adlog_lines"))
+    return _published_snapshot(spark, typed, "ingested_log")
+
+
 def ingest_rejected_lines_job(spark: SparkSession, base: str) -> DataFrame:
     return ingest_rejected_lines(read_table(spark, base, "adlog_lines"))
 

@@ -28,6 +28,7 @@ CASES = {
     "publish_app_dictionary": R.PUBLISHED_APP_STORE_SQL,
     "raw_lines_location_report": R.RAW_LINES_LOCATION_REPORT_SQL,
     "ingest_rejected_lines": R.INGEST_REJECTED_LINES_SQL,
+    "ingest_ad_log": R.INGEST_AD_LOG_SQL,
     "filter_identified": R.FILTER_IDENTIFIED_SQL,
     "primary_user_id": R.PRIMARY_USER_ID_SQL,
     "all_user_ids": R.ALL_USER_IDS_SQL,
