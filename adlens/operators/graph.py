@@ -28,8 +28,10 @@ from adlens.session import checkpoint_root
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
+    """Distinct undirected edges as (big, small), self-loops kept as (v, v) so that
+    a vertex whose only edge is a loop is still seen."""
     return (
-        edges.where(F.col("src") != F.col("dst"))
+        edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         .select(
             F.greatest("src", "dst").alias("big"), F.least("src", "dst").alias("small")
         )
@@ -98,7 +100,10 @@ def connected_components(
     ``max_rounds`` rounds rather than returning partial labels.
     """
     checkpoint_root(edges.sparkSession)
-    e = _canonical(edges).checkpoint()
+    # The input is read once: its distinct edges are checkpointed, and both the
+    # vertex set and the first round come from that table.
+    canonical = _canonical(edges).checkpoint()
+    e = canonical.where(F.col("big") != F.col("small"))
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
@@ -106,8 +111,8 @@ def connected_components(
     else:
         if not _is_star_forest(e):
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    endpoints = edges.select(F.col("src").alias("id")).unionByName(
-        edges.select(F.col("dst").alias("id"))
+    endpoints = canonical.select(F.col("big").alias("id")).unionByName(
+        canonical.select(F.col("small").alias("id"))
     )
     if vertices is not None:
         endpoints = vertices.select("id").unionByName(endpoints)

@@ -70,6 +70,6 @@ def identity_edges(log: DataFrame) -> DataFrame:
 
 def identity_components(log: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Connected components of co-occurring IDs: (id, component = smallest ID, binary order)."""
-    edges = identity_edges(log)
-    vertices = edges.select(F.col("dst").alias("id"))
-    return connected_components(edges, vertices, max_rounds=max_rounds)
+    # Every ID is the destination of an edge (a row's first ID links to itself),
+    # so the edges alone name every vertex.
+    return connected_components(identity_edges(log), max_rounds=max_rounds)

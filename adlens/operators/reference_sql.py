@@ -286,12 +286,12 @@ _GEOHASH = " || ".join(
     f"substr('{_GEOHASH_ALPHABET}', CAST(((code >> {35 - 5 * k}) & 31) + 1 AS INTEGER), 1)" for k in range(8)
 )
 
-def _with_cells(located_only: bool) -> str:
+def _with_cells(located_only: bool, src: str = "adlog") -> str:
     where = "WHERE lon_num BETWEEN 73 AND 135 AND lat_num BETWEEN 3 AND 54" if located_only else ""
     return f"""(
   SELECT *, CASE WHEN lon_num BETWEEN 73 AND 135 AND lat_num BETWEEN 3 AND 54 THEN {_GEOHASH} END AS geohash FROM (
     SELECT *, {_CODE} AS code FROM (
-      SELECT *, {_decimal('long')} AS lon_num, {_decimal('lat')} AS lat_num FROM adlog
+      SELECT *, {_decimal('long')} AS lon_num, {_decimal('lat')} AS lat_num FROM {src}
     ) {where}
   )
 )"""
@@ -356,16 +356,29 @@ def _string_field(elem: str, field: str) -> str:
 
 FILTER_VALID_RESPONSES_SQL = f"SELECT geohash, fetched_at, body FROM geo_replies WHERE {_VALID}"
 
-EXTRACT_BUSINESS_AREAS_SQL = f"""
+def _business_areas(replies: str) -> str:
+    """Business-area names of each reply in ``replies`` (geohash, fetched_at, body)."""
+    return f"""
 SELECT geohash, fetched_at,
   CASE WHEN {_AREAS_VALID} THEN list_transform(
     list_filter(json_extract(body, '$.regeocode.addressComponent.businessAreas[*]'),
                 lambda e: json_type(e) = 'OBJECT' AND json_type(e, '$.name') = 'VARCHAR'),
     lambda e: json_extract_string(e, '$.name'))
   ELSE []::VARCHAR[] END AS areas
-FROM (SELECT geohash, fetched_at, CASE WHEN json_valid(body) THEN body ELSE 'null' END AS body FROM geo_replies)
+FROM (SELECT geohash, fetched_at, CASE WHEN json_valid(body) THEN body ELSE 'null' END AS body FROM {replies})
 """
 
+
+EXTRACT_BUSINESS_AREAS_SQL = _business_areas("geo_replies")
+
+# The latest reply of each cell (ties: the greatest body).
+_LATEST_REPLIES = """(
+  SELECT geohash, fetched_at, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY geohash ORDER BY fetched_at DESC, body DESC) AS rn
+    FROM geo_replies
+  ) WHERE rn = 1
+)"""
+
 EXTRACT_POI_AREAS_SQL = f"""
 SELECT geohash, fetched_at,
   CASE WHEN {_POIS_VALID} THEN list_transform({_POI_OBJECTS}, lambda e: {_string_field('e', 'businessarea')})
@@ -394,72 +407,154 @@ SELECT poi_type, count(*) AS n FROM (
 
 # ---------------------------------------------------------------- tags
 
-_TAG_KEYS = "coalesce(sessionid, '') AS sessionid, coalesce(uuid, '') AS uuid"
-
-TAG_AD_SLOT_SQL = f"""
-SELECT {_TAG_KEYS}, 'LC' || lpad(CAST(adspacetype AS VARCHAR), 2, '0') AS tag, 1::BIGINT AS weight
-FROM adlog WHERE coalesce(adspacetype, 0) > 0 AND adspacetype < 10
+def _family_sql(src: str, keys: list[str], cache: str = "geo_cache") -> dict[str, str]:
+    """Tag SQL of each family over ``src``: a table expression holding the log's
+    columns and the already computed key columns ``keys``."""
+    k = ", ".join(keys)
+    ak = ", ".join(f"a.{x}" for x in keys)
+    lk = ", ".join(f"l.{x}" for x in keys)
+    return {
+        "adslot": f"""
+SELECT {k}, 'LC' || lpad(CAST(adspacetype AS VARCHAR), 2, '0') AS tag, 1::BIGINT AS weight
+FROM {src} WHERE coalesce(adspacetype, 0) > 0 AND adspacetype < 10
 UNION ALL
-SELECT {_TAG_KEYS}, 'LC' || CAST(adspacetype AS VARCHAR), 1::BIGINT FROM adlog WHERE adspacetype >= 10
+SELECT {k}, 'LC' || CAST(adspacetype AS VARCHAR), 1::BIGINT FROM {src} WHERE adspacetype >= 10
 UNION ALL
-SELECT {_TAG_KEYS}, 'LC' || adspacetypename, 1::BIGINT FROM adlog WHERE {_nb('adspacetypename')}
-"""
-
-TAG_APP_SQL = f"""
-SELECT coalesce(a.sessionid, '') AS sessionid, coalesce(a.uuid, '') AS uuid,
-  'APP' || CASE WHEN coalesce(a.appname, '') <> '' THEN a.appname ELSE d.appname END AS tag, 1::BIGINT AS weight
-FROM adlog a LEFT JOIN ({APP_DICTIONARY_SQL}) d ON d.appid = a.appid
+SELECT {k}, 'LC' || adspacetypename, 1::BIGINT FROM {src} WHERE {_nb('adspacetypename')}
+""",
+        "app": f"""
+SELECT {ak}, 'APP' || CASE WHEN coalesce(a.appname, '') <> '' THEN a.appname ELSE d.appname END AS tag, 1::BIGINT AS weight
+FROM {src} a LEFT JOIN ({APP_DICTIONARY_SQL}) d ON d.appid = a.appid
 WHERE coalesce(a.appname, '') <> '' OR d.appid IS NOT NULL
-"""
-
-TAG_APP_FROM_STORE_SQL = f"""
-SELECT coalesce(a.sessionid, '') AS sessionid, coalesce(a.uuid, '') AS uuid,
-  'APP' || CASE WHEN {_nb('a.appname')} THEN a.appname ELSE s.appname END AS tag, 1::BIGINT AS weight
-FROM adlog a LEFT JOIN app_store s ON s.appid = a.appid
+""",
+        "app_store": f"""
+SELECT {ak}, 'APP' || CASE WHEN {_nb('a.appname')} THEN a.appname ELSE s.appname END AS tag, 1::BIGINT AS weight
+FROM {src} a LEFT JOIN app_store s ON s.appid = a.appid
 WHERE {_nb('a.appname')} OR s.appid IS NOT NULL
-"""
-
-TAG_CHANNEL_SQL = f"SELECT {_TAG_KEYS}, 'CN' || CAST(coalesce(adplatformproviderid, 0) AS VARCHAR) AS tag, 1::BIGINT AS weight FROM adlog"
-
-TAG_OS_SQL = f"""
-SELECT {_TAG_KEYS}, CASE coalesce(client, 0)
+""",
+        "channel": f"SELECT {k}, 'CN' || CAST(coalesce(adplatformproviderid, 0) AS VARCHAR) AS tag, 1::BIGINT AS weight FROM {src}",
+        "os": f"""
+SELECT {k}, CASE coalesce(client, 0)
   WHEN 1 THEN '1 android D00010001' WHEN 2 THEN '2 ios D00010002' WHEN 3 THEN '3 WinPhoneD00010003'
   ELSE '_ 其他D0001000' || CAST(coalesce(client, 0) AS VARCHAR) END AS tag, 1::BIGINT AS weight
-FROM adlog
-"""
+FROM {src}
+""",
+        "network": f"""
+SELECT {k}, coalesce(networkmannername, '') || 'D0002000' || CAST(coalesce(networkmannerid, 0) AS VARCHAR) AS tag,
+  1::BIGINT AS weight FROM {src}
+""",
+        "carrier": f"SELECT {k}, coalesce(ispname, '') AS tag, 1::BIGINT AS weight FROM {src}",
+        "keyword": f"""
+SELECT {k}, 'K' || w AS tag, 1::BIGINT AS weight FROM (
+  SELECT {k}, unnest(string_split(coalesce(keywords, ''), '|')) AS w FROM {src}
+) WHERE {_UTF16_LEN} BETWEEN 3 AND 8 AND w NOT IN (SELECT value FROM stop_words WHERE value IS NOT NULL)
+""",
+        "location": f"""
+SELECT {k}, 'ZP' || provincename AS tag, 1::BIGINT AS weight FROM {src} WHERE {_nb('provincename')}
+UNION ALL
+SELECT {k}, 'ZC' || cityname, 1::BIGINT FROM {src} WHERE {_nb('cityname')}
+""",
+        "area": f"""
+SELECT {k}, a AS tag, 1::BIGINT AS weight FROM (
+  SELECT {lk}, unnest(c.areas) AS a
+  FROM {_with_cells(True, src)} l JOIN {cache} c ON c.geohash = l.geohash
+) WHERE a IS NOT NULL
+""",
+    }
+
+
+_UTF16_LEN = "(length(w) + length(regexp_replace(w, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')))"
 
-TAG_NETWORK_SQL = f"""
-SELECT {_TAG_KEYS}, coalesce(networkmannername, '') || 'D0002000' || CAST(coalesce(networkmannerid, 0) AS VARCHAR) AS tag,
-  1::BIGINT AS weight FROM adlog
+# The six default families, in their order.
+_DEFAULT_FAMILIES = ("adslot", "app", "keyword", "os", "location", "area")
+
+
+def _tag_all(src: str, keys: list[str], cache: str = "geo_cache") -> str:
+    families = _family_sql(src, keys, cache)
+    k = ", ".join(keys)
+    return "\nUNION ALL\n".join(
+        f"SELECT {k}, '{f}' AS family, tag, weight FROM ({families[f]})" for f in _DEFAULT_FAMILIES
+    )
+
+
+# Log rows with their key columns: sessionid and uuid with NULL read as ''.
+_KEYED_LOG = "(SELECT * REPLACE (coalesce(sessionid, '') AS sessionid, coalesce(uuid, '') AS uuid) FROM adlog)"
+_ROW_KEYS = ["sessionid", "uuid"]
+_FAMILIES = _family_sql(_KEYED_LOG, _ROW_KEYS)
+
+TAG_AD_SLOT_SQL = _FAMILIES["adslot"]
+TAG_APP_SQL = _FAMILIES["app"]
+TAG_APP_FROM_STORE_SQL = _FAMILIES["app_store"]
+TAG_CHANNEL_SQL = _FAMILIES["channel"]
+TAG_OS_SQL = _FAMILIES["os"]
+TAG_NETWORK_SQL = _FAMILIES["network"]
+TAG_CARRIER_SQL = _FAMILIES["carrier"]
+TAG_KEYWORDS_SQL = _FAMILIES["keyword"]
+TAG_LOCATION_SQL = _FAMILIES["location"]
+TAG_BUSINESS_AREAS_SQL = _FAMILIES["area"]
+TAG_ALL_SQL = _tag_all(_KEYED_LOG, _ROW_KEYS)
+
+# ---------------------------------------------------------------- geo cache refresh
+
+REFRESH_GEO_CACHE_SQL = f"""
+WITH resolved AS (
+  SELECT geohash, areas FROM ({_business_areas(_LATEST_REPLIES)})
+  WHERE geohash IN (SELECT geohash FROM ({UNRESOLVED_GEO_CELLS_SQL}))
+)
+SELECT geohash, areas FROM geo_cache WHERE geohash NOT IN (SELECT geohash FROM resolved)
+UNION ALL
+SELECT geohash, areas FROM resolved
 """
 
-TAG_CARRIER_SQL = f"SELECT {_TAG_KEYS}, coalesce(ispname, '') AS tag, 1::BIGINT AS weight FROM adlog"
+_REFRESHED_CACHE = f"({REFRESH_GEO_CACHE_SQL})"
 
-_UTF16_LEN = "(length(w) + length(regexp_replace(w, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')))"
+GEO_BUSINESS_TAGS_SQL = _family_sql(_KEYED_LOG, _ROW_KEYS, _REFRESHED_CACHE)["area"]
 
-TAG_KEYWORDS_SQL = f"""
-SELECT sessionid, uuid, 'K' || w AS tag, 1::BIGINT AS weight FROM (
-  SELECT {_TAG_KEYS}, unnest(string_split(coalesce(keywords, ''), '|')) AS w FROM adlog
-) WHERE {_UTF16_LEN} BETWEEN 3 AND 8 AND w NOT IN (SELECT value FROM stop_words WHERE value IS NOT NULL)
+# ---------------------------------------------------------------- profiles
+
+# Identified log rows with their primary ID and ID list.
+_IDENTIFIED = f"(SELECT *, {_PRIMARY} AS _pid, {_ALL_IDS} AS _ids FROM adlog WHERE {_PRIMARY} IS NOT NULL)"
+
+IDENTITY_VERTICES_SQL = f"""
+SELECT _pid AS id, tag, sum(weight)::BIGINT AS weight FROM ({_tag_all(_IDENTIFIED, ['_pid'])}) GROUP BY 1, 2
 """
 
-TAG_LOCATION_SQL = f"""
-SELECT {_TAG_KEYS}, 'ZP' || provincename AS tag, 1::BIGINT AS weight FROM adlog WHERE {_nb('provincename')}
-UNION ALL
-SELECT {_TAG_KEYS}, 'ZC' || cityname, 1::BIGINT FROM adlog WHERE {_nb('cityname')}
+MERGE_TAGS_BY_IDS_SQL = f"""
+SELECT _ids AS user_ids, tag, sum(weight)::BIGINT AS weight FROM ({_tag_all(_IDENTIFIED, ['_ids'])}) GROUP BY 1, 2
 """
 
-TAG_BUSINESS_AREAS_SQL = f"""
-SELECT sessionid, uuid, a AS tag, 1::BIGINT AS weight FROM (
-  SELECT coalesce(l.sessionid, '') AS sessionid, coalesce(l.uuid, '') AS uuid, unnest(c.areas) AS a
-  FROM {_LOCATED} l JOIN geo_cache c ON c.geohash = l.geohash
-) WHERE a IS NOT NULL
+ROW_TAGS_EXPORT_SQL = f"""
+WITH r AS MATERIALIZED (
+  SELECT *, row_number() OVER () AS _row FROM {_IDENTIFIED}
+)
+SELECT r._pid AS user_id, coalesce(r.sessionid, '') AS sessionid, coalesce(r.uuid, '') AS uuid, t.tags
+FROM r JOIN (
+  SELECT _row, map_from_entries(list_transform(list_distinct(list(tag)), lambda x: {{'k': x, 'v': 1::BIGINT}})) AS tags
+  FROM ({_tag_all('r', ['_row'])}) GROUP BY _row
+) t ON t._row = r._row
 """
 
-TAG_ALL_SQL = "\nUNION ALL\n".join(
-    f"SELECT sessionid, uuid, '{family}' AS family, tag, weight FROM ({sql})"
-    for family, sql in [
-        ("adslot", TAG_AD_SLOT_SQL), ("app", TAG_APP_SQL), ("keyword", TAG_KEYWORDS_SQL),
-        ("os", TAG_OS_SQL), ("location", TAG_LOCATION_SQL), ("area", TAG_BUSINESS_AREAS_SQL),
-    ]
+_COMPONENT_WEIGHTS = f"""
+SELECT c.component, t.tag, sum(t.weight)::BIGINT AS weight
+FROM ({_tag_all(_IDENTIFIED, ['_pid'], _REFRESHED_CACHE)}) t JOIN ({IDENTITY_COMPONENTS_SQL}) c ON c.id = t._pid
+GROUP BY c.component, t.tag
+"""
+
+USER_PROFILES_SQL = f"""
+WITH comp AS MATERIALIZED ({IDENTITY_COMPONENTS_SQL}),
+w AS (
+  SELECT c.component, t.tag, sum(t.weight)::BIGINT AS weight
+  FROM ({_tag_all(_IDENTIFIED, ['_pid'], _REFRESHED_CACHE)}) t JOIN comp c ON c.id = t._pid
+  GROUP BY c.component, t.tag
 )
+SELECT i.component AS user_key, i.ids, t.tags FROM
+  (SELECT component, list(id ORDER BY id) AS ids FROM comp GROUP BY component) i
+  LEFT JOIN (SELECT component, map_from_entries(list({{'k': tag, 'v': weight}})) AS tags FROM w GROUP BY component) t
+  ON t.component = i.component
+"""
+
+PREVIEW_PROFILES_SQL = f"SELECT * FROM ({USER_PROFILES_SQL}) ORDER BY user_key LIMIT 20"
+
+AUDIENCE_SIZE_BY_TAG_SQL = f"""
+SELECT tag, count(*) AS profiles, sum(weight)::BIGINT AS weight FROM ({_COMPONENT_WEIGHTS}) GROUP BY tag
+"""

@@ -58,6 +58,14 @@ CASES = {
     "tag_location": R.TAG_LOCATION_SQL,
     "tag_business_areas": R.TAG_BUSINESS_AREAS_SQL,
     "tag_all": R.TAG_ALL_SQL,
+    "refresh_geo_cache": R.REFRESH_GEO_CACHE_SQL,
+    "geo_business_tags": R.GEO_BUSINESS_TAGS_SQL,
+    "identity_vertices": R.IDENTITY_VERTICES_SQL,
+    "merge_tags_by_ids": R.MERGE_TAGS_BY_IDS_SQL,
+    "row_tags_export": R.ROW_TAGS_EXPORT_SQL,
+    "user_profiles": R.USER_PROFILES_SQL,
+    "preview_profiles": R.PREVIEW_PROFILES_SQL,
+    "audience_size_by_tag": R.AUDIENCE_SIZE_BY_TAG_SQL,
 }
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(data_dir(f))]
