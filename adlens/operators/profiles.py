@@ -88,17 +88,27 @@ def audience_size_by_tag(weights: DataFrame) -> DataFrame:
     )
 
 
+# log2 of the register count of distinct-count sketches.  A group holds an
+# exact list of 26-bit hash coupons while it is small (collisions are
+# negligible, so small counts come out exact) and switches to 2^16 registers
+# once large, with about 0.4% standard error; sketches merge map-side.
+SKETCH_LG_K = 16
+
+
+def approx_distinct(col: Column | str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated number of distinct non-NULL values, as a double (an aggregate)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
 def approx_audience_size_by_tag(vertices: DataFrame, components: DataFrame,
-                                relative_sd: float = 0.01) -> DataFrame:
-    """Estimated profiles per tag with a HyperLogLog++ sketch: no (component, tag)
-    dedup shuffle, only mergeable sketches per tag."""
+                                lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated profiles per tag from mergeable distinct-count sketches: no
+    (component, tag) dedup shuffle, partial sketches are combined per tag."""
     pairs = vertices.select("id", "tag").join(components, "id")
-    return pairs.groupBy("tag").agg(
-        F.approx_count_distinct("component", relative_sd).cast("double").alias("profiles_est")
-    )
+    return pairs.groupBy("tag").agg(approx_distinct("component", lg_k).alias("profiles_est"))
 
 
-def approx_distinct_devices_by_city(log: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_distinct_devices_by_city(log: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct primary IDs per (provincename, cityname) over identified rows."""
     rows = log.where(is_identified()).select(
         text("provincename").alias("provincename"),
@@ -106,7 +116,7 @@ def approx_distinct_devices_by_city(log: DataFrame, relative_sd: float = 0.01) -
         primary_user_id_col().alias("user_id"),
     )
     return rows.groupBy("provincename", "cityname").agg(
-        F.approx_count_distinct("user_id", relative_sd).cast("double").alias("devices_est")
+        approx_distinct("user_id", lg_k).alias("devices_est")
     )
 
 
