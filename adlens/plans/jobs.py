@@ -174,20 +174,27 @@ def publish_app_dictionary_job(spark: SparkSession, base: str) -> DataFrame:
     return _published_snapshot(spark, updated, "app_store")
 
 
-def json_sql_query_job(spark: SparkSession, base: str) -> DataFrame:
-    """Reply bodies as JSON files with an inferred schema, queried with SQL:
-    replies, parse failures and replies with a ``regeocode`` per status."""
+# Status breakdown of the replies: how many there are per status, how many
+# failed to parse and how many carry a ``regeocode`` object.
+REPLY_STATUS_SQL = """
+SELECT CAST(status AS STRING) AS status, count(*) AS replies,
+       count(_corrupt_record) AS unparsed, count(regeocode) AS with_regeocode
+FROM replies GROUP BY CAST(status AS STRING)
+"""
+
+
+def json_sql_query_job(spark: SparkSession, base: str, sql: str = REPLY_STATUS_SQL) -> DataFrame:
+    """Reply bodies written as JSON Lines, read back with an inferred schema as view
+    ``replies`` and queried with ``sql`` (default: the status breakdown).
+
+    Every non-blank body is one row of the view; bodies that do not parse
+    keep their text in ``_corrupt_record``.  A blank body holds no JSON value
+    and is not a row.
+    """
     path = fresh_folder(spark, "reply_json")
     _replies(spark, base).select("body").write.text(path)
-    df = spark.read.option("mode", "PERMISSIVE").json(path)
-    if "_corrupt_record" not in df.columns:
-        df = df.withColumn("_corrupt_record", F.lit(None).cast("string"))
-    df.createOrReplaceTempView("replies")
-    return spark.sql(
-        "SELECT CAST(status AS STRING) AS status, count(*) AS replies, "
-        "count(_corrupt_record) AS unparsed, count(regeocode) AS with_regeocode "
-        "FROM replies GROUP BY CAST(status AS STRING)"
-    )
+    return sinks.query_json_inferred(spark, path, sql, view="replies",
+                                     columns={"_corrupt_record": "string"})
 
 
 # ---------------------------------------------------------------- identity

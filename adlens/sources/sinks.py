@@ -114,12 +114,23 @@ def read_table_jdbc(
 
 
 def query_json_inferred(spark: SparkSession, path: str, sql: str, view: str = "replies",
-                        sampling_ratio: float = 1.0) -> DataFrame:
+                        sampling_ratio: float = 1.0,
+                        columns: dict[str, str] | None = None) -> DataFrame:
     """Read JSON with an inferred schema, expose it as view ``view`` and run ``sql`` on it.
 
+    Lines that do not parse are kept, with their text in ``_corrupt_record``.
     ``sampling_ratio`` below 1 infers the schema from a sample of the lines,
-    which keeps inference cheap on large inputs.
+    which saves one full pass over large inputs.  ``columns`` (name -> type)
+    adds columns the inferred schema may lack as NULL, so the SQL can name
+    them whatever the data holds.
     """
-    df = spark.read.option("samplingRatio", str(sampling_ratio)).json(path)
+    df = (
+        spark.read.option("samplingRatio", str(sampling_ratio))
+        .option("mode", "PERMISSIVE")
+        .json(path)
+    )
+    for name, kind in (columns or {}).items():
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(None).cast(kind))
     df.createOrReplaceTempView(view)
     return spark.sql(sql)

@@ -62,3 +62,20 @@ def test_dictionary_rules_and_idempotent_upsert(spark, tmp_folder):
     twice = publish_app_dictionary(first, load_app_dictionary(lines))
     assert _as_set(twice) == _as_set(first)
     assert dict((r[0], r[1]) for r in _as_set(first)) == {"A1": "Reader 2 ", "A2": "Old", "A9": "", "id": "name"}
+
+
+def test_json_sql_query_counts_every_non_blank_reply(spark):
+    from pyspark.sql import functions as F
+
+    from adlens.functions.replies import parse_reply
+    from adlens.plans import jobs
+    from adlens.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    base = data_dir("odd")
+    replies = read_table(spark, base, "geo_replies")
+    non_blank = replies.where(F.trim("body") != "")
+    unparsed = non_blank.where(parse_reply(F.col("body")).isNull()).count()
+    rows = jobs.json_sql_query_job(spark, base).collect()
+    assert sum(r["replies"] for r in rows) == non_blank.count()
+    assert sum(r["unparsed"] for r in rows) == unparsed
