@@ -8,12 +8,14 @@ result is computed once and what the caller sees is exactly what was stored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators import geo, graph, identity, profiles, replies, reports, tags
 from adlens.operators.identity import row_keys
-from adlens.session import fresh_folder
+from adlens.session import checkpoint_root, fresh_folder
 from adlens.sources import sinks
 from adlens.sources.ingest import ingest_ad_log, ingest_rejected_lines
 from adlens.sources.lookups import load_app_dictionary, load_stopwords, publish_app_dictionary
@@ -401,10 +403,18 @@ def row_tags_export_job(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 def _profile_inputs(spark: SparkSession, base: str):
-    """Components (checkpointed) and per-component tag weights with the refreshed cache."""
+    """Components (checkpointed) and per-ID tag weights tagged with the refreshed cache.
+
+    The cache refresh and the iterative component search do not depend on
+    each other, so they are submitted as concurrent Spark jobs: executors
+    left idle by the short, latency-bound graph rounds work on the refresh.
+    """
     log = _log(spark, base)
-    cache = _refreshed_cache(spark, base)
-    components = identity.identity_components(log).checkpoint()
+    checkpoint_root(spark)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        cache = pool.submit(_refreshed_cache, spark, base)
+        components = pool.submit(lambda: identity.identity_components(log).checkpoint())
+        cache, components = cache.result(), components.result()
     vertices = profiles.identity_vertices(log, _dictionary(spark, base), _stopwords(spark, base), cache)
     return components, vertices
 
