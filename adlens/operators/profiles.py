@@ -131,13 +131,15 @@ def _tag_set(tags: Column) -> Column:
     return F.map_from_arrays(distinct, F.transform(distinct, lambda _: F.lit(1).cast("long")))
 
 
-def row_tags_export(log: DataFrame, dictionary, stopwords, cache) -> DataFrame:
+def row_tags_export(log: DataFrame, dictionary, stopwords, cache,
+                    families=DEFAULT_FAMILIES, store: DataFrame | None = None) -> DataFrame:
     """Per identified row: user_id, sessionid, uuid and the set of its tags mapped to 1.
 
     Every tag of a row is computed from that row alone (the stop words are
     applied inside the plan), so the export is a single map-only stage with
-    no shuffle.  Only a stop-word list too large for the plan falls back to
-    exploding, anti-joining and regrouping by a scan-time row ID.
+    no shuffle.  A row that emits no tag gets an empty map.  Only a stop-word
+    list too large for the plan needs a shuffle: keyword tags are then
+    anti-joined and regrouped by a scan-time row ID and joined back.
     """
     rows = log.where(is_identified())
     keys = [
@@ -145,17 +147,22 @@ def row_tags_export(log: DataFrame, dictionary, stopwords, cache) -> DataFrame:
         text("sessionid").alias("sessionid"),
         text("uuid").alias("uuid"),
     ]
-    per_row = tag_arrays(rows, keys, DEFAULT_FAMILIES, dictionary=dictionary,
-                         stopwords=stopwords, cache=cache)
+    lookups = dict(dictionary=dictionary, stopwords=stopwords, cache=cache, store=store)
+    per_row = tag_arrays(rows, keys, families, **lookups)
     if per_row is not None:
         return per_row.select(
             "user_id", "sessionid", "uuid",
             _tag_set(F.transform("tags", lambda t: t.getField("tag"))).alias("tags"),
         )
     rows = rows.withColumn("_row", F.monotonically_increasing_id())
-    tags = tag_rows(rows, [F.col("_row"), *keys], DEFAULT_FAMILIES, dictionary=dictionary,
-                    stopwords=stopwords, cache=cache)
-    per_row = tags.groupBy("_row", "user_id", "sessionid", "uuid").agg(
-        F.collect_list("tag").alias("_tags")
+    others = [f for f in families if f != "keyword"]
+    per_row = tag_arrays(rows, [F.col("_row"), *keys], others, **lookups)
+    keywords = tag_rows(rows, [F.col("_row")], ["keyword"], stopwords=stopwords)
+    keyword_sets = keywords.groupBy("_row").agg(F.collect_list("tag").alias("_keywords"))
+    tags = F.concat(
+        F.transform("tags", lambda t: t.getField("tag")),
+        F.coalesce(F.col("_keywords"), F.array().cast("array<string>")),
+    )
+    return per_row.join(keyword_sets, "_row", "left").select(
+        "user_id", "sessionid", "uuid", _tag_set(tags).alias("tags")
     )
-    return per_row.select("user_id", "sessionid", "uuid", _tag_set(F.col("_tags")).alias("tags"))

@@ -534,6 +534,18 @@ FROM r JOIN (
 ) t ON t._row = r._row
 """
 
+STORE_TAGS_EXPORT_SQL = f"""
+WITH r AS MATERIALIZED (
+  SELECT *, row_number() OVER () AS _row FROM {_IDENTIFIED}
+)
+SELECT r._pid AS user_id, coalesce(r.sessionid, '') AS sessionid, coalesce(r.uuid, '') AS uuid,
+  coalesce(t.tags, MAP([]::VARCHAR[], []::BIGINT[])) AS tags
+FROM r LEFT JOIN (
+  SELECT _row, map_from_entries(list_transform(list_distinct(list(tag)), lambda x: {{'k': x, 'v': 1::BIGINT}})) AS tags
+  FROM ({_family_sql('r', ['_row'])['app_store']}) GROUP BY _row
+) t ON t._row = r._row
+"""
+
 _COMPONENT_WEIGHTS = f"""
 SELECT c.component, t.tag, sum(t.weight)::BIGINT AS weight
 FROM ({_tag_all(_IDENTIFIED, ['_pid'], _REFRESHED_CACHE)}) t JOIN ({IDENTITY_COMPONENTS_SQL}) c ON c.id = t._pid

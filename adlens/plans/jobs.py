@@ -400,6 +400,17 @@ def row_tags_export_job(spark: SparkSession, base: str) -> DataFrame:
     return _published_json(spark, out, "row_tags")
 
 
+def store_tags_export_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per identified row, its primary ID and its app tag taken from the published
+    app-name store (an empty map when it has none), published as JSON Lines:
+    the store-backed per-row tagging that runs alongside the store upkeep."""
+    out = profiles.row_tags_export(
+        _log(spark, base), None, None, None,
+        families=("app_store",), store=read_table(spark, base, "app_store"),
+    )
+    return _published_json(spark, out, "store_tags")
+
+
 # ---------------------------------------------------------------- profiles
 
 def _profile_inputs(spark: SparkSession, base: str):

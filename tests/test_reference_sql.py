@@ -63,6 +63,7 @@ CASES = {
     "identity_vertices": R.IDENTITY_VERTICES_SQL,
     "merge_tags_by_ids": R.MERGE_TAGS_BY_IDS_SQL,
     "row_tags_export": R.ROW_TAGS_EXPORT_SQL,
+    "store_tags_export": R.STORE_TAGS_EXPORT_SQL,
     "user_profiles": R.USER_PROFILES_SQL,
     "preview_profiles": R.PREVIEW_PROFILES_SQL,
     "audience_size_by_tag": R.AUDIENCE_SIZE_BY_TAG_SQL,

@@ -104,3 +104,16 @@ def test_large_stop_word_lists_give_the_same_tags(spark, monkeypatch):
     assert joined == planned
     assert planned["IM:IM1"] == {"Ksport": 1, "ZPp": 1, "_ 其他D00010000": 1}
     assert planned["IM:IM2"] == {"_ 其他D00010000": 1}
+
+
+def test_rows_without_tags_export_an_empty_map(spark, monkeypatch):
+    from adlens.operators import profiles, tags
+
+    stops = spark.createDataFrame([("news",)], "word string")
+    log = log_rows(spark, [("IM1", "news|sport"), ("IM2", "news"), ("IM3", None)],
+                   ["imei", "keywords"], {"sessionid": None, "uuid": None})
+    expected = {"IM:IM1": {"Ksport": 1}, "IM:IM2": {}, "IM:IM3": {}}
+    for limit in (10, 0):
+        monkeypatch.setattr(tags, "INLINE_STOPWORDS_MAX", limit)
+        out = profiles.row_tags_export(log, None, stops, None, families=("keyword",))
+        assert {r["user_id"]: r["tags"] for r in out.collect()} == expected
