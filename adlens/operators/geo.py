@@ -108,11 +108,19 @@ def latest_replies(replies: DataFrame) -> DataFrame:
 
 def refresh_geo_cache(log: DataFrame, cache: DataFrame, replies: DataFrame) -> DataFrame:
     """The new cache: unresolved cells that have a reply get the business areas of
-    their latest reply (an empty list when it is invalid); all other entries stay."""
+    their latest reply (an empty list when it is invalid); all other entries stay.
+
+    Replies are narrowed to the unresolved cells before the latest one per
+    cell is picked, and the new cache is one outer join of the old entries
+    with the resolved cells, so the log is scanned and each reply parsed once.
+    """
     todo = unresolved_geo_cells(log, cache).select("geohash")
-    docs = todo.join(latest_replies(replies), "geohash").select(
-        "geohash", parse_reply(F.col("body")).alias("_doc")
+    wanted = replies.join(todo, "geohash", "left_semi")
+    resolved = latest_replies(wanted).select(
+        "geohash", business_area_names(parse_reply(F.col("body"))).alias("_resolved")
+    )
+    merged = cache.select("geohash", "areas").join(resolved, "geohash", "full_outer")
+    return merged.select(
+        "geohash",
+        F.when(F.col("_resolved").isNotNull(), F.col("_resolved")).otherwise(F.col("areas")).alias("areas"),
     )
-    resolved = docs.select("geohash", business_area_names(F.col("_doc")).alias("areas"))
-    kept = cache.select("geohash", "areas").join(resolved.select("geohash"), "geohash", "left_anti")
-    return kept.unionByName(resolved)
