@@ -4,6 +4,13 @@ A geohash of ``p`` characters holds ``5p`` bits: longitude and latitude are
 each scaled to an integer grid, their bits are interleaved starting with
 longitude, and every 5-bit group is written in the geohash base-32 alphabet.
 This is exactly the usual interval-bisection encoding.
+
+Every character covers five consecutive interleaved bits, which is either
+three longitude bits and two latitude bits (lon, lat, lon, lat, lon) or the
+other way round.  So each character is one lookup, by the two bit chunks cut
+from the grid cells, in a 32-entry table built from that rule: eight small
+expressions per 8-character cell instead of forty single-bit terms, which
+keeps the generated code small enough to be compiled.
 """
 
 from __future__ import annotations
@@ -11,9 +18,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Geohash base-32 alphabet, and the digits Spark's conv() writes for base 32.
+# Geohash base-32 alphabet.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
-_CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+
+
+def _group_table() -> str:
+    """Character of each 5-bit group whose bits alternate between a 3-bit chunk
+    ``a`` and a 2-bit chunk ``b`` (a, b, a, b, a), indexed by ``a * 4 + b``."""
+    chars = []
+    for index in range(32):
+        a, b = index >> 2, index & 3
+        value = (
+            ((a >> 2) & 1) << 4 | ((b >> 1) & 1) << 3 | ((a >> 1) & 1) << 2 | (b & 1) << 1 | (a & 1)
+        )
+        chars.append(GEOHASH_ALPHABET[value])
+    return "".join(chars)
+
+
+# A group starts on a longitude bit (3 longitude bits, 2 latitude bits) or on a
+# latitude bit (the other way round); both read this table.
+_GROUP_TABLE = _group_table()
+
 
 def lon_bits(precision: int) -> int:
     return (5 * precision + 1) // 2
@@ -39,26 +64,27 @@ def _grid(value: Column, low: float, span: float, bits: int) -> Column:
     return F.greatest(F.least(scaled, F.lit(cells - 1)), F.lit(0)).cast("long")
 
 
-def _bit(v: Column, i: int, position: int) -> Column:
-    return F.shiftleft(F.shiftright(v, i).bitwiseAND(F.lit(1)), position)
+def _chunk(v: Column, total_bits: int, start: int, n: int) -> Column:
+    """``n`` bits of ``v`` starting ``start`` bits below its top bit."""
+    return F.shiftright(v, total_bits - start - n).bitwiseAND(F.lit((1 << n) - 1))
 
 
 def geohash_of_cells(x: Column, y: Column, precision: int = 8) -> Column:
     """Geohash string from longitude and latitude cell numbers.
 
-    Each input is read once per bit, so pass plain columns.
+    Each input is read once per character, so pass plain columns (compute the
+    cells in an earlier projection).
     """
-    total = 5 * precision
-    # Interleave from the top, longitude first: longitude bit i lands on
-    # position 2i+1 when the total is even (2i when odd), latitude on the other.
-    lon_shift, lat_shift = (1, 0) if total % 2 == 0 else (0, 1)
-    terms = [_bit(x, i, 2 * i + lon_shift) for i in range(lon_bits(precision))]
-    terms += [_bit(y, i, 2 * i + lat_shift) for i in range(lat_bits(precision))]
-    code = terms[0]
-    for term in terms[1:]:
-        code = code.bitwiseOR(term)
-    digits = F.lpad(F.conv(code.cast("string"), 10, 32), precision, "0")
-    return F.translate(digits, _CONV_DIGITS, GEOHASH_ALPHABET)
+    lon_n, lat_n = lon_bits(precision), lat_bits(precision)
+    chars = []
+    for k in range(precision):
+        start = 5 * k
+        if start % 2 == 0:
+            index = _chunk(x, lon_n, start // 2, 3) * 4 + _chunk(y, lat_n, start // 2, 2)
+        else:
+            index = _chunk(y, lat_n, (start - 1) // 2, 3) * 4 + _chunk(x, lon_n, (start + 1) // 2, 2)
+        chars.append(F.lit(_GROUP_TABLE).substr(index.cast("int") + 1, F.lit(1)))
+    return F.concat(*chars)
 
 
 def geohash(lon: Column, lat: Column, precision: int = 8) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.geohash import geohash
+from adlens.functions.geohash import geohash_of_cells, lat_cell_index, lon_cell_index
 from adlens.functions.numbers import decimal_or_zero
 from adlens.functions.replies import business_area_names, parse_reply
 from adlens.operators.identity import row_keys
@@ -36,17 +36,31 @@ def in_bounds(lon: Column, lat: Column, lon_bounds=LONGITUDE_BOUNDS, lat_bounds=
     return lon.between(*lon_bounds) & lat.between(*lat_bounds)
 
 
+def _cell_of(df: DataFrame, lon: str, lat: str, name: str, precision: int,
+             located: Column | None = None) -> DataFrame:
+    """Add the geohash of numeric columns ``lon`` and ``lat`` as ``name``.
+
+    The grid cells are computed in their own projection, so the per-character
+    lookups read plain columns; ``located`` (when given) leaves other rows NULL.
+    """
+    staged = df.withColumn("_x", lon_cell_index(F.col(lon), precision)).withColumn(
+        "_y", lat_cell_index(F.col(lat), precision)
+    )
+    cell = geohash_of_cells(F.col("_x"), F.col("_y"), precision)
+    if located is not None:
+        cell = F.when(located, cell)
+    return staged.withColumn(name, cell).drop("_x", "_y")
+
+
 def with_cell(df: DataFrame, name: str = "geohash", precision: int = GEOHASH_PRECISION) -> DataFrame:
     """Add the geohash cell of located rows as column ``name`` (NULL when not located).
 
-    Coordinates are parsed in their own projection first, so the bit
+    Coordinates are parsed in their own projection first, so the cell
     arithmetic reads plain columns instead of re-parsing the text.
     """
     parsed = df.withColumn("_lon", longitude()).withColumn("_lat", latitude())
-    lon, lat = F.col("_lon"), F.col("_lat")
-    return parsed.withColumn(name, F.when(in_bounds(lon, lat), geohash(lon, lat, precision))).drop(
-        "_lon", "_lat"
-    )
+    located = in_bounds(F.col("_lon"), F.col("_lat"))
+    return _cell_of(parsed, "_lon", "_lat", name, precision, located).drop("_lon", "_lat")
 
 
 def filter_geo_bounds(log: DataFrame) -> DataFrame:
@@ -64,20 +78,20 @@ def assign_geohash(log: DataFrame, precision: int = GEOHASH_PRECISION) -> DataFr
 
 def located_cells(log: DataFrame, precision: int = GEOHASH_PRECISION) -> DataFrame:
     """Located rows as (geohash, long, lat)."""
-    lon, lat = longitude(), latitude()
-    return log.select(
-        lon.alias("long"), lat.alias("lat")
-    ).where(in_bounds(F.col("long"), F.col("lat"))).select(
-        geohash(F.col("long"), F.col("lat"), precision).alias("geohash"), "long", "lat"
+    located = log.select(longitude().alias("long"), latitude().alias("lat")).where(
+        in_bounds(F.col("long"), F.col("lat"))
     )
+    return _cell_of(located, "long", "lat", "geohash", precision).select("geohash", "long", "lat")
 
 
 def lookup_business_areas(log: DataFrame, cache: DataFrame) -> DataFrame:
     """Located rows with their cell and its cached area list (NULL when not cached)."""
-    lon, lat = longitude(), latitude()
-    rows = log.select(*row_keys(), lon.alias("_lon"), lat.alias("_lat")).where(
+    located = log.select(*row_keys(), longitude().alias("_lon"), latitude().alias("_lat")).where(
         in_bounds(F.col("_lon"), F.col("_lat"))
-    ).select("sessionid", "uuid", geohash(F.col("_lon"), F.col("_lat")).alias("geohash"))
+    )
+    rows = _cell_of(located, "_lon", "_lat", "geohash", GEOHASH_PRECISION).select(
+        "sessionid", "uuid", "geohash"
+    )
     return lookup_join(rows, cache.select("geohash", "areas"), "geohash", "left").select(
         "sessionid", "uuid", "geohash", "areas"
     )

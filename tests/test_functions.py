@@ -97,7 +97,7 @@ def test_geohash_matches_bisection(spark):
     rng = random.Random(7)
     points = [(rng.uniform(73, 135), rng.uniform(3, 54)) for _ in range(2000)]
     df = spark.createDataFrame(points, "lon double, lat double")
-    for precision in (5, 8, 11):
+    for precision in (1, 5, 8, 11, 12):
         got = df.select(geohash(F.col("lon"), F.col("lat"), precision).alias("g")).collect()
         for (lon, lat), row in zip(points, got):
             assert row["g"] == _bisect_geohash(lon, lat, precision)
