@@ -21,9 +21,10 @@ measure   funnel (default)   exclusive            counts
 9 pay     sum adpayment/1000 as cost, adpayment   count of W rows
 ========  =================  ===================  =====================  ====================
 
-``funnel`` is the consistent reading; ``exclusive`` reproduces the original
-live jobs, whose measures exclude one another; ``counts`` reproduces the
-original SQL variant, which counts rows for every measure.
+``funnel`` is the consistent reading and the default; ``exclusive`` keeps the
+rules of the live reporting jobs, whose measures exclude one another (valid and
+ad requests are always 0, and a row that bid never counts as a win); ``counts``
+keeps the rules of the SQL report, which counts rows for every measure.
 
 Aggregation happens in two steps so results can be re-aggregated: partial
 columns hold counts and *raw* price sums, and :func:`finalize` divides money

@@ -76,13 +76,13 @@ def location_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def location_report_exclusive_job(spark: SparkSession, base: str) -> DataFrame:
-    """Location report under the exclusive rules of the original live jobs."""
+    """Location report under the exclusive rules, where measures exclude one another."""
     report = reports.location_report(_log(spark, base), "exclusive")
     return _published_csv(spark, report, "location_report_exclusive")
 
 
 def location_report_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    """Location report under the row-counting rules of the original SQL variant."""
+    """Location report under the counting rules, where every measure counts rows."""
     report = reports.location_report(_log(spark, base), "counts")
     return _published_csv(spark, report, "location_report_counts")
 
