@@ -88,27 +88,33 @@ def location_report_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def carrier_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Funnel measures per carrier name, published as CSV."""
     return _published_csv(spark, reports.carrier_report(_log(spark, base)), "carrier_report")
 
 
 def network_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Funnel measures per network type name, published as CSV."""
     return _published_csv(spark, reports.network_report(_log(spark, base)), "network_report")
 
 
 def device_type_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Funnel measures per device class (phone, tablet, other), published as CSV."""
     return _published_csv(spark, reports.device_type_report(_log(spark, base)), "device_type_report")
 
 
 def os_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Funnel measures per operating system (android, ios, wp, other), published as CSV."""
     return _published_csv(spark, reports.os_report(_log(spark, base)), "os_report")
 
 
 def media_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Funnel measures per app name, empty logged names filled from the dictionary; CSV."""
     report = reports.media_report(_log(spark, base), _dictionary(spark, base), "funnel")
     return _published_csv(spark, report, "media_report")
 
 
 def media_report_exclusive_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per-app-name measures under the exclusive rules, published as CSV."""
     report = reports.media_report(_log(spark, base), _dictionary(spark, base), "exclusive")
     return _published_csv(spark, report, "media_report_exclusive")
 
@@ -137,6 +143,7 @@ def location_counts_partitioned_job(spark: SparkSession, base: str) -> DataFrame
 
 
 def resolve_app_name_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every log row with its app name: logged, else from the dictionary, else NULL."""
     return reports.resolve_app_name(_log(spark, base), _dictionary(spark, base))
 
 
@@ -162,10 +169,12 @@ def ingest_ad_log_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_rejected_lines_job(spark: SparkSession, base: str) -> DataFrame:
+    """Raw lines that ingest drops (too few fields or characters), with field counts."""
     return ingest_rejected_lines(read_table(spark, base, "adlog_lines"))
 
 
 def load_app_dictionary_job(spark: SparkSession, base: str) -> DataFrame:
+    """One name per app ID from the tab-separated dictionary lines, later lines winning."""
     return _dictionary(spark, base)
 
 
@@ -202,56 +211,69 @@ def json_sql_query_job(spark: SparkSession, base: str, sql: str = REPLY_STATUS_S
 # ---------------------------------------------------------------- identity
 
 def filter_identified_job(spark: SparkSession, base: str) -> DataFrame:
+    """Row keys of log rows that carry at least one non-blank device ID."""
     return identity.filter_identified(_log(spark, base)).select(*row_keys())
 
 
 def primary_user_id_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every log row with its primary user ID (first non-blank ID by priority, prefixed)."""
     return identity.primary_user_id(_log(spark, base))
 
 
 def all_user_ids_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every log row with all its non-blank device IDs, prefixed, in priority order."""
     return identity.all_user_ids(_log(spark, base))
 
 
 def identity_edges_job(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct links from each identified row's first ID to all of its IDs."""
     return identity.identity_edges(_log(spark, base))
 
 
 def identity_components_job(spark: SparkSession, base: str) -> DataFrame:
+    """Device IDs resolved into persons: each ID with the smallest ID of its component."""
     return identity.identity_components(_log(spark, base))
 
 
 def component_size_distribution_job(spark: SparkSession, base: str) -> DataFrame:
+    """How many persons (components) have each number of linked IDs."""
     return profiles.component_size_distribution(identity.identity_components(_log(spark, base)))
 
 
 def identity_vertices_job(spark: SparkSession, base: str) -> DataFrame:
+    """Tag weights summed per primary device ID over identified rows."""
     return profiles.identity_vertices(_log(spark, base), *_lookups(spark, base))
 
 
 def merge_tags_by_ids_job(spark: SparkSession, base: str) -> DataFrame:
+    """Tag weights summed over rows with exactly the same ID list, without a graph."""
     return profiles.merge_tags_by_ids(_log(spark, base), *_lookups(spark, base))
 
 
 def approx_distinct_devices_by_city_job(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct primary IDs per (province, city) over identified rows."""
     return profiles.approx_distinct_devices_by_city(_log(spark, base))
 
 
 # ---------------------------------------------------------------- geo
 
 def filter_geo_bounds_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rows whose parsed coordinates fall in the service area, with numeric coordinates."""
     return geo.filter_geo_bounds(_log(spark, base))
 
 
 def assign_geohash_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every row with its 8-character geohash cell (NULL when not located)."""
     return geo.assign_geohash(_log(spark, base))
 
 
 def lookup_business_areas_job(spark: SparkSession, base: str) -> DataFrame:
+    """Located rows with their cell and the cell's cached business areas."""
     return geo.lookup_business_areas(_log(spark, base), _cache(spark, base))
 
 
 def unresolved_geo_cells_job(spark: SparkSession, base: str) -> DataFrame:
+    """Located cells the cache cannot answer, each with one sample point to geocode."""
     return geo.unresolved_geo_cells(_log(spark, base), _cache(spark, base))
 
 
@@ -275,38 +297,46 @@ def geo_business_tags_job(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- replies
 
 def filter_valid_responses_job(spark: SparkSession, base: str) -> DataFrame:
+    """Geocoder replies that parse, succeed and carry a non-empty result."""
     return replies.filter_valid_responses(_replies(spark, base))
 
 
 def extract_business_areas_job(spark: SparkSession, base: str) -> DataFrame:
+    """Business-area names of each geocoder reply, in order."""
     return replies.extract_business_areas(_replies(spark, base))
 
 
 def extract_poi_areas_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each reply's point-of-interest business areas (gaps kept) and point count."""
     return replies.extract_poi_areas(_replies(spark, base))
 
 
 def extract_poi_types_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each reply's point-of-interest category strings, unsplit."""
     return replies.extract_poi_types(_replies(spark, base))
 
 
 def poi_area_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each reply's first point-of-interest business area and its point count."""
     return replies.poi_area_summary(_replies(spark, base))
 
 
 def poi_type_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of every point-of-interest category token over all replies."""
     return replies.poi_type_counts(_replies(spark, base))
 
 
 # ---------------------------------------------------------------- device graph
 
 def graph_components_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every vertex of the device graph with the smallest vertex of its component."""
     nodes = read_table(spark, base, "graph_nodes")
     edges = read_table(spark, base, "graph_edges")
     return graph.connected_components(edges.select("src", "dst"), nodes.select("id"))
 
 
 def component_members_job(spark: SparkSession, base: str) -> DataFrame:
+    """Node records (id, name, age) of each component of the device graph."""
     nodes = read_table(spark, base, "graph_nodes")
     edges = read_table(spark, base, "graph_edges").select("src", "dst")
     return graph.component_members(nodes, edges)
@@ -330,42 +360,52 @@ def _family_job(spark: SparkSession, base: str, family: str) -> DataFrame:
 
 
 def tag_ad_slot_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ad-slot tags: slot type code and slot name."""
     return _family_job(spark, base, "adslot")
 
 
 def tag_app_job(spark: SparkSession, base: str) -> DataFrame:
+    """App-name tags, using the dictionary when the logged name is empty."""
     return _family_job(spark, base, "app")
 
 
 def tag_app_from_store_job(spark: SparkSession, base: str) -> DataFrame:
+    """App-name tags, using the published app-name store when the logged name is blank."""
     return _family_job(spark, base, "app_store")
 
 
 def tag_channel_job(spark: SparkSession, base: str) -> DataFrame:
+    """Channel tags from the ad platform provider ID."""
     return _family_job(spark, base, "channel")
 
 
 def tag_os_job(spark: SparkSession, base: str) -> DataFrame:
+    """Operating-system tags by client code."""
     return _family_job(spark, base, "os")
 
 
 def tag_network_job(spark: SparkSession, base: str) -> DataFrame:
+    """Network tags: network type name and code."""
     return _family_job(spark, base, "network")
 
 
 def tag_carrier_job(spark: SparkSession, base: str) -> DataFrame:
+    """Carrier-name tags, unprefixed."""
     return _family_job(spark, base, "carrier")
 
 
 def tag_keywords_job(spark: SparkSession, base: str) -> DataFrame:
+    """Keyword tags: words of 3 to 8 UTF-16 units that are not stop words."""
     return _family_job(spark, base, "keyword")
 
 
 def tag_location_job(spark: SparkSession, base: str) -> DataFrame:
+    """Province and city tags."""
     return _family_job(spark, base, "location")
 
 
 def tag_business_areas_job(spark: SparkSession, base: str) -> DataFrame:
+    """Business-area tags of located rows from the cached areas of their cell."""
     return _family_job(spark, base, "area")
 
 
@@ -439,15 +479,18 @@ def user_profiles_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def preview_profiles_job(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 profiles with the smallest user key: a repeatable sample for inspection."""
     return profiles.preview_profiles(user_profiles_job(spark, base))
 
 
 def audience_size_by_tag_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per tag: how many resolved persons carry it and its total weight."""
     components, vertices = _profile_inputs(spark, base)
     return profiles.audience_size_by_tag(profiles.component_tag_weights(vertices, components))
 
 
 def approx_audience_size_by_tag_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per tag: estimated number of resolved persons carrying it, from sketches."""
     components, vertices = _profile_inputs(spark, base)
     return profiles.approx_audience_size_by_tag(vertices, components)
 
@@ -470,6 +513,7 @@ def stream_location_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_poi_type_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the reply folder into running category counts, then read the counts."""
     from adlens.streaming import jobs as streams
 
     checkpoint, out = _stream_folders(spark, "stream_poi_type_counts")
@@ -478,6 +522,7 @@ def stream_poi_type_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_row_tags_export_job(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the log folder's identified rows into per-row tag exports, then read them."""
     from adlens.streaming import jobs as streams
 
     checkpoint, out = _stream_folders(spark, "stream_row_tags_export")
