@@ -117,3 +117,26 @@ def test_rows_without_tags_export_an_empty_map(spark, monkeypatch):
         monkeypatch.setattr(tags, "INLINE_STOPWORDS_MAX", limit)
         out = profiles.row_tags_export(log, None, stops, None, families=("keyword",))
         assert {r["user_id"]: r["tags"] for r in out.collect()} == expected
+
+
+def test_custom_rule_job_matches_brute_force(spark):
+    import math
+    from collections import Counter
+
+    from adlens.plans import jobs
+    from adlens.sources.tables import read_log
+    from tests.conftest import data_dir
+
+    base = data_dir("odd")
+    got = Counter(
+        (r["sessionid"], r["uuid"], r["family"], r["tag"], r["weight"])
+        for r in jobs.tag_custom_job(spark, base).collect()
+    )
+    expected = Counter()
+    for r in read_log(spark, base).select("sessionid", "uuid", "bidprice", "keywords").collect():
+        price = r["bidprice"] or 0.0
+        if price > 0:
+            words = [w for w in (r["keywords"] or "").split("|") if w != ""]
+            tag = "PB" + str(math.floor(price / 1000))
+            expected[(r["sessionid"] or "", r["uuid"] or "", "price_band", tag, len(words) + 1)] += 1
+    assert got == expected
