@@ -8,8 +8,6 @@ execution re-checks the *measured* size after the lookup is computed
 back to a shuffle join, where adaptive execution splits skewed partitions (a
 hot app ID, or the NULL keys of rows that need no lookup).  The size is
 therefore always checked by Spark, and nothing large is ever broadcast.
-
-:func:`has_at_most` is for callers that need an explicit row bound.
 """
 
 from __future__ import annotations
@@ -17,11 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def lookup_join(left: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join ``left`` to a lookup table; the size-checked broadcast is left to the planner."""
     return left.join(lookup, on, how)
