@@ -1,10 +1,13 @@
 """Joins against lookup tables: broadcast when the lookup is small, shuffle otherwise.
 
-Lookups (app dictionary, stop words, geo cache, app-name store) are joined
-without a broadcast hint.  The planner broadcasts a side only when its
-estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
-execution re-checks the *measured* size after the lookup is computed
-(``spark.sql.adaptive.autoBroadcastJoinThreshold``).  A larger lookup falls
+Lookups (app dictionary, geo cache, app-name store) are joined without a
+broadcast hint.  The planner broadcasts a side only when its estimated size is
+under ``spark.sql.autoBroadcastJoinThreshold``; a lookup read straight from
+Parquet is estimated from its compressed file size times
+``spark.sql.sources.fileCompressionFactor`` (4 in sessions built by
+:func:`adlens.session.build_session`), and one that passed through a shuffle
+(the dictionary's dedup) is re-checked by adaptive execution on its *measured*
+size (``spark.sql.adaptive.autoBroadcastJoinThreshold``).  A larger lookup falls
 back to a shuffle join, where adaptive execution splits skewed partitions (a
 hot app ID, or the NULL keys of rows that need no lookup).  The size is
 therefore always checked by Spark, and nothing large is ever broadcast.

@@ -32,8 +32,12 @@ def build_session(master: str | None = None, app_name: str = "adlens", **conf: s
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Lookups below this size are broadcast; larger ones use a shuffle join.
+        # A lookup that passed through a shuffle is measured by adaptive
+        # execution; one read straight from Parquet is estimated from its file
+        # size, which is compressed, so that estimate is taken four times over.
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.sources.fileCompressionFactor": "4.0",
     }
     settings.update(conf)
     for key, value in settings.items():
