@@ -96,3 +96,24 @@ def test_many_small_random_graphs(spark):
         edges += [(rng.choice(local), rng.choice(local)) for _ in range(rng.randint(0, 2 * n))]
         offset += 100
     assert _run(spark, vertices, edges) == union_find(set(vertices), edges)
+
+
+def test_long_scrambled_chain_and_large_hub_converge(spark):
+    """A 20,000-vertex chain with scrambled labels (the worst case for label
+    propagation) joined to a hub with 50,000 leaves: one component, labelled 1,
+    well within 30 rounds."""
+    from pyspark.sql import functions as F
+
+    n, leaves = 20_000, 50_000
+    step = 7919  # coprime with n, so i -> i * step % n + 1 visits every vertex once
+    label = lambda c: (c * step) % n + 1  # position in the chain -> vertex id
+    chain = spark.range(n - 1).select(
+        label(F.col("id")).alias("src"), label(F.col("id") + 1).alias("dst")
+    )
+    hub = n + 1
+    star = spark.range(leaves).select(F.lit(hub).cast("long").alias("src"), (F.col("id") + hub + 1).alias("dst"))
+    bridge = spark.createDataFrame([(hub, step % n + 1)], "src long, dst long")
+    edges = chain.unionByName(star).unionByName(bridge)
+    out = connected_components(edges, max_rounds=30)
+    summary = out.agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi")).first()
+    assert (summary["n"], summary["lo"], summary["hi"]) == (n + 1 + leaves, 1, 1)
