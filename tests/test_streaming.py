@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from adlens.operators import replies, reports
@@ -12,7 +13,7 @@ from adlens.streaming import jobs as streams
 from tests.compare import diff
 from tests.conftest import data_dir
 
-BASE = "sf0.01"
+FOLDERS = ["sf0.01", "odd"]
 
 
 def _parts(df, n=3):
@@ -25,8 +26,9 @@ def _same(a, b):
     assert not only_a and not only_b, (list(only_a.items())[:2], list(only_b.items())[:2])
 
 
-def test_location_report_survives_restart(spark, tmp_folder):
-    log = read_log(spark, data_dir(BASE))
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_location_report_survives_restart(spark, tmp_folder, folder):
+    log = read_log(spark, data_dir(folder))
     src, ckpt, out = (os.path.join(tmp_folder, x) for x in ("src", "ckpt", "out"))
     first, second, third = _parts(log)
     first.write.parquet(src)
@@ -38,8 +40,9 @@ def test_location_report_survives_restart(spark, tmp_folder):
     _same(streams.read_location_report(spark, out), reports.location_report(log))
 
 
-def test_poi_type_counts_survive_restart(spark, tmp_folder):
-    rep = read_table(spark, data_dir(BASE), "geo_replies")
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_poi_type_counts_survive_restart(spark, tmp_folder, folder):
+    rep = read_table(spark, data_dir(folder), "geo_replies")
     src, ckpt, out = (os.path.join(tmp_folder, x) for x in ("src", "ckpt", "out"))
     first, second, third = _parts(rep)
     first.write.parquet(src)
@@ -49,8 +52,9 @@ def test_poi_type_counts_survive_restart(spark, tmp_folder):
     _same(streams.read_poi_type_counts(spark, out), replies.poi_type_counts(rep))
 
 
-def test_row_tags_export_writes_each_row_once(spark, tmp_folder):
-    base = data_dir(BASE)
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_row_tags_export_writes_each_row_once(spark, tmp_folder, folder):
+    base = data_dir(folder)
     log = read_log(spark, base)
     lookups = (
         load_app_dictionary(read_table(spark, base, "app_dict_lines")),
