@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from adlens.operators import geo, graph, identity, profiles, replies, reports, tags
 from adlens.operators.identity import row_keys
-from adlens.session import checkpoint_root, fresh_folder
+from adlens.session import checkpoint_root, fresh_folder, scratch_folder
 from adlens.sources import sinks
 from adlens.sources.ingest import ingest_ad_log, ingest_rejected_lines
 from adlens.sources.lookups import load_app_dictionary, load_stopwords, publish_app_dictionary
 from adlens.sources.tables import read_log, read_table
+from adlens.streaming import jobs as streams
 
 
 # ---------------------------------------------------------------- inputs
@@ -498,15 +499,11 @@ def approx_audience_size_by_tag_job(spark: SparkSession, base: str) -> DataFrame
 # ---------------------------------------------------------------- streams over the stored tables
 
 def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    from adlens.session import scratch_folder
-
     return scratch_folder(spark, f"{name}-checkpoint"), fresh_folder(spark, name)
 
 
 def stream_location_report_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream the log folder's rows into running location totals, then read the report."""
-    from adlens.streaming import jobs as streams
-
     checkpoint, out = _stream_folders(spark, "stream_location_report")
     streams.start_location_report(spark, base, checkpoint, out, file_glob="adlog.parquet")
     return streams.read_location_report(spark, out)
@@ -514,8 +511,6 @@ def stream_location_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_poi_type_counts_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream the reply folder into running category counts, then read the counts."""
-    from adlens.streaming import jobs as streams
-
     checkpoint, out = _stream_folders(spark, "stream_poi_type_counts")
     streams.start_poi_type_counts(spark, base, checkpoint, out, file_glob="geo_replies.parquet")
     return streams.read_poi_type_counts(spark, out)
@@ -523,8 +518,6 @@ def stream_poi_type_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_row_tags_export_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream the log folder's identified rows into per-row tag exports, then read them."""
-    from adlens.streaming import jobs as streams
-
     checkpoint, out = _stream_folders(spark, "stream_row_tags_export")
     streams.start_row_tags_export(
         spark, base, checkpoint, out, *_lookups(spark, base), file_glob="adlog.parquet"
