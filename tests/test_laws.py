@@ -71,3 +71,15 @@ def test_profiles_conserve_ids_and_weight(spark, folder):
     assert weight == emitted
     identified = read_log(spark, base).where(is_identified()).count()
     assert jobs.row_tags_export_job(spark, base).count() == identified
+
+
+def test_cache_refresh_is_idempotent(spark):
+    from adlens.operators import geo
+
+    base = data_dir("odd")
+    log, cache, replies = jobs._log(spark, base), jobs._cache(spark, base), jobs._replies(spark, base)
+    once = geo.refresh_geo_cache(log, cache, replies).checkpoint()
+    twice = geo.refresh_geo_cache(log, once, replies)
+    key = lambda r: (r["geohash"], tuple(r["areas"]) if r["areas"] is not None else None)
+    assert sorted(map(key, twice.collect()), key=str) == sorted(map(key, once.collect()), key=str)
+    assert once.count() == once.select("geohash").distinct().count()
