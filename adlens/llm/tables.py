@@ -1,0 +1,21 @@
+"""Intermediate tables on the shared storage that ``spark.checkpoint.dir`` names."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from adlens.session import scratch_folder
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new shared folder and scan it.
+
+    Cuts the lineage (a lost executor costs no recomputation), computes the
+    rows once however often they are read, and gives the planner the table's
+    real size, so it broadcasts small tables and splits skewed keys of large
+    ones.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
