@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import decontaminate, quality, sharding
+from adlens.llm import decontaminate, line_dedup, near_dedup, packing, quality, sharding
 from adlens.sources.tables import read_table
 
 
@@ -25,3 +27,20 @@ def shard_assignment_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return shards.select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
+
+
+def near_duplicate_groups_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def line_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones, exactly or nearly."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
+
+
+def packing_job(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's token pieces and their places in sequences of 4,096 tokens."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return packing.pack_documents(read_table(spark, base_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
