@@ -3,8 +3,8 @@
 Lines are normalised (lower case, ASCII digits and punctuation dropped, white
 space collapsed).  Equal normal forms are one line.  Each distinct line has a
 64-bit SimHash of its words, weighted by their length.  The hash is cut into
-five blocks, and lines that agree in any two blocks are candidates: two hashes
-with up to three different bits always do.  Candidates within the allowed edit
+four blocks, and lines that agree in any two blocks are candidates: two hashes
+with up to two different bits always do, others often.  Candidates within the allowed edit
 distance are linked, and each connected group keeps its first occurrence.
 """
 
@@ -23,17 +23,39 @@ from adlens.llm.hashing import BASE, _powers, mix, text_bytes, text_slices, word
 from adlens.llm.links import group_similar
 from adlens.llm.tables import materialise
 
-BLOCK_BITS = (13, 13, 13, 13, 12)
+BLOCK_BITS = (16, 16, 16, 16)
+HEAVIEST_WORD = 15
+LANE_WORDS = 4096
+#: For every half byte its four bits, each in a 16-bit lane of its own.
+LANES = np.array([sum((x >> i & 1) << (16 * i) for i in range(4)) for x in range(16)], np.uint64)
 DROPPED = np.zeros(256, bool)
 DROPPED[[b for b in range(33, 127) if not chr(b).isalpha()]] = True
 
 
-def sim_hashes(words: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """A 64-bit SimHash per non-empty row: each bit is the weighted majority of the words' bits."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    signed = np.where(bits, weights[:, None], -weights[:, None]).astype(np.int32)
-    total = np.add.reduceat(signed, rows, axis=0)
-    return np.packbits(total > 0, axis=1, bitorder="little").view(np.uint64).ravel()
+def sim_hashes(words: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit SimHash per line: each bit is the weighted majority of its words' bits.
+
+    ``starts`` holds each line's first word; no line is empty.  The votes of four
+    bits are counted in the four 16-bit lanes of one integer, which is exact for
+    lines of up to ``LANE_WORDS`` words; longer lines are counted in parts.
+    """
+    half_bytes = np.empty((len(words), 16), np.uint8)
+    whole = words.view(np.uint8).reshape(-1, 8)
+    half_bytes[:, 0::2], half_bytes[:, 1::2] = whole & 15, whole >> 4
+    lanes = LANES[half_bytes]
+    lanes *= weights.astype(np.uint64)[:, None]
+    parts = np.concatenate([np.arange(a, b, LANE_WORDS) for a, b in _long_lines(starts, len(words))] + [starts])
+    parts = np.unique(parts)
+    votes = np.add.reduceat(lanes, parts, axis=0).view(np.uint16).reshape(len(parts), 64)
+    if len(parts) > len(starts):
+        votes = np.add.reduceat(votes.astype(np.int64), np.searchsorted(parts, starts), axis=0)
+    half = np.add.reduceat(weights, starts)[:, None]
+    return np.packbits(2 * votes.astype(np.int64) > half, axis=1, bitorder="little").view(np.uint64).ravel()
+
+
+def _long_lines(starts: np.ndarray, n_words: int) -> list[tuple[int, int]]:
+    ends = np.append(starts[1:], n_words)
+    return [(int(starts[i]), int(ends[i])) for i in np.flatnonzero(ends - starts > LANE_WORDS)]
 
 
 def _line_sketches(min_words: int):
@@ -63,7 +85,7 @@ def _line_sketches(min_words: int):
                     batch["doc_id"].take(pa.array(doc)),
                     pa.array((long_enough - first_line[doc]).astype(np.int32)),
                     pa.array(mix(whole).view(np.int64)),
-                    pa.array(sim_hashes(words, np.minimum(lengths, 16), starts).view(np.int64)),
+                    pa.array(sim_hashes(words, np.minimum(lengths, HEAVIEST_WORD), starts).view(np.int64)),
                 ],
                 ["doc_id", "line_no", "line", "sim_hash"],
             )
@@ -71,8 +93,19 @@ def _line_sketches(min_words: int):
     return sketch
 
 
+def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lower-cased texts of the lines that each document is asked for."""
+    for batch in text_slices(batches, "text"):
+        lines, words = [], []
+        for row in batch.to_pylist():
+            text = row["text"].lower().split("\n")
+            lines += row["lines"]
+            words += [text[i] if i < len(text) else "" for i in row["line_nos"]]
+        yield pa.record_batch([pa.array(lines, pa.int64()), pa.array(words, pa.string())], ["line", "words"])
+
+
 def block_keys(sim_hash: str):
-    """The values of every two of the five blocks."""
+    """The values of every two of the four blocks."""
     starts = [sum(BLOCK_BITS[:i]) for i in range(len(BLOCK_BITS))]
     masks = [((1 << width) - 1) << start for start, width in zip(starts, BLOCK_BITS)]
     signed = [m - (1 << 64) if m >> 63 else m for m in (a | b for a, b in combinations(masks, 2))]
@@ -101,10 +134,12 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9)
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = materialise(pairs, "line-pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct, "line")
-        wanted = materialise(wanted.select("line", "at.doc_id", "at.line_no"), "wanted-lines")
+        wanted = materialise(
+            wanted.groupBy("at.doc_id").agg(F.collect_list("at.line_no").alias("line_nos"), F.collect_list("line").alias("lines")),
+            "wanted-lines",
+        )
         found = materialise(
-            texts.join(wanted, "doc_id")
-            .select("line", F.lower(F.get(F.split("text", "\n"), F.col("line_no"))).alias("words"))
+            texts.join(wanted, "doc_id").select("text", "line_nos", "lines").mapInArrow(_pick_lines, "line long, words string")
             .dropDuplicates(["line"]),
             "line-texts",
         )
@@ -136,13 +171,12 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float =
     gone = materialise(
         repeated_lines(docs, min_words, similarity).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone")), "removed"
     )
-    lines = F.split("text", "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
     left = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
     return (
         docs.join(gone, "doc_id", "left")
-        .withColumn("_lines", F.when(F.col("_gone").isNotNull(), lines))
+        .withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split("text", "\n")))
         .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left))
-        .withColumn("n_removed_lines", F.coalesce(F.size("_gone"), F.lit(0)))
+        .withColumn("n_removed_lines", F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")))
         .select(*docs.columns, "n_removed_lines")
     )
