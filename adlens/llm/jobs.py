@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import decontaminate, line_dedup, near_dedup, packing, quality, sharding
+from adlens.llm import decontaminate, licenses, line_dedup, near_dedup, packing, quality, sharding, toxicity
 from adlens.sources.tables import read_table
 
 
@@ -44,3 +44,13 @@ def packing_job(spark: SparkSession, base_dir: str, tokenizer_dir: str | None =
     """Every document's token pieces and their places in sequences of 4,096 tokens."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return packing.pack_documents(read_table(spark, base_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
+
+
+def license_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document that holds a licence notice, with the licence."""
+    return licenses.find_licenses(read_table(spark, base_dir, "documents"))
+
+
+def toxicity_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document, with the fifth marked whose labels were not used."""
+    return toxicity.cross_checked_scores(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
