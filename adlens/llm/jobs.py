@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import decontaminate, licenses, line_dedup, near_dedup, packing, quality, sharding, toxicity
+from adlens.llm import decontaminate, licenses, line_dedup, near_dedup, packing, quality, sharding, substring_dedup, toxicity
 from adlens.sources.tables import read_table
 
 
@@ -54,3 +54,8 @@ def license_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxicity_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score of every document, with the fifth marked whose labels were not used."""
     return toxicity.cross_checked_scores(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document the passages of 50 bytes or more that earlier documents have, and a digest of the rest."""
+    return substring_dedup.remove_repeated_passages(read_table(spark, base_dir, "documents"))

@@ -143,12 +143,13 @@ def train_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     ids = materialise(picked[0].unionByName(picked[1]), "labelled-sample")
     text = F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text")
     rows = docs.select("doc_id", text).join(ids, "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-    half = [(r["text"], r["toxic"]) for r in rows]
-    toxic, ordinary = train_dictionaries(half[0::2])
+    known = [(r["text"], r["toxic"]) for r in rows]
+    unseen = known[3::4]
+    toxic, ordinary = train_dictionaries([k for i, k in enumerate(known) if i % 4 != 3])
     windows = Windows(toxic, ordinary)
-    gains = [windows.largest_gain(text) for text, _ in half[1::2]]
+    gains = [windows.largest_gain(text) for text, _ in unseen]
     share = counts.get(1, 0) / max(1, sum(counts.values()))
-    return ToxicityModel(toxic, ordinary, calibrate(gains, [y for _, y in half[1::2]], share))
+    return ToxicityModel(toxic, ordinary, calibrate(gains, [y for _, y in unseen], share))
 
 
 def _score(model: ToxicityModel):
