@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -196,9 +197,15 @@ def _repeats(docs: np.ndarray, starts: np.ndarray, blocks: list[bytes]) -> pa.Re
 
 
 def _repeated_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks come ordered by anchor; whole anchors are sorted together, some thousand blocks at a time."""
+    """Repeated ranges of blocks that come ordered by anchor, block and document.
+
+    A block that a smaller document has too is repeated throughout.  Only the
+    smallest document's is left for sorting, so a passage with many copies costs
+    one block.  Whole anchors are sorted together, some thousand blocks at a time.
+    """
     held: list[pa.RecordBatch] = []
     count = 0
+    last = (None, None, 0)  # anchor, block and smallest document of the row before
 
     def solve(table: pa.Table) -> pa.RecordBatch:
         return _repeats(table["doc_id"].to_numpy(), table["start"].to_numpy().astype(np.int64), table["block"].to_pylist())
@@ -206,8 +213,19 @@ def _repeated_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for at in range(0, batch.num_rows, CHUNK_BLOCKS):
             part = batch.slice(at, CHUNK_BLOCKS)
-            held.append(part)
-            count += part.num_rows
+            keys, docs, blocks = part["anchor"].to_numpy(), part["doc_id"].to_numpy(), part["block"]
+            new = np.ones(len(keys), bool)
+            new[0] = (keys[0], blocks[0].as_py()) != last[:2]
+            same = pc.equal(blocks.slice(1), blocks.slice(0, len(keys) - 1)).to_numpy(zero_copy_only=False)
+            new[1:] = (keys[1:] != keys[:-1]) | ~same.astype(bool)
+            first = np.concatenate([[last[2]], docs[new]])[np.cumsum(new)]
+            last = (keys[-1], blocks[-1].as_py(), first[-1])
+            copied = pa.array(docs > first)
+            whole = part.filter(copied)
+            ends = pc.add(whole["start"], pc.binary_length(whole["block"]))
+            yield pa.record_batch([whole["doc_id"], whole["start"], ends], ["doc_id", "start", "end"])
+            held.append(part.filter(pc.invert(copied)))
+            count += held[-1].num_rows
             if count < CHUNK_BLOCKS:
                 continue
             table = pa.Table.from_batches(held)
@@ -276,7 +294,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ranges = materialise(
         texts.join(shared, "doc_id").where("text is not null")
         .mapInArrow(_blocks, "anchor long, doc_id long, start int, block binary")
-        .repartition("anchor").sortWithinPartitions("anchor")
+        .repartition("anchor").sortWithinPartitions("anchor", "block", "doc_id")
         .mapInArrow(_repeated_ranges, "doc_id long, start int, end int")
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")),
         "repeated-ranges",
