@@ -27,8 +27,10 @@ def is_string(v: Column) -> Column:
 
 
 def status_ok(doc: Column) -> Column:
-    """Status is non-zero; a quoted number counts as its value, anything else as 0."""
-    return F.coalesce(F.try_variant_get(doc, "$.status", "int"), F.lit(0)) != 0
+    """Status is non-zero; a number counts as its integer value, quoted or not, anything else as 0."""
+    is_flag = F.schema_of_variant(F.try_variant_get(doc, "$.status", "variant")) == "BOOLEAN"
+    value = F.when(~is_flag, F.try_variant_get(doc, "$.status", "bigint"))
+    return F.coalesce(value, F.lit(0)) != 0
 
 
 def non_empty_object(doc: Column, path: str) -> Column:

@@ -11,8 +11,9 @@ log(n) even on long chains, unlike label propagation, which needs as many
 rounds as the graph's diameter.
 
 Neighbour minima are hash aggregates, never collected lists, so a hub vertex
-with millions of links is combined map-side; the join back to the edges is a
-shuffle join where adaptive execution splits a hub's skewed partition.  Each
+with millions of links is combined map-side.  The minima are written out before
+they are joined back to the edges: adaptive execution then splits a hub's skewed
+partition, which it does not do next to an aggregate.  Each
 round's edges are checkpointed, which cuts lineage and lets a lost executor
 be recovered from the checkpoint instead of from round one.
 
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.session import checkpoint_root
+from adlens.sources.tables import materialise
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -46,6 +48,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     low = both.groupBy("u").agg(F.min("w").alias("mw")).select(
         "u", F.least("u", "mw").alias("m")
     )
+    low = materialise(low, "neighbour-minima")
     return (
         both.where(F.col("w") > F.col("u"))
         .join(low, "u")
@@ -55,7 +58,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    low = e.groupBy("big").agg(F.min("small").alias("m"))
+    low = materialise(e.groupBy("big").agg(F.min("small").alias("m")), "neighbour-minima")
     joined = e.join(low, "big")
     pairs = F.array(
         F.struct(F.col("big").alias("big"), F.col("m").alias("small")),
@@ -88,7 +91,7 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 
 def connected_components(
-    edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int = 60
+    edges: DataFrame, vertices: DataFrame | None = None
 ) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
@@ -96,21 +99,15 @@ def connected_components(
     directions and self-loops are harmless).  ``vertices`` has column ``id`` and
     adds vertices without edges; edge endpoints are always vertices.  Returns ``(id,
     component)``, one row per vertex; an isolated vertex is its own component.
-    Raises ``RuntimeError`` if the edges have not converged after
-    ``max_rounds`` rounds rather than returning partial labels.
+    Rounds go on until the labels are final, however long the chains.
     """
     checkpoint_root(edges.sparkSession)
     # The input is read once: its distinct edges are checkpointed, and both the
     # vertex set and the first round come from that table.
     canonical = _canonical(edges).checkpoint()
     e = canonical.where(F.col("big") != F.col("small"))
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint()
-    else:
-        if not _is_star_forest(e):
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     endpoints = canonical.select(F.col("big").alias("id")).unionByName(
         canonical.select(F.col("small").alias("id"))
     )
@@ -123,13 +120,18 @@ def connected_components(
     )
 
 
-def component_members(nodes: DataFrame, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+def component_member_rows(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every node with its component (labelled by its smallest vertex, edge-only vertices
+    included), name and age.  Edge-only vertices have no row."""
+    labels = materialise(connected_components(edges, nodes.select("id")), "graph-labels")
+    return nodes.select("id", "name", "age").join(labels, "id").select("component", "id", "name", "age")
+
+
+def component_members(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per component (labelled by its smallest vertex, edge-only vertices included),
     the node records (id, name, age) sorted by id.  Edge-only vertices are not members."""
-    labels = connected_components(edges, nodes.select("id"), max_rounds)
     return (
-        nodes.select("id", "name", "age")
-        .join(labels, "id")
+        component_member_rows(nodes, edges)
         .groupBy("component")
         .agg(F.sort_array(F.collect_list(F.struct("id", "name", "age"))).alias("members"))
     )

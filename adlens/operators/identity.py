@@ -68,8 +68,8 @@ def identity_edges(log: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def identity_components(log: DataFrame, max_rounds: int = 60) -> DataFrame:
+def identity_components(log: DataFrame) -> DataFrame:
     """Connected components of co-occurring IDs: (id, component = smallest ID, binary order)."""
     # Every ID is the destination of an edge (a row's first ID links to itself),
     # so the edges alone name every vertex.
-    return connected_components(identity_edges(log), max_rounds=max_rounds)
+    return connected_components(identity_edges(log))

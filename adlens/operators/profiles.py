@@ -20,6 +20,7 @@ from adlens.operators.identity import (
     primary_user_id_col,
 )
 from adlens.operators.tags import DEFAULT_FAMILIES, tag_arrays, tag_rows
+from adlens.sources.tables import materialise
 
 
 def identified_tags(log: DataFrame, dictionary, stopwords, cache, key_cols=None,
@@ -69,8 +70,8 @@ def build_profiles(components: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def user_profiles(log: DataFrame, dictionary, stopwords, cache, max_rounds: int = 60) -> DataFrame:
-    components = identity_components(log, max_rounds=max_rounds)
+def user_profiles(log: DataFrame, dictionary, stopwords, cache) -> DataFrame:
+    components = identity_components(log)
     weights = component_tag_weights(identity_vertices(log, dictionary, stopwords, cache), components)
     return build_profiles(components, weights)
 
@@ -120,9 +121,18 @@ def approx_distinct_devices_by_city(log: DataFrame, lg_k: int = SKETCH_LG_K) ->
     )
 
 
-def preview_profiles(profiles: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` profiles with the smallest user_key: a repeatable sample (top-k, no full sort)."""
-    return profiles.orderBy("user_key").limit(n)
+def first_components(components: DataFrame, n: int = 20) -> DataFrame:
+    """The (id, component) rows of the ``n`` components with the smallest labels."""
+    labels = components.select("component").distinct().orderBy("component").limit(n)
+    return components.join(labels, "component", "left_semi").select("id", "component")
+
+
+def preview_profiles(log: DataFrame, components: DataFrame, dictionary, stopwords, cache, n: int = 20) -> DataFrame:
+    """The ``n`` profiles with the smallest user_key, tagging only the rows of those persons."""
+    chosen = materialise(first_components(components, n), "previewed-persons")
+    rows = log.withColumn("_id", primary_user_id_col()).join(chosen.select(F.col("id").alias("_id")), "_id", "left_semi")
+    weights = component_tag_weights(identity_vertices(rows, dictionary, stopwords, cache), chosen)
+    return build_profiles(chosen, weights)
 
 
 def _tag_set(tags: Column) -> Column:
@@ -135,34 +145,29 @@ def row_tags_export(log: DataFrame, dictionary, stopwords, cache,
                     families=DEFAULT_FAMILIES, store: DataFrame | None = None) -> DataFrame:
     """Per identified row: user_id, sessionid, uuid and the set of its tags mapped to 1.
 
-    Every tag of a row is computed from that row alone (the stop words are
-    applied inside the plan), so the export is a single map-only stage with
-    no shuffle.  A row that emits no tag gets an empty map.  Only a stop-word
-    list too large for the plan needs a shuffle: keyword tags are then
-    anti-joined and regrouped by a scan-time row ID and joined back.
+    A row that emits no tag gets an empty map.  Keyword tags lose their stop words in
+    an anti join and come back to their row by a row ID; the rows are written out
+    with that ID first, so that both branches see the same one.
     """
-    rows = log.where(is_identified())
     keys = [
         primary_user_id_col().alias("user_id"),
         text("sessionid").alias("sessionid"),
         text("uuid").alias("uuid"),
     ]
-    lookups = dict(dictionary=dictionary, stopwords=stopwords, cache=cache, store=store)
-    per_row = tag_arrays(rows, keys, families, **lookups)
-    if per_row is not None:
-        return per_row.select(
-            "user_id", "sessionid", "uuid",
-            _tag_set(F.transform("tags", lambda t: t.getField("tag"))).alias("tags"),
-        )
-    rows = rows.withColumn("_row", F.monotonically_increasing_id())
+    lookups = dict(dictionary=dictionary, cache=cache, store=store)
     others = [f for f in families if f != "keyword"]
-    per_row = tag_arrays(rows, [F.col("_row"), *keys], others, **lookups)
-    keywords = tag_rows(rows, [F.col("_row")], ["keyword"], stopwords=stopwords)
-    keyword_sets = keywords.groupBy("_row").agg(F.collect_list("tag").alias("_keywords"))
-    tags = F.concat(
-        F.transform("tags", lambda t: t.getField("tag")),
-        F.coalesce(F.col("_keywords"), F.array().cast("array<string>")),
+    rows = log.where(is_identified())
+    if "keyword" not in families:
+        per_row = tag_arrays(rows, keys, others, **lookups)
+        return per_row.select("user_id", "sessionid", "uuid", _tag_set(F.col("tags")).alias("tags"))
+    numbered = materialise(
+        tag_arrays(rows, [*keys, text("keywords").alias("keywords")], others, **lookups)
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "numbered-rows",
     )
-    return per_row.join(keyword_sets, "_row", "left").select(
+    keywords = tag_rows(numbered, [F.col("_row")], ["keyword"], stopwords=stopwords)
+    keyword_sets = materialise(keywords.groupBy("_row").agg(F.collect_list("tag").alias("_keywords")), "row-keywords")
+    tags = F.concat("tags", F.coalesce(F.col("_keywords"), F.array().cast("array<string>")))
+    return numbered.join(keyword_sets, "_row", "left").select(
         "user_id", "sessionid", "uuid", _tag_set(tags).alias("tags")
     )

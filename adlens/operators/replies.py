@@ -62,7 +62,7 @@ def poi_area_summary(replies: DataFrame) -> DataFrame:
 
 def poi_type_tokens(replies: DataFrame) -> DataFrame:
     """Every ';'-separated, non-empty category token of every point, one row each."""
-    types = with_poi_objects(replies).select(F.explode(poi_types(F.col("_pois"))).alias("t"))
+    types = with_poi_objects(replies).select(F.explode_outer(poi_types(F.col("_pois"))).alias("t"))
     return types.select(F.explode(F.split("t", ";", -1)).alias("poi_type")).where(
         F.col("poi_type") != ""
     )

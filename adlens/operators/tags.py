@@ -18,13 +18,9 @@ Families and their tags:
 - ``carrier``: the carrier name itself, even when empty.
 
 All families of a row are built as one array and exploded once, after
-lookups of the dictionary and geo cache.  A stop-word list of bounded size
-(checked by reading at most ``INLINE_STOPWORDS_MAX + 1`` words) is applied
-inside the plan as a hash-set membership test, so every tag of a row comes
-from that row alone and per-row consumers need no shuffle; a larger list is
-removed with an anti join instead.  Small lookups are broadcast (see
-:mod:`adlens.operators.joins`), so the log is scanned once and nothing is
-shuffled.
+lookups of the dictionary and geo cache.  Stop words are removed after that, in an
+anti join on the word, whatever the size of the list.  Small lookups are broadcast
+(see :mod:`adlens.operators.joins`), so the log is then scanned once and not shuffled.
 """
 
 from __future__ import annotations
@@ -48,9 +44,6 @@ OS_OTHER_PREFIX = "_ 其他D0001000"
 
 TAG_STRUCT = "struct<family:string,tag:string,word:string>"
 
-# Stop-word lists up to this size are applied inside the plan; larger ones by anti join.
-INLINE_STOPWORDS_MAX = 10_000
-
 
 def _tag(family: str, tag: Column, word: Column | None = None) -> Column:
     return F.struct(
@@ -118,40 +111,13 @@ def carrier_tags() -> list[Column]:
     return [_tag("carrier", text("ispname"))]
 
 
-def keyword_candidates(stop_list: Sequence[str] | None = None) -> Column:
-    """Keyword tags of words of 3 to 8 UTF-16 units.
-
-    With ``stop_list`` the stop words are already removed (the membership
-    test becomes a hash set in the plan); without it they still need removing.
-    """
+def keyword_candidates() -> Column:
+    """Keyword tags of words of 3 to 8 UTF-16 units, stop words included."""
     words = F.split(text("keywords"), r"\|", -1)
-
-    def keep(w: Column) -> Column:
-        cond = utf16_length(w).between(3, 8)
-        return cond & ~w.isin(list(stop_list)) if stop_list else cond
-
-    kept = F.filter(words, keep)
+    kept = F.filter(words, lambda w: utf16_length(w).between(3, 8))
     return F.transform(kept, lambda w: _tag("keyword", F.concat(F.lit("K"), w), w))
 
 
-def inline_stopwords(stopwords: DataFrame | Sequence[str],
-                     max_words: int | None = None) -> list[str] | None:
-    """The stop words as a list when there are at most ``max_words`` of them
-    (default ``INLINE_STOPWORDS_MAX``), else None.
-
-    Reads at most ``max_words + 1`` rows, so a large table is never pulled in
-    whole; a list passed in is returned as it is.
-    """
-    if not isinstance(stopwords, DataFrame):
-        return list(stopwords)
-    if max_words is None:
-        max_words = INLINE_STOPWORDS_MAX
-    rows = stopwords.select("word").limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        return None
-    return [r[0] for r in rows]
-
-
 def area_tags() -> Column:
     """Needs column ``_areas``: the cached list of the row's cell (NULL when none)."""
     areas = F.filter(F.coalesce(F.col("_areas"), F.array().cast("array<string>")), lambda a: a.isNotNull())
@@ -207,7 +173,7 @@ def _with_lookups(
     return df
 
 
-def _row_tags(families: Sequence[str], stop_list: Sequence[str] | None) -> Column:
+def _row_tags(families: Sequence[str]) -> Column:
     """Every tag of one row as array<struct<family, tag, word>>, families in order."""
     fixed: list[Column] = []
     for family in families:
@@ -217,37 +183,26 @@ def _row_tags(families: Sequence[str], stop_list: Sequence[str] | None) -> Colum
     if "area" in families:
         arrays.append(area_tags())
     if "keyword" in families:
-        arrays.append(keyword_candidates(stop_list))
+        arrays.append(keyword_candidates())
     return arrays[0] if len(arrays) == 1 else F.concat(*arrays)
 
 
 def tag_arrays(
     log: DataFrame,
     keys: Sequence[Column],
-    families: Sequence[str] = DEFAULT_FAMILIES,
+    families: Sequence[str],
     dictionary: DataFrame | None = None,
-    stopwords: DataFrame | Sequence[str] | None = None,
     cache: DataFrame | None = None,
     store: DataFrame | None = None,
-) -> DataFrame | None:
-    """One row per log row: the ``keys`` columns and ``tags``, an array of
-    struct<family, tag> holding every tag the row emits, repeats kept.
-
-    Returns None when the ``keyword`` family is chosen and the stop-word list
-    is too large to apply inside the plan; :func:`tag_rows` handles that case.
-    """
+) -> DataFrame:
+    """One row per log row: the ``keys`` columns and ``tags``, an array of every tag
+    string the row emits, repeats kept.  For families other than ``keyword``, whose stop
+    words only :func:`tag_rows` removes."""
     _check_families(families)
-    stop_list = None
     if "keyword" in families:
-        stop_list = inline_stopwords(stopwords)
-        if stop_list is None:
-            return None
+        raise ValueError("keyword tags come from tag_rows")
     df = _with_lookups(log, families, dictionary, cache, store)
-    tags = F.transform(
-        _row_tags(families, stop_list),
-        lambda t: F.struct(t.getField("family").alias("family"), t.getField("tag").alias("tag")),
-    )
-    return df.select(*keys, tags.alias("tags"))
+    return df.select(*keys, F.transform(_row_tags(families), lambda t: t.getField("tag")).alias("tags"))
 
 
 def tag_rows(
@@ -262,22 +217,17 @@ def tag_rows(
     """One row per emitted tag: the ``keys`` columns, family, tag and weight 1.
 
     Lookups needed by the chosen families: ``dictionary`` (appid, appname) for
-    ``app``, ``stopwords`` (a DataFrame with column ``word``, or a list of
-    words) for ``keyword``, ``cache`` (geohash, areas) for ``area`` and
+    ``app``, ``stopwords`` (column ``word``) for ``keyword``, ``cache`` (geohash, areas) for ``area`` and
     ``store`` (appid, appname) for ``app_store``.
     """
-    per_row = tag_arrays(log, keys, families, dictionary, stopwords, cache, store)
-    if per_row is not None:
-        exploded = per_row.select(*[c for c in per_row.columns if c != "tags"], F.inline("tags"))
-        key_names = [k for k in exploded.columns if k not in ("family", "tag")]
-        return exploded.select(*key_names, "family", "tag", F.lit(1).cast("long").alias("weight"))
-
-    # Stop-word list too large for the plan: remove stop words with an anti join.
+    _check_families(families)
     df = _with_lookups(log, families, dictionary, cache, store)
-    exploded = df.select(*keys, F.inline(_row_tags(families, None)))
-    stops = stopwords.select(F.col("word").alias("_stop"))
-    exploded = exploded.withColumn("_stop", F.when(F.col("family") == "keyword", F.col("word")))
-    exploded = lookup_join(exploded, stops, "_stop", "left_anti")
+    # The outer form keeps Spark from evaluating the array a second time for a size filter.
+    exploded = df.select(*keys, F.inline_outer(_row_tags(families))).where(F.col("tag").isNotNull())
+    if "keyword" in families:
+        stops = stopwords.select(F.col("word").alias("_stop"))
+        exploded = exploded.withColumn("_stop", F.when(F.col("family") == "keyword", F.col("word")))
+        exploded = lookup_join(exploded, stops, "_stop", "left_anti")
     key_names = [k for k in exploded.columns if k not in ("family", "tag", "word", "_stop")]
     return exploded.select(*key_names, "family", "tag", F.lit(1).cast("long").alias("weight"))
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from adlens.operators import geo, graph, identity, profiles, replies, reports, tags
 from adlens.operators.identity import row_keys
-from adlens.session import checkpoint_root, fresh_folder, scratch_folder
+from adlens.session import checkpoint_root, fresh_folder, output_root, scratch_folder
 from adlens.sources import sinks
 from adlens.sources.ingest import ingest_ad_log, ingest_rejected_lines
 from adlens.sources.lookups import load_app_dictionary, load_stopwords, publish_app_dictionary
-from adlens.sources.tables import read_log, read_table
+from adlens.sources.tables import materialise, read_log, read_table, table_path
 from adlens.streaming import jobs as streams
 
 
@@ -30,7 +30,8 @@ def _log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _dictionary(spark: SparkSession, base: str) -> DataFrame:
-    return load_app_dictionary(read_table(spark, base, "app_dict_lines"))
+    """Written out first, so that joins know its size and can split the log's skewed keys."""
+    return materialise(load_app_dictionary(read_table(spark, base, "app_dict_lines")), "app-dictionary")
 
 
 def _stopwords(spark: SparkSession, base: str) -> DataFrame:
@@ -204,9 +205,10 @@ def json_sql_query_job(spark: SparkSession, base: str, sql: str = REPLY_STATUS_S
     and is not a row.
     """
     path = fresh_folder(spark, "reply_json")
-    _replies(spark, base).select("body").write.text(path)
+    # A valid JSON string holds no raw line break, so one line per reply loses nothing.
+    _replies(spark, base).select(F.regexp_replace("body", r"[\r\n]+", " ")).write.text(path)
     return sinks.query_json_inferred(spark, path, sql, view="replies",
-                                     columns={"_corrupt_record": "string"})
+                                     columns={"_corrupt_record": "string", "status": "string", "regeocode": "string"})
 
 
 # ---------------------------------------------------------------- identity
@@ -343,6 +345,12 @@ def component_members_job(spark: SparkSession, base: str) -> DataFrame:
     return graph.component_members(nodes, edges)
 
 
+def component_member_rows_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every node of the device graph with its component, name and age."""
+    nodes = read_table(spark, base, "graph_nodes")
+    return graph.component_member_rows(nodes, read_table(spark, base, "graph_edges").select("src", "dst"))
+
+
 # ---------------------------------------------------------------- tags
 
 def _family_job(spark: SparkSession, base: str, family: str) -> DataFrame:
@@ -475,13 +483,25 @@ def user_profiles_job(spark: SparkSession, base: str) -> DataFrame:
     """Profiles per resolved person, written as a whole new profile-table snapshot."""
     components, vertices = _profile_inputs(spark, base)
     weights = profiles.component_tag_weights(vertices, components)
-    built = profiles.build_profiles(components, weights)
-    return _published_snapshot(spark, built, "profiles")
+    path = fresh_folder(spark, "profiles")
+    sinks.write_snapshot(profiles.build_profiles(components, weights), path)
+    sinks.record_current(spark, f"{output_root(spark)}/profiles-current", path)
+    return sinks.read_snapshot(spark, path)
+
+
+def user_profile_ids_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every device ID with the key of the person it belongs to, one row each."""
+    components = identity.identity_components(_log(spark, base))
+    return components.select(F.col("component").alias("user_key"), "id")
 
 
 def preview_profiles_job(spark: SparkSession, base: str) -> DataFrame:
     """The 20 profiles with the smallest user key: a repeatable sample for inspection."""
-    return profiles.preview_profiles(user_profiles_job(spark, base))
+    log = _log(spark, base)
+    components = identity.identity_components(log)
+    return profiles.preview_profiles(
+        log, components, _dictionary(spark, base), _stopwords(spark, base), _refreshed_cache(spark, base)
+    )
 
 
 def audience_size_by_tag_job(spark: SparkSession, base: str) -> DataFrame:
@@ -502,17 +522,23 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return scratch_folder(spark, f"{name}-checkpoint"), fresh_folder(spark, name)
 
 
+def _arriving(base: str, table: str) -> str:
+    """The table's path as a pattern: file streams read folders or patterns, and this
+    one matches the table whether it is one file or a folder of part files."""
+    return f"{table_path(base, table)[:-1]}[t]"
+
+
 def stream_location_report_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream the log folder's rows into running location totals, then read the report."""
     checkpoint, out = _stream_folders(spark, "stream_location_report")
-    streams.start_location_report(spark, base, checkpoint, out, file_glob="adlog.parquet")
+    streams.start_location_report(spark, _arriving(base, "adlog"), checkpoint, out)
     return streams.read_location_report(spark, out)
 
 
 def stream_poi_type_counts_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream the reply folder into running category counts, then read the counts."""
     checkpoint, out = _stream_folders(spark, "stream_poi_type_counts")
-    streams.start_poi_type_counts(spark, base, checkpoint, out, file_glob="geo_replies.parquet")
+    streams.start_poi_type_counts(spark, _arriving(base, "geo_replies"), checkpoint, out)
     return streams.read_poi_type_counts(spark, out)
 
 
@@ -520,6 +546,6 @@ def stream_row_tags_export_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream the log folder's identified rows into per-row tag exports, then read them."""
     checkpoint, out = _stream_folders(spark, "stream_row_tags_export")
     streams.start_row_tags_export(
-        spark, base, checkpoint, out, *_lookups(spark, base), file_glob="adlog.parquet"
+        spark, _arriving(base, "adlog"), checkpoint, out, *_lookups(spark, base)
     )
     return streams.read_row_tags_export(spark, out)

@@ -39,7 +39,8 @@ def write_report_csv(report: DataFrame, path: str, single_file: bool = False) ->
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    raw = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    """Read a written report back; keys may hold line breaks, so each file is read by one task."""
+    raw = spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine="true").csv(path)
     return _restore_empty_text(raw, schema)
 
 
@@ -77,6 +78,17 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
 
 
+def record_current(spark: SparkSession, register: str, path: str) -> None:
+    """Record ``path`` as the current snapshot in the table at ``register``, once it is whole."""
+    entry = spark.range(1).select(F.current_timestamp().alias("published_at"), F.lit(path).alias("path"))
+    entry.write.mode("append").parquet(register)
+
+
+def current_snapshot(spark: SparkSession, register: str) -> DataFrame:
+    """The snapshot recorded last in the table at ``register``."""
+    return read_snapshot(spark, spark.read.parquet(register).orderBy(F.desc("published_at")).first()["path"])
+
+
 def write_log_parquet(log: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the typed log as Snappy Parquet; one file only on request."""
     write_snapshot(log.coalesce(1) if single_file else log, path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.schema import LOG_SCHEMA
+from adlens.session import scratch_folder
 
 TABLE_NAMES = (
     "adlog",
@@ -35,3 +36,18 @@ def scan_log_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def read_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan_log_parquet(spark, table_path(base_dir, "adlog"))
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder on shared storage and scan it.
+
+    Cuts the lineage (a lost executor costs no recomputation), computes the
+    rows once however often they are read, and gives the planner the table's
+    real size: small tables are broadcast, and adaptive execution can split a
+    skewed key of the other side of a join, which it does not do when this side
+    is still an aggregate.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

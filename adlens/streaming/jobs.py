@@ -20,7 +20,6 @@ from adlens.functions.text import text
 from adlens.operators import measures as M
 from adlens.operators.profiles import row_tags_export
 from adlens.operators.replies import poi_type_tokens
-from adlens.operators.tags import inline_stopwords
 from adlens.schema import LOG_SCHEMA
 
 REPLY_SCHEMA = T.StructType(
@@ -38,9 +37,25 @@ def _batch_folder(output_dir: str, batch_id: int) -> str:
     return f"{output_dir.rstrip('/')}/{_BATCH_COL}={batch_id:020d}"
 
 
-def _snapshot_writer(output_dir: str, fmt: str = "parquet"):
+def _file_system(spark: SparkSession, path: str):
+    """The path and its file system, which may be one that only Spark reaches."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _snapshot_writer(output_dir: str):
+    """Writes each micro-batch's whole report and removes the one this run wrote before it."""
+    previous: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(_batch_folder(output_dir, batch_id))
+        folder = _batch_folder(output_dir, batch_id)
+        batch.write.mode("overwrite").parquet(folder)
+        while previous:
+            old = previous.pop()
+            if old != folder:
+                where, files = _file_system(batch.sparkSession, old)
+                files.delete(where, True)
+        previous.append(folder)
 
     return write
 
@@ -52,22 +67,20 @@ def _run(query, wait: bool):
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
-                file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)
 
 
 def start_location_report(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
-                          rules: str = "funnel", file_glob: str | None = None,
+                          rules: str = "funnel",
                           max_files_per_trigger: int | None = None, available_now: bool = True,
                           wait: bool = True):
     """Keep running per-(province, city) partial measures; after each micro-batch
     the complete current report is written under ``output_dir``."""
-    rows = read_stream(spark, source_dir, LOG_SCHEMA, file_glob, max_files_per_trigger)
+    rows = read_stream(spark, source_dir, LOG_SCHEMA, max_files_per_trigger)
     partial = rows.select(
         text("provincename").alias("provincename"),
         text("cityname").alias("cityname"),
@@ -82,33 +95,33 @@ def start_location_report(spark: SparkSession, source_dir: str, checkpoint_dir:
     return _run(writer.start(), wait)
 
 
-def _latest_snapshot(spark: SparkSession, output_dir: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(output_dir)
-    except Exception as err:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    last = df.agg(F.max(_BATCH_COL)).first()[0]
-    if last is None:
-        return None
-    return df.where(F.col(_BATCH_COL) == last).drop(_BATCH_COL)
+def _complete_batches(spark: SparkSession, output_dir: str) -> list[str]:
+    """Folders of the finished micro-batches, oldest first, found by listing names only."""
+    where, files = _file_system(spark, output_dir)
+    folders = [f.getPath().toString() for f in files.listStatus(where)] if files.exists(where) else []
+    done = [
+        f for f in sorted(folders)
+        if f"/{_BATCH_COL}=" in f and files.exists(_file_system(spark, f"{f}/_SUCCESS")[0])
+    ]
+    if not done:
+        raise FileNotFoundError(f"no finished micro-batch in {output_dir}")
+    return done
+
+
+def _latest_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
+    return spark.read.parquet(_complete_batches(spark, output_dir)[-1])
 
 
 def read_location_report(spark: SparkSession, output_dir: str, rules: str = "funnel") -> DataFrame:
-    """The report as of the latest completed micro-batch."""
-    latest = _latest_snapshot(spark, output_dir)
-    if latest is None:
-        empty = spark.createDataFrame([], "provincename string, cityname string")
-        latest = empty.select("*", *[F.lit(0).cast("long").alias(m) for m in M.MEASURES])
-    return latest.select("provincename", "cityname", *M.finalize(rules))
+    """The report as of the latest finished micro-batch; an error if there is none."""
+    return _latest_snapshot(spark, output_dir).select("provincename", "cityname", *M.finalize(rules))
 
 
 def start_poi_type_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
-                          file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                          max_files_per_trigger: int | None = None,
                           available_now: bool = True, wait: bool = True):
     """Keep running counts per category token of arriving replies."""
-    replies = read_stream(spark, source_dir, REPLY_SCHEMA, file_glob, max_files_per_trigger)
+    replies = read_stream(spark, source_dir, REPLY_SCHEMA, max_files_per_trigger)
     counts = poi_type_tokens(replies).groupBy("poi_type").agg(F.count(F.lit(1)).alias("n"))
     writer = (
         counts.writeStream.outputMode("complete")
@@ -120,27 +133,22 @@ def start_poi_type_counts(spark: SparkSession, source_dir: str, checkpoint_dir:
 
 
 def read_poi_type_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    latest = _latest_snapshot(spark, output_dir)
-    if latest is None:
-        return spark.createDataFrame([], "poi_type string, n bigint")
-    return latest.select("poi_type", "n")
+    return _latest_snapshot(spark, output_dir).select("poi_type", "n")
 
 
 def start_row_tags_export(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
                           dictionary: DataFrame, stopwords: DataFrame, cache: DataFrame,
-                          file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                          max_files_per_trigger: int | None = None,
                           available_now: bool = True, wait: bool = True):
     """Export each arriving identified row once, as JSON Lines per micro-batch.
 
     The lookups are static tables joined to every micro-batch.  A batch that
     is retried overwrites its own folder, so each row is written exactly once.
     """
-    rows = read_stream(spark, source_dir, LOG_SCHEMA, file_glob, max_files_per_trigger)
-    stop_list = inline_stopwords(stopwords)
-    stops = stopwords if stop_list is None else stop_list
+    rows = read_stream(spark, source_dir, LOG_SCHEMA, max_files_per_trigger)
 
     def export(batch: DataFrame, batch_id: int) -> None:
-        out = row_tags_export(batch, dictionary, stops, cache)
+        out = row_tags_export(batch, dictionary, stopwords, cache)
         out.write.mode("overwrite").json(_batch_folder(output_dir, batch_id))
 
     writer = rows.writeStream.foreachBatch(export).option("checkpointLocation", checkpoint_dir)
@@ -159,11 +167,5 @@ ROW_TAGS_SCHEMA = T.StructType(
 
 
 def read_row_tags_export(spark: SparkSession, output_dir: str) -> DataFrame:
-    """All rows exported so far (every completed micro-batch)."""
-    try:
-        df = spark.read.schema(ROW_TAGS_SCHEMA).json(output_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], ROW_TAGS_SCHEMA)
-        raise
-    return df.select("user_id", "sessionid", "uuid", "tags")
+    """All rows exported so far, by every finished micro-batch; an error if there is none."""
+    return spark.read.schema(ROW_TAGS_SCHEMA).json(_complete_batches(spark, output_dir))

@@ -67,12 +67,6 @@ def test_string_vertices(spark):
     assert labels == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x"}
 
 
-def test_round_limit_raises(spark):
-    e = spark.createDataFrame([(i, i + 1) for i in range(1, 200)], "src bigint, dst bigint")
-    with pytest.raises(RuntimeError):
-        connected_components(e, max_rounds=1)
-
-
 def test_component_members(spark):
     nodes = spark.createDataFrame([(3, "c", None), (2, None, 20), (9, "i", 90)],
                                   "id bigint, name string, age int")
@@ -114,6 +108,6 @@ def test_long_scrambled_chain_and_large_hub_converge(spark):
     star = spark.range(leaves).select(F.lit(hub).cast("long").alias("src"), (F.col("id") + hub + 1).alias("dst"))
     bridge = spark.createDataFrame([(hub, step % n + 1)], "src long, dst long")
     edges = chain.unionByName(star).unionByName(bridge)
-    out = connected_components(edges, max_rounds=30)
+    out = connected_components(edges)
     summary = out.agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi")).first()
     assert (summary["n"], summary["lo"], summary["hi"]) == (n + 1 + leaves, 1, 1)

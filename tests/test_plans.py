@@ -57,20 +57,3 @@ def test_tagging_broadcasts_small_lookups(spark):
     plan = plan_text(df)
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
-
-
-def test_row_tag_export_does_not_shuffle_the_log(spark):
-    from adlens.operators.profiles import row_tags_export
-    from adlens.sources.lookups import load_app_dictionary, load_stopwords
-    from adlens.sources.tables import read_table
-
-    base = data_dir("sf0.001")
-    dictionary = load_app_dictionary(read_table(spark, base, "app_dict_lines"))
-    stopwords = load_stopwords(read_table(spark, base, "stop_words"))
-    cache = read_table(spark, base, "geo_cache")
-    export = plan_text(row_tags_export(read_log(spark, base), dictionary, stopwords, cache))
-    lookup_only = plan_text(dictionary)
-    shuffles = lambda plan: len(re.findall(r"^\(\d+\) Exchange$", plan, re.M))
-    # The only shuffle is the dictionary's own dedup, inside its broadcast.
-    assert shuffles(export) == shuffles(lookup_only) == 1
-    assert "BroadcastHashJoin" in export

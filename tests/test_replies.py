@@ -51,3 +51,13 @@ def test_type_counts(spark):
     assert got == {"food": 2, "cafe": 1, "bar": 1, "shop": 1}
     types = {r["geohash"]: r["types"] for r in replies.extract_poi_types(_replies(spark)).collect()}
     assert types["g1"] == ["shop"]
+
+
+def test_status_counts_as_its_integer_value(spark):
+    from adlens.operators.replies import filter_valid_responses
+
+    status = {"true": False, "4294967296": True, '"4294967296"': True, "0": False, '"0"': False, '"x"': False, "1": True, "null": False}
+    rows = [(s, None, '{"status": %s, "regeocode": {"a": 1}}' % s) for s in status]
+    replies = spark.createDataFrame(rows, "geohash string, fetched_at timestamp, body string")
+    kept = {r["geohash"] for r in filter_valid_responses(replies).collect()}
+    assert kept == {s for s, valid in status.items() if valid}

@@ -79,3 +79,26 @@ def test_json_sql_query_counts_every_non_blank_reply(spark):
     rows = jobs.json_sql_query_job(spark, base).collect()
     assert sum(r["replies"] for r in rows) == non_blank.count()
     assert sum(r["unparsed"] for r in rows) == unparsed
+
+
+def test_csv_report_keeps_line_breaks_in_keys(spark, tmp_folder):
+    import os
+
+    from adlens.sources import sinks
+
+    rows = [("a\nb", 1), ("c\r\nd", 2), ("e\rf", 3), ('q"\\', 4), ("", 5)]
+    report = spark.createDataFrame(rows, "name string, n long")
+    path = os.path.join(tmp_folder, "report")
+    sinks.write_report_csv(report, path)
+    assert sorted(map(tuple, sinks.read_report_csv(spark, path, report.schema).collect())) == sorted(rows)
+
+
+def test_current_snapshot_is_the_one_recorded_last(spark, tmp_folder):
+    import os
+
+    from adlens.sources import sinks
+
+    for n in (3, 5):
+        sinks.write_snapshot(spark.range(n), os.path.join(tmp_folder, f"s{n}"))
+        sinks.record_current(spark, os.path.join(tmp_folder, "current"), os.path.join(tmp_folder, f"s{n}"))
+    assert sinks.current_snapshot(spark, os.path.join(tmp_folder, "current")).count() == 5

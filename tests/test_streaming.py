@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators import replies, reports
 from adlens.operators.profiles import row_tags_export
+from adlens.plans import jobs
 from adlens.sources.lookups import load_app_dictionary, load_stopwords
 from adlens.sources.tables import read_log, read_table
 from adlens.streaming import jobs as streams
@@ -71,5 +72,22 @@ def test_row_tags_export_writes_each_row_once(spark, tmp_folder, folder):
     _same(streams.read_row_tags_export(spark, out), row_tags_export(log, *lookups))
 
 
-def test_empty_output_reads_as_empty(spark, tmp_folder):
-    assert streams.read_location_report(spark, os.path.join(tmp_folder, "none")).count() == 0
+def test_output_without_a_finished_batch_is_an_error(spark, tmp_folder):
+    with pytest.raises(FileNotFoundError):
+        streams.read_location_report(spark, os.path.join(tmp_folder, "none"))
+
+
+def test_half_written_newest_batch_is_passed_over(spark, tmp_folder):
+    log = read_log(spark, data_dir("sf0.001"))
+    src, ckpt, out = (os.path.join(tmp_folder, x) for x in ("src", "ckpt", "out"))
+    log.write.parquet(src)
+    streams.start_location_report(spark, src, ckpt, out)
+    os.makedirs(os.path.join(out, f"batch={99:020d}"))
+    _same(streams.read_location_report(spark, out), reports.location_report(log))
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, tmp_folder):
+    log = read_log(spark, data_dir("sf0.001"))
+    log.repartition(3).write.parquet(os.path.join(tmp_folder, "adlog.parquet"))
+    _same(jobs.stream_location_report_job(spark, tmp_folder), reports.location_report(log))
+    _same(jobs.stream_location_report_job(spark, data_dir("sf0.001")), reports.location_report(log))

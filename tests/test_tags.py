@@ -82,41 +82,23 @@ def test_custom_rule(spark):
     assert [(r["uuid"], r["family"], r["tag"], r["weight"]) for r in out] == [("a", "size", "big", 3)]
 
 
-def test_large_stop_word_lists_give_the_same_tags(spark, monkeypatch):
-    """A stop-word list too large for the plan is removed by a join instead."""
-    from adlens.operators import profiles, tags
-
+def test_stop_words_are_removed_exactly(spark):
     stops = spark.createDataFrame([("the",), ("news",), ("The ",)], "word string")
     rows = [("the|The|news|abc|abc| news |xy|新闻新闻新",), ("",), (None,), ("news|sport",)]
-    inline = _tags(spark, ["keywords"], rows, "keyword", stopwords=stops)
-    assert inline == [["K news ", "KThe", "Kabc", "Kabc", "K新闻新闻新"], [], [], ["Ksport"]]
-    monkeypatch.setattr(tags, "INLINE_STOPWORDS_MAX", 1)
-    assert tags.inline_stopwords(stops) is None
-    assert _tags(spark, ["keywords"], rows, "keyword", stopwords=stops) == inline
-
-    log = log_rows(spark, [("IM1", "news|sport|sport", "p"), ("IM2", "the", "")],
-                   ["imei", "keywords", "provincename"], {"sessionid": None, "uuid": None})
-    empty = spark.createDataFrame([], "appid string, appname string")
-    cache = spark.createDataFrame([], "geohash string, areas array<string>")
-    joined = {r["user_id"]: r["tags"] for r in profiles.row_tags_export(log, empty, stops, cache).collect()}
-    monkeypatch.setattr(tags, "INLINE_STOPWORDS_MAX", 10)
-    planned = {r["user_id"]: r["tags"] for r in profiles.row_tags_export(log, empty, stops, cache).collect()}
-    assert joined == planned
-    assert planned["IM:IM1"] == {"Ksport": 1, "ZPp": 1, "_ 其他D00010000": 1}
-    assert planned["IM:IM2"] == {"_ 其他D00010000": 1}
-
-
-def test_rows_without_tags_export_an_empty_map(spark, monkeypatch):
-    from adlens.operators import profiles, tags
+    got = _tags(spark, ["keywords"], rows, "keyword", stopwords=stops)
+    assert got == [["K news ", "KThe", "Kabc", "Kabc", "K新闻新闻新"], [], [], ["Ksport"]]
+
+
+def test_row_export_keeps_every_tag_with_its_row(spark):
+    """Also on a shuffled log, and for rows that emit no tag."""
+    from adlens.operators import profiles
 
     stops = spark.createDataFrame([("news",)], "word string")
-    log = log_rows(spark, [("IM1", "news|sport"), ("IM2", "news"), ("IM3", None)],
+    log = log_rows(spark, [(f"IM{i}", f"news|word{i}") for i in range(300)] + [("IMa", "news"), ("IMb", None)],
                    ["imei", "keywords"], {"sessionid": None, "uuid": None})
-    expected = {"IM:IM1": {"Ksport": 1}, "IM:IM2": {}, "IM:IM3": {}}
-    for limit in (10, 0):
-        monkeypatch.setattr(tags, "INLINE_STOPWORDS_MAX", limit)
-        out = profiles.row_tags_export(log, None, stops, None, families=("keyword",))
-        assert {r["user_id"]: r["tags"] for r in out.collect()} == expected
+    out = profiles.row_tags_export(log.repartition(7), None, stops, None, families=("keyword",))
+    expected = {f"IM:IM{i}": {f"Kword{i}": 1} for i in range(300)} | {"IM:IMa": {}, "IM:IMb": {}}
+    assert {r["user_id"]: r["tags"] for r in out.collect()} == expected
 
 
 def test_custom_rule_job_matches_brute_force(spark):
