@@ -17,6 +17,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -152,9 +153,15 @@ def train_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel(toxic, ordinary, calibrate(gains, [y for _, y in unseen], share))
 
 
+@lru_cache(maxsize=1)
+def shared_windows(toxic: bytes, ordinary: bytes) -> Windows:
+    """One per Python worker, so that later tasks know the words of earlier ones."""
+    return Windows(toxic, ordinary)
+
+
 def _score(model: ToxicityModel):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = Windows(model.toxic, model.ordinary)
+        windows = shared_windows(model.toxic, model.ordinary)
         for batch in text_slices(batches, "text"):
             scores = [model.scores[windows.largest_gain(text or "")] for text in batch["text"].to_pylist()]
             yield pa.record_batch([batch["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
