@@ -104,6 +104,47 @@ def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(lines, pa.int64()), pa.array(words, pa.string())], ["line", "words"])
 
 
+def edit_distance(a: str, b: str) -> int:
+    """Levenshtein distance, a column of the table at a time.
+
+    Neighbouring cells differ by one at most, so a column is two bit sets (where it
+    rises, where it falls), here integers of as many bits as ``a`` has characters.
+    """
+    start, end = 0, 0
+    while start < min(len(a), len(b)) and a[start] == b[start]:
+        start += 1
+    while end < min(len(a), len(b)) - start and a[-1 - end] == b[-1 - end]:
+        end += 1
+    a, b = a[start : len(a) - end], b[start : len(b) - end]
+    if not a or not b:
+        return len(a) + len(b)
+    places: dict[str, int] = {}
+    for i, c in enumerate(a):
+        places[c] = places.get(c, 0) | 1 << i
+    every, last, distance = (1 << len(a)) - 1, len(a) - 1, len(a)
+    rises, falls = every, 0
+    for c in b:
+        equal = places.get(c, 0)
+        level = (((equal & rises) + rises) ^ rises) | equal | falls
+        up, down = falls | (every & ~(level | rises)), rises & level
+        distance += (up >> last) - (down >> last)
+        up, down = (up << 1 | 1) & every, (down << 1) & every
+        rises, falls = down | (every & ~(equal | falls | up)), up & (equal | falls)
+    return distance
+
+
+def _near_lines(similarity: float):
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for a, b in zip(batch["a_words"].to_pylist(), batch["b_words"].to_pylist()):
+                allowed = int((1 - similarity) * max(len(a), len(b)))
+                near.append(abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed)
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    return check
+
+
 def block_keys(sim_hash: str):
     """The values of every two of the four blocks."""
     starts = [sum(BLOCK_BITS[:i]) for i in range(len(BLOCK_BITS))]
@@ -145,11 +186,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9)
         )
         for side in ("a", "b"):
             pairs = pairs.join(found.select(F.col("line").alias(side), F.col("words").alias(f"{side}_words")), side)
-        longer = F.greatest(F.length("a_words"), F.length("b_words"))
-        allowed = F.floor((1 - similarity) * longer).cast("int")
-        near = F.abs(F.length("a_words") - F.length("b_words")) <= allowed
-        distance = F.call_function("levenshtein", F.col("a_words"), F.col("b_words"), allowed)
-        return pairs.where(near).where(distance >= 0).select("a", "b")
+        return pairs.select("a", "b", "a_words", "b_words").mapInArrow(_near_lines(similarity), "a long, b long")
 
     groups = materialise(group_similar(members, verify), "line-groups")
     grouped = (

@@ -142,6 +142,21 @@ def test_repeated_lines_go_once(spark):
     assert got == {0: (texts[0], 0), 1: (lines[3], 1), 2: ("short line", 1), 3: ("short line", 0), 4: (None, 0), 5: (lines[4], 1)}
 
 
+def test_edit_distance_matches_the_full_table():
+    def by_table(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            above, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+        return row[-1]
+
+    rng = random.Random(5)
+    for _ in range(3000):
+        a, b = ("".join(rng.choices("abé\U0001F600", k=rng.randrange(14))) for _ in "ab")
+        assert line_dedup.edit_distance(a, b) == by_table(a, b)
+
+
 def test_sim_hash_of_lines_beyond_the_lanes():
     rng = np.random.default_rng(4)
     hashes, weights = rng.integers(0, 2**63, 20_000).astype(np.uint64), rng.integers(1, 16, 20_000)
