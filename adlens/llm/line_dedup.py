@@ -1,11 +1,18 @@
 """Removes lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines are normalised (lower case, ASCII digits and punctuation dropped, white
-space collapsed).  Equal normal forms are one line.  Each distinct line has a
-64-bit SimHash of its words, weighted by their length.  The hash is cut into
-four blocks, and lines that agree in any two blocks are candidates: two hashes
-with up to two different bits always do, others often.  Candidates within the allowed edit
-distance are linked, and each connected group keeps its first occurrence.
+Lines that are equal but for case, white space, ASCII digits and punctuation are one
+line; lines of fewer than five words never count.  Among distinct lines, those of some length are
+also compared with similar ones.  Candidates share a key of either kind:
+
+- Two of the four blocks of a 64-bit SimHash of the words, weighted by their length,
+  without ASCII digits and punctuation.  Lines that differ only in those always meet.
+- One of eight MinHashes of the line's 12-byte windows.  These find changed words and
+  scattered typing errors, also in text without spaces.  A window counts together with
+  the part of the line that it is in, and a key with the line's rough length, so common
+  phrases bring few unrelated lines together.
+
+Candidates within the allowed edit distance are linked, and each connected group keeps
+its first occurrence.
 """
 
 from __future__ import annotations
@@ -26,6 +33,12 @@ from adlens.sources.tables import materialise
 BLOCK_BITS = (16, 16, 16, 16)
 HEAVIEST_WORD = 15
 LANE_WORDS = 4096
+MIN_WORDS = 5
+WINDOW = 12
+WINDOW_KEYS = 8
+LINE_PARTS = 6
+LENGTH_STEP = 1.6
+SEEDS = mix(np.arange(1, WINDOW_KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 #: For every half byte its four bits, each in a 16-bit lane of its own.
 LANES = np.array([sum((x >> i & 1) << (16 * i) for i in range(4)) for x in range(16)], np.uint64)
 DROPPED = np.zeros(256, bool)
@@ -58,36 +71,71 @@ def _long_lines(starts: np.ndarray, n_words: int) -> list[tuple[int, int]]:
     return [(int(starts[i]), int(ends[i])) for i in np.flatnonzero(ends - starts > LANE_WORDS)]
 
 
-def _line_sketches(min_words: int):
+def window_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``WINDOW_KEYS`` keys for each line of ``data``; all lines have ``WINDOW`` bytes or more.
+
+    The length classes of each key begin elsewhere, so lines of nearly the same length
+    agree in the class of most keys.
+    """
+    sizes = ends - starts
+    counts = sizes - WINDOW + 1
+    firsts = np.cumsum(counts) - counts
+    within = np.arange(counts.sum()) - np.repeat(firsts, counts)
+    eights = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), 0, (1,))
+    at = within + np.repeat(starts, counts)
+    part = (within * np.repeat(LINE_PARTS / sizes, counts)).astype(np.uint64)
+    windows = mix((eights[at] * np.uint64(BASE)) ^ mix(eights[at + WINDOW - 8] + part))
+    keys = np.empty((len(starts), WINDOW_KEYS), np.uint64)
+    for i, seed in enumerate(SEEDS):
+        length = np.floor(np.log(sizes) / np.log(LENGTH_STEP) + i / WINDOW_KEYS).astype(np.uint64)
+        keys[:, i] = mix(np.minimum.reduceat(windows * seed, firsts) ^ mix(length * np.uint64(WINDOW_KEYS) + np.uint64(i)))
+    return keys
+
+
+def _line_sketches(min_chars: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 1 << 20):
+        for batch in text_slices(batches, "text", 1 << 18):
             data, texts = text_bytes(pc.utf8_lower(batch["text"]))
-            kept = ~DROPPED[data]
-            texts = np.concatenate([[0], np.cumsum(kept)])[texts]
-            data = data[kept]
             breaks = np.flatnonzero(data == 10)
             lines = np.sort(np.concatenate([texts[:-1], breaks + 1]), kind="stable")
             first_line = np.searchsorted(breaks, texts[:-1]) + np.arange(len(texts) - 1)
             n_lines = np.diff(np.append(first_line, len(lines)))
-            words, lengths, rows = word_hashes(data, np.append(lines, len(data)))
+            bounds = np.append(lines, len(data))
+            kept = ~DROPPED[data]
+            words, lengths, rows = word_hashes(data[kept], np.concatenate([[0], np.cumsum(kept)])[bounds])
             counts = np.diff(rows)
-            long_enough = np.flatnonzero(counts >= min_words)
-            if not len(long_enough):
+            filled = np.flatnonzero(counts >= MIN_WORDS)
+            words, lengths = (x[np.repeat(counts >= MIN_WORDS, counts)] for x in (words, lengths))
+            counts = np.where(counts >= MIN_WORDS, counts, 0)
+            rows = np.concatenate([[0], np.cumsum(counts)])
+            if not len(filled):
                 continue
-            picked = np.repeat(counts >= min_words, counts)
-            words, lengths, counts = words[picked], lengths[picked], counts[long_enough]
-            starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
-            place = np.arange(len(words)) - np.repeat(starts, counts)
-            whole = np.add.reduceat(words * _powers(BASE, int(counts.max()))[place], starts)
-            doc = np.repeat(np.arange(len(n_lines)), n_lines)[long_enough]
+            place = np.arange(len(words)) - np.repeat(rows[:-1], counts)
+            whole = np.add.reduceat(words * _powers(BASE, int(counts.max()))[place], rows[filled])
+
+            ends = bounds[1:] - np.isin(bounds[1:] - 1, breaks)
+            chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+            long_enough = (chars[ends] - chars[lines] >= min_chars)[filled]
+            windows = np.zeros((len(filled), WINDOW_KEYS), np.uint64)
+            if long_enough.any():
+                picked = filled[long_enough]
+                windows[long_enough] = window_keys(data, lines[picked], ends[picked])
+
+            worded = (np.diff(rows) > 0)[filled]
+            sims = np.zeros(len(filled), np.uint64)
+            if worded.any():
+                sims[worded] = sim_hashes(words, np.minimum(lengths, HEAVIEST_WORD), rows[filled[worded]])
+            doc = np.repeat(np.arange(len(n_lines)), n_lines)[filled]
+            offsets = np.concatenate([[0], np.cumsum(long_enough * WINDOW_KEYS)]).astype(np.int32)
             yield pa.record_batch(
                 [
                     batch["doc_id"].take(pa.array(doc)),
-                    pa.array((long_enough - first_line[doc]).astype(np.int32)),
+                    pa.array((filled - first_line[doc]).astype(np.int32)),
                     pa.array(mix(whole).view(np.int64)),
-                    pa.array(sim_hashes(words, np.minimum(lengths, HEAVIEST_WORD), starts).view(np.int64)),
+                    pa.array(sims.view(np.int64), mask=~(worded & long_enough)),
+                    pa.ListArray.from_arrays(offsets, windows[long_enough].ravel().view(np.int64)),
                 ],
-                ["doc_id", "line_no", "line", "sim_hash"],
+                ["doc_id", "line_no", "line", "sim_hash", "windows"],
             )
 
     return sketch
@@ -153,24 +201,31 @@ def block_keys(sim_hash: str):
     return F.array(*[F.xxhash64(F.lit(i), F.col(sim_hash).bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int = 20, similarity: float = 0.9) -> DataFrame:
     """``doc_id`` and ``line_no`` (from 0) of every line that repeats an earlier one, exactly or nearly.
 
-    Earlier is by ``doc_id``, then line.  Lines of fewer than ``min_words`` words never
-    repeat.  ``similarity`` is one minus the edit distance over the longer length, of
-    the lower-cased lines.  Distinct lines are told apart by 64-bit hashes.
+    Earlier is by ``doc_id``, then line.  Lines of fewer than five words never repeat, and lines of fewer
+    than ``min_chars`` characters only exactly (in their normal form).
+    ``similarity`` is one minus the edit distance over the longer length, of the
+    lower-cased lines.  Distinct lines are told apart by 64-bit hashes.
     """
     texts = docs.select("doc_id", "text")
     seen = materialise(
-        texts.mapInArrow(_line_sketches(min_words), "doc_id long, line_no int, line long, sim_hash long"), "lines"
+        texts.mapInArrow(
+            _line_sketches(max(min_chars, WINDOW)), "doc_id long, line_no int, line long, sim_hash long, windows array<long>"
+        ),
+        "lines",
     )
     distinct = materialise(
         seen.groupBy("line").agg(
-            F.count("*").alias("n"), F.min(F.struct("doc_id", "line_no")).alias("at"), F.min("sim_hash").alias("sim_hash")
-        ),
+            F.count("*").alias("n"), F.min(F.struct("doc_id", "line_no", "sim_hash", "windows")).alias("first")
+        ).select("line", "n", F.struct("first.doc_id", "first.line_no").alias("at"), "first.sim_hash", "first.windows"),
         "distinct-lines",
     )
-    members = distinct.select(F.col("line").alias("id"), F.explode_outer(block_keys("sim_hash")).alias("bucket"))
+    blocks = F.when(F.col("sim_hash").isNotNull(), block_keys("sim_hash")).otherwise(F.array().cast("array<long>"))
+    members = distinct.where(F.size("windows") > 0).select(
+        F.col("line").alias("id"), F.explode_outer(F.concat(blocks, "windows")).alias("bucket")
+    )
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = materialise(pairs, "line-pairs")
@@ -199,14 +254,14 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9)
     return seen.join(repeats, "line").where(F.struct("doc_id", "line_no") != F.col("keep")).select("doc_id", "line_no")
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.9) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, similarity: float = 0.9) -> DataFrame:
     """``docs`` with its repeated lines taken out of ``text``, and ``n_removed_lines``.
 
     Documents without repeats keep their text as it is, null included.  Rows are
     never dropped; a document of which every line repeats is left with an empty text.
     """
     gone = materialise(
-        repeated_lines(docs, min_words, similarity).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone")), "removed"
+        repeated_lines(docs, min_chars, similarity).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone")), "removed"
     )
     places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
     left = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")

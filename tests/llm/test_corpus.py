@@ -142,6 +142,29 @@ def test_repeated_lines_go_once(spark):
     assert got == {0: (texts[0], 0), 1: (lines[3], 1), 2: ("short line", 1), 3: ("short line", 0), 4: (None, 0), 5: (lines[4], 1)}
 
 
+def test_lines_with_changed_words_or_letters_are_found(spark):
+    rng = random.Random(12)
+    pairs = []
+    while len(pairs) < 600:
+        line = words(rng, rng.choice([8, 12, 20, 32, 60]))
+        if len(pairs) % 2:
+            parts = line.split(" ")
+            for _ in range(rng.choice([1, 1, 2, 3])):
+                parts[rng.randrange(len(parts))] = words(rng, 1)
+            other = " ".join(parts)
+        else:
+            other = list(line)
+            for i in rng.sample(range(len(line)), rng.randint(1, len(line) // 11)):
+                other[i] = rng.choice(["", "x", other[i] + "y"])
+            other = "".join(other)
+        if line != other and line_dedup.edit_distance(line, other) <= int(0.1 * max(len(line), len(other))):
+            pairs.append((line, other))
+    docs = table(spark, ["\n".join(a for a, _ in pairs), "\n".join(b for _, b in pairs)])
+    found = {r["line_no"] for r in line_dedup.repeated_lines(docs).where("doc_id = 1").collect()}
+    assert len([i for i in found if i % 2]) >= 0.9 * 300
+    assert len([i for i in found if not i % 2]) >= 0.9 * 300
+
+
 def test_edit_distance_matches_the_full_table():
     def by_table(a, b):
         row = list(range(len(b) + 1))
