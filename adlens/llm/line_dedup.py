@@ -1,7 +1,7 @@
 """Removes lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Lines that are equal but for case, white space, ASCII digits and punctuation are one
-line; lines of fewer than five words never count.  Among distinct lines, those of some length are
+line, however short; a line without any word never counts.  Among distinct lines, those of some length are
 also compared with similar ones.  Candidates share a key of either kind:
 
 - Two of the four blocks of a 64-bit SimHash of the words, weighted by their length,
@@ -33,7 +33,6 @@ from adlens.sources.tables import materialise
 BLOCK_BITS = (16, 16, 16, 16)
 HEAVIEST_WORD = 15
 LANE_WORDS = 4096
-MIN_WORDS = 5
 WINDOW = 12
 WINDOW_KEYS = 8
 LINE_PARTS = 6
@@ -104,10 +103,7 @@ def _line_sketches(min_chars: int):
             kept = ~DROPPED[data]
             words, lengths, rows = word_hashes(data[kept], np.concatenate([[0], np.cumsum(kept)])[bounds])
             counts = np.diff(rows)
-            filled = np.flatnonzero(counts >= MIN_WORDS)
-            words, lengths = (x[np.repeat(counts >= MIN_WORDS, counts)] for x in (words, lengths))
-            counts = np.where(counts >= MIN_WORDS, counts, 0)
-            rows = np.concatenate([[0], np.cumsum(counts)])
+            filled = np.flatnonzero(counts)
             if not len(filled):
                 continue
             place = np.arange(len(words)) - np.repeat(rows[:-1], counts)
@@ -204,7 +200,7 @@ def block_keys(sim_hash: str):
 def repeated_lines(docs: DataFrame, min_chars: int = 20, similarity: float = 0.9) -> DataFrame:
     """``doc_id`` and ``line_no`` (from 0) of every line that repeats an earlier one, exactly or nearly.
 
-    Earlier is by ``doc_id``, then line.  Lines of fewer than five words never repeat, and lines of fewer
+    Earlier is by ``doc_id``, then line.  Blank lines never repeat, and lines of fewer
     than ``min_chars`` characters only exactly (in their normal form).
     ``similarity`` is one minus the edit distance over the longer length, of the
     lower-cased lines.  Distinct lines are told apart by 64-bit hashes.

@@ -139,7 +139,7 @@ def test_repeated_lines_go_once(spark):
     lines = [words(rng, 12) for _ in range(6)]
     texts = ["\n".join(lines[:3]), lines[0].upper() + "!\n" + lines[3], "short line\n" + lines[1], "short line", None, lines[4] + "\n" + lines[4]]
     got = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
-    assert got == {0: (texts[0], 0), 1: (lines[3], 1), 2: ("short line", 1), 3: ("short line", 0), 4: (None, 0), 5: (lines[4], 1)}
+    assert got == {0: (texts[0], 0), 1: (lines[3], 1), 2: ("short line", 1), 3: ("", 1), 4: (None, 0), 5: (lines[4], 1)}
 
 
 def test_lines_with_changed_words_or_letters_are_found(spark):
@@ -165,6 +165,13 @@ def test_lines_with_changed_words_or_letters_are_found(spark):
     assert len([i for i in found if not i % 2]) >= 0.9 * 300
 
 
+def test_short_lines_and_lines_without_spaces_go_too(spark):
+    long = "数据清洗可以去掉语料库中重复出现的句子并且保留第一次出现的那一行文字内容"
+    texts = ["Menu\n\n你好世界\n" + long, "menu\n\n你好世界\nnew", long.replace("文字", "文本") + "\nMenus"]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "\nnew", 2: "Menus"}
+
+
 def test_edit_distance_matches_the_full_table():
     def by_table(a, b):
         row = list(range(len(b) + 1))
