@@ -1,7 +1,7 @@
 """Removes lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines that are equal but for case, white space, ASCII digits and punctuation are one
-line, however short; a line without any word never counts.  Among distinct lines, those of some length are
+Lines that are equal but for case and white space are one line, however short; a
+line without any word never counts.  Among distinct lines, those of some length are
 also compared with similar ones.  Candidates share a key of either kind:
 
 - Two of the four blocks of a 64-bit SimHash of the words, weighted by their length,
@@ -100,8 +100,7 @@ def _line_sketches(min_chars: int):
             first_line = np.searchsorted(breaks, texts[:-1]) + np.arange(len(texts) - 1)
             n_lines = np.diff(np.append(first_line, len(lines)))
             bounds = np.append(lines, len(data))
-            kept = ~DROPPED[data]
-            words, lengths, rows = word_hashes(data[kept], np.concatenate([[0], np.cumsum(kept)])[bounds])
+            words, _, rows = word_hashes(data, bounds)
             counts = np.diff(rows)
             filled = np.flatnonzero(counts)
             if not len(filled):
@@ -117,6 +116,8 @@ def _line_sketches(min_chars: int):
                 picked = filled[long_enough]
                 windows[long_enough] = window_keys(data, lines[picked], ends[picked])
 
+            kept = ~DROPPED[data]
+            words, lengths, rows = word_hashes(data[kept], np.concatenate([[0], np.cumsum(kept)])[bounds])
             worded = (np.diff(rows) > 0)[filled]
             sims = np.zeros(len(filled), np.uint64)
             if worded.any():
@@ -201,7 +202,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, similarity: float = 0.9
     """``doc_id`` and ``line_no`` (from 0) of every line that repeats an earlier one, exactly or nearly.
 
     Earlier is by ``doc_id``, then line.  Blank lines never repeat, and lines of fewer
-    than ``min_chars`` characters only exactly (in their normal form).
+    than ``min_chars`` characters only exactly (but for case and white space).
     ``similarity`` is one minus the edit distance over the longer length, of the
     lower-cased lines.  Distinct lines are told apart by 64-bit hashes.
     """

@@ -172,6 +172,13 @@ def test_short_lines_and_lines_without_spaces_go_too(spark):
     assert got == {0: texts[0], 1: "\nnew", 2: "Menus"}
 
 
+def test_lines_with_other_numbers_stay(spark):
+    # Invented figures.
+    texts = ["Revenue in the year 2019 was 1,234,567", "Revenue in the year 2020 was 7,654,321", "revenue in the year 2019 was 1,234,567."]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: ""}
+
+
 def test_edit_distance_matches_the_full_table():
     def by_table(a, b):
         row = list(range(len(b) + 1))
