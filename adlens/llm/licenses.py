@@ -7,11 +7,16 @@ at least 0.2, and with 64 bands of one MinHash each the two collide with a
 probability above 1 - 0.8 ** 64, over 0.999999.  Windows without any shingle of any
 template cannot collide and get no signature.  Collisions are verified by exact
 containment of the template's shingles in the document.
+
+Templates are short notices, the standard headers of source files and full licence
+texts.  Versions of a licence share most of their words, so a match also needs half of
+the shingles that set it apart from any template that matches better.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +28,10 @@ from adlens.llm.hashing import mix, shingle_hashes, text_bytes, text_slices, wor
 BANDS = 64
 SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
-#: Usual licence notices by SPDX identifier.
+GNU_HEADER = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+LATER = "; either version {} of the License, or (at your option) any later version."
+
+#: Licence notices, headers and full texts by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT": "Released under the MIT License",
@@ -40,6 +48,21 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met"
     ),
+    "ISC-notice": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "GPL-2.0-only-header": GNU_HEADER.format("General Public License version 2"),
+    "GPL-2.0-header": GNU_HEADER.format("General Public License") + LATER.format("2"),
+    "GPL-3.0-header": GNU_HEADER.format("General Public License") + LATER.format("3"),
+    "LGPL-2.0-header": GNU_HEADER.format("Library General Public License") + LATER.format("2"),
+    "LGPL-2.1-header": GNU_HEADER.format("Lesser General Public License") + LATER.format("2.1"),
+    "LGPL-3.0-header": GNU_HEADER.format("Lesser General Public License") + LATER.format("3"),
+    "AGPL-3.0-header": GNU_HEADER.format("Affero General Public License") + LATER.format("3"),
+}
+TEMPLATES |= {
+    f"{file.name.removesuffix('.txt')}-text": file.read_text("utf-8")
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name)
 }
 
 
@@ -54,6 +77,16 @@ def _signatures(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return np.array([(mix(shingles[a:b, None] ^ SEEDS[None, :])).min(axis=0) for a, b in zip(starts, ends)], np.uint64)
 
 
+def _stands_apart(t: int, matches: Mapping[int, np.ndarray], wanted: list[np.ndarray]) -> bool:
+    """Whether half of what sets template ``t`` apart from each better match is there too."""
+    for other, held in matches.items():
+        if held.mean() > matches[t].mean():
+            apart = ~np.isin(wanted[t], wanted[other])
+            if apart.any() and matches[t][apart].mean() < 0.5:
+                return False
+    return True
+
+
 def _scan(templates: Mapping[str, str], threshold: float):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = list(templates)
@@ -65,9 +98,14 @@ def _scan(templates: Mapping[str, str], threshold: float):
         for batch in text_slices(batches, "text"):
             shingles, rows = _shingles(batch["text"])
             hits = np.flatnonzero(np.isin(shingles, known))
-            docs = np.searchsorted(rows, hits, "right") - 1
+            all_docs = np.searchsorted(rows, hits, "right") - 1
+            all_hits, n_known = hits, np.bincount(all_docs, minlength=len(rows))
             found = set()
             for size in np.unique(sizes):
+                # A document with fewer known shingles than the least match needs cannot hold one.
+                least = threshold * min(len(wanted[t]) for t in np.flatnonzero(sizes == size))
+                enough = n_known[all_docs] >= least - 1e-6
+                hits, docs = all_hits[enough], all_docs[enough]
                 place = (hits - rows[docs]) // size  # the windows that begin at this block and at the one before
                 windows = np.unique(np.concatenate([np.stack([docs, place]), np.stack([docs, np.maximum(place - 1, 0)])], axis=1), axis=1)
                 starts = rows[windows[0]] + windows[1] * size
@@ -75,11 +113,12 @@ def _scan(templates: Mapping[str, str], threshold: float):
                 for t in np.flatnonzero(sizes == size):
                     if len(signed):
                         found |= {(int(d), int(t)) for d in windows[0][(signed == minima[t]).any(axis=1)]}
-            out = []
+            matches: dict[int, dict[int, np.ndarray]] = {}
             for d, t in sorted(found):
-                share = float(np.isin(wanted[t], shingles[rows[d] : rows[d + 1]]).mean())
-                if share >= threshold:
-                    out.append((d, names[t], share))
+                held = np.isin(wanted[t], shingles[rows[d] : rows[d + 1]])
+                if held.mean() >= threshold:
+                    matches.setdefault(d, {})[t] = held
+            out = [(d, names[t], float(held.mean())) for d, own in matches.items() for t, held in own.items() if _stands_apart(t, own, wanted)]
             if out:
                 at, license_ids, shares = zip(*out)
                 yield pa.record_batch(

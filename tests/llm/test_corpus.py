@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -247,7 +248,26 @@ def test_licenses_are_found_in_any_case(spark):
     rng = random.Random(6)
     texts = [words(rng, 500) + " " + t.upper() + ". " + words(rng, 200) for t in licenses.TEMPLATES.values()] + [words(rng, 300), None, ""]
     got = {(r["doc_id"], r["license_id"]) for r in licenses.find_licenses(table(spark, texts)).collect()}
-    assert got == set(enumerate(licenses.TEMPLATES))
+    assert got >= set(enumerate(licenses.TEMPLATES))
+    plain = [" ".join(re.sub(r"[!-/:-@\[-`{-~]+", "", t.lower()).split()) for t in licenses.TEMPLATES.values()]
+    for i, name in got - set(enumerate(licenses.TEMPLATES)):  # a text may quote a shorter notice or header
+        assert i < len(plain) and plain[list(licenses.TEMPLATES).index(name)] in plain[i], (list(licenses.TEMPLATES)[i], name)
+
+
+def test_license_headers_and_texts_of_real_files_are_found(spark):
+    gpl = """
+ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 2
+ * of the License, or (at your option) any later version."""
+    isc = """Permission to use, copy, modify, and distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    full = licenses.TEMPLATES["LGPL-2.1-text"].split("How to Apply These Terms")[0]
+    rows = licenses.find_licenses(table(spark, [gpl, gpl.replace("version 2", "version 3"), isc, full])).collect()
+    assert {(r["doc_id"], r["license_id"]) for r in rows} == {
+        (0, "GPL-2.0-header"), (1, "GPL-3.0-header"), (2, "ISC-notice"), (3, "LGPL-2.1-text"),
+    }
 
 
 def test_conversations_read_back_whole(spark):
