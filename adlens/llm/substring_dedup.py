@@ -11,6 +11,9 @@ truncated to 50 bytes: a multikey sort on eight-byte characters to a shallow dep
 of 16 bytes, then a blind trie for each group that still ties and is not one
 repeated string.  Equal neighbours are equal windows, and every one that also
 starts in a document with a smaller id is removed.
+
+An anchor with very many different surroundings is not sorted in one place: its
+50-byte windows are dealt out by their own hash, so equal ones still meet.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ ANCHOR = 20
 REACH = LENGTH - ANCHOR
 SHALLOW = 16
 CHUNK_BLOCKS = 4000
+CROWDED_BLOCKS = 40_000
 
 
 def _sliding(x: np.ndarray, width: int, best: Callable) -> np.ndarray:
@@ -196,46 +200,70 @@ def _repeats(docs: np.ndarray, starts: np.ndarray, blocks: list[bytes]) -> pa.Re
     )
 
 
-def _repeated_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated_ranges(crowded_blocks: int):
     """Repeated ranges of blocks that come ordered by anchor, block and document.
 
     A block that a smaller document has too is repeated throughout.  Only the
     smallest document's is left for sorting, so a passage with many copies costs
     one block.  Whole anchors are sorted together, some thousand blocks at a time.
+    The blocks of an anchor with ``crowded_blocks`` different ones or more are handed
+    on as they are, in ``block``, which is null for ranges.
     """
-    held: list[pa.RecordBatch] = []
-    count = 0
-    last = (None, None, 0)  # anchor, block and smallest document of the row before
+    chunk = min(CHUNK_BLOCKS, crowded_blocks)
 
     def solve(table: pa.Table) -> pa.RecordBatch:
-        return _repeats(table["doc_id"].to_numpy(), table["start"].to_numpy().astype(np.int64), table["block"].to_pylist())
-
-    for batch in batches:
-        for at in range(0, batch.num_rows, CHUNK_BLOCKS):
-            part = batch.slice(at, CHUNK_BLOCKS)
-            keys, docs, blocks = part["anchor"].to_numpy(), part["doc_id"].to_numpy(), part["block"]
-            new = np.ones(len(keys), bool)
-            new[0] = (keys[0], blocks[0].as_py()) != last[:2]
-            same = pc.equal(blocks.slice(1), blocks.slice(0, len(keys) - 1)).to_numpy(zero_copy_only=False)
-            new[1:] = (keys[1:] != keys[:-1]) | ~same.astype(bool)
-            first = np.concatenate([[last[2]], docs[new]])[np.cumsum(new)]
-            last = (keys[-1], blocks[-1].as_py(), first[-1])
-            copied = pa.array(docs > first)
-            whole = part.filter(copied)
-            ends = pc.add(whole["start"], pc.binary_length(whole["block"]))
-            yield pa.record_batch([whole["doc_id"], whole["start"], ends], ["doc_id", "start", "end"])
-            held.append(part.filter(pc.invert(copied)))
-            count += held[-1].num_rows
-            if count < CHUNK_BLOCKS:
-                continue
-            table = pa.Table.from_batches(held)
-            keys = table["anchor"].to_numpy()
-            cut = int(np.searchsorted(keys, keys[-1]))  # the last anchor may go on
-            if cut:
-                yield solve(table.slice(0, cut))
-                held, count = table.slice(cut).to_batches(), table.num_rows - cut
-    if count:
-        yield solve(pa.Table.from_batches(held))
+        return ranges(*_repeats(table["doc_id"].to_numpy(), table["start"].to_numpy().astype(np.int64), table["block"].to_pylist()).columns)
+
+    def ranges(docs: pa.Array, starts: pa.Array, ends: pa.Array, blocks: pa.Array | None = None) -> pa.RecordBatch:
+        blocks = pa.nulls(len(docs), pa.binary()) if blocks is None else blocks
+        return pa.record_batch([docs, starts, ends, blocks], ["doc_id", "start", "end", "block"])
+
+    def hand_on(part: pa.RecordBatch) -> pa.RecordBatch:
+        return ranges(part["doc_id"], part["start"], pc.add(part["start"], pc.binary_length(part["block"])), part["block"])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        count = 0
+        crowded = None  # the anchor whose blocks are handed on
+        last = (None, None, 0)  # anchor, block and smallest document of the row before
+        for batch in batches:
+            for at in range(0, batch.num_rows, chunk):
+                part = batch.slice(at, chunk)
+                keys, docs, blocks = part["anchor"].to_numpy(), part["doc_id"].to_numpy(), part["block"]
+                new = np.ones(len(keys), bool)
+                new[0] = (keys[0], blocks[0].as_py()) != last[:2]
+                same = pc.equal(blocks.slice(1), blocks.slice(0, len(keys) - 1)).to_numpy(zero_copy_only=False)
+                new[1:] = (keys[1:] != keys[:-1]) | ~same.astype(bool)
+                first = np.concatenate([[last[2]], docs[new]])[np.cumsum(new)]
+                last = (keys[-1], blocks[-1].as_py(), first[-1])
+                copied = pa.array(docs > first)
+                whole = part.filter(copied)
+                yield ranges(whole["doc_id"], whole["start"], pc.add(whole["start"], pc.binary_length(whole["block"])))
+                part = part.filter(pc.invert(copied))
+                if crowded is not None:
+                    more = int(np.searchsorted(part["anchor"].to_numpy(), crowded, "right"))
+                    yield hand_on(part.slice(0, more))
+                    part = part.slice(more)
+                    if part.num_rows:
+                        crowded = None
+                held.append(part)
+                count += part.num_rows
+                if count < chunk:
+                    continue
+                table = pa.Table.from_batches(held)
+                keys = table["anchor"].to_numpy()
+                cut = int(np.searchsorted(keys, keys[-1]))  # the last anchor may go on
+                if cut:
+                    yield solve(table.slice(0, cut))
+                    held, count = table.slice(cut).to_batches(), table.num_rows - cut
+                if count >= crowded_blocks:
+                    crowded = keys[-1]
+                    yield from map(hand_on, held)
+                    held, count = [], 0
+        if count:
+            yield solve(pa.Table.from_batches(held))
+
+    return find
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,13 +298,14 @@ RESULT_ARROW = pa.schema([
 ])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, crowded_blocks: int = CROWDED_BLOCKS) -> DataFrame:
     """Per document the byte ranges to remove (``spans``) and a digest of what is left.
 
     A byte goes if some 50-byte string over it also starts in a document with a
     smaller ``doc_id``.  Strings are judged on the whole input texts as UTF-8 and
     never cross documents; a null text is empty.  Texts equal to that of a smaller
     document are removed whole, if they have 50 bytes, without sorting them.
+    No task sorts more than about ``crowded_blocks`` places around one anchor.
     """
     texts = docs.select("doc_id", "text")
     keys = materialise(texts.select("doc_id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("text_key")).where("text_key is not null"), "text-keys")
@@ -291,11 +320,26 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"), F.collect_list("place").alias("places")),
         "shared-anchors",
     )
+
+    def repeats(blocks: DataFrame) -> DataFrame:
+        return (
+            blocks.repartition("anchor").sortWithinPartitions("anchor", "block", "doc_id")
+            .mapInArrow(_repeated_ranges(crowded_blocks), "doc_id long, start int, end int, block binary")
+        )
+
+    found = materialise(
+        repeats(texts.join(shared, "doc_id").where("text is not null")
+        .mapInArrow(_blocks, "anchor long, doc_id long, start int, block binary")),
+        "found-ranges",
+    )
+    windows = (
+        found.where("block is not null")
+        .select("doc_id", "start", "block", F.explode(F.sequence(F.lit(0), F.length("block") - LENGTH)).alias("at"))
+        .select("doc_id", (F.col("start") + F.col("at")).alias("start"), F.expr(f"substring(block, at + 1, {LENGTH})").alias("block"))
+        .withColumn("anchor", F.xxhash64("block")).select("anchor", "doc_id", "start", "block")
+    )
     ranges = materialise(
-        texts.join(shared, "doc_id").where("text is not null")
-        .mapInArrow(_blocks, "anchor long, doc_id long, start int, block binary")
-        .repartition("anchor").sortWithinPartitions("anchor", "block", "doc_id")
-        .mapInArrow(_repeated_ranges, "doc_id long, start int, end int")
+        found.where("block is null").unionByName(repeats(windows))
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")),
         "repeated-ranges",
     )

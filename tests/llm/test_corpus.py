@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -290,8 +291,13 @@ def test_conversations_read_back_whole(spark):
         assert row["loss_sha256"] == hashlib.sha256(trained.encode()).hexdigest()
 
 
-def test_repeated_passages_match_brute_force(docs, texts):
-    got, seen = {r["doc_id"]: r for r in substring_dedup.remove_repeated_passages(docs).collect()}, set()
+@pytest.mark.parametrize("crowded_blocks", [substring_dedup.CROWDED_BLOCKS, 8])
+def test_repeated_passages_match_brute_force(spark, texts, crowded_blocks):
+    rng = random.Random(13)
+    ends = [words(rng, 9) for _ in range(12)]
+    texts = texts + [rng.choice(ends) + words(rng, 1) + " a phrase that many texts share " + rng.choice(ends) for _ in range(60)]
+    docs = table(spark, texts)
+    got, seen = {r["doc_id"]: r for r in substring_dedup.remove_repeated_passages(docs, crowded_blocks).collect()}, set()
     for i, text in enumerate(texts):
         data = (text or "").encode()
         own = [data[p : p + 50] for p in range(len(data) - 49)]
@@ -304,6 +310,20 @@ def test_repeated_passages_match_brute_force(docs, texts):
         assert got[i]["kept_sha256"] == hashlib.sha256(left).hexdigest()
 
 
+def test_one_anchor_with_many_surroundings_is_not_held(monkeypatch):
+    sorted_blocks, repeats = [], substring_dedup._repeats
+    monkeypatch.setattr(substring_dedup, "_repeats", lambda d, s, b: sorted_blocks.append(len(b)) or repeats(d, s, b))
+    rng = random.Random(14)
+    blocks = sorted({words(rng, 40).encode()[:80] for _ in range(3000)})
+    keys = [5] * (len(blocks) - 10) + [6] * 10
+    columns = [keys, range(len(blocks)), [0] * len(blocks), blocks]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+    batch = pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["anchor", "doc_id", "start", "block"])
+    found = pa.Table.from_batches(substring_dedup._repeated_ranges(500)(iter([batch])))
+    assert sorted_blocks == [10]
+    assert found["block"].drop_null().to_pylist() == blocks[:-10]
+
+
 def test_deep_shallow_order_is_lexicographic():
     rng = random.Random(3)
     strings = [("x" * rng.choice([0, 10, 20, 45]) + words(rng, 20)).encode()[:50] for _ in range(300)] * 2
