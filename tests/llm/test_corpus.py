@@ -113,6 +113,13 @@ def test_benchmark_items_are_found_exactly(spark, docs, texts):
     assert got == expected and len(got) > 2
 
 
+def test_short_benchmark_items_are_found_inside_longer_texts(spark):
+    items = spark.createDataFrame([(0, "Blue whale"), (1, "whale"), (2, "a big blue fish"), (3, " ")], "item_id long, text string")
+    docs = table(spark, ["we saw a big blue whale swim by today", "blue  whale", "the whales are blue", None])
+    got = sorted((r["doc_id"], r["item_id"], r["containment"]) for r in decontaminate.find_items(docs, items).collect())
+    assert got == [(0, 0, 1.0), (0, 1, 1.0), (1, 0, 1.0), (1, 1, 1.0)]
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     group = list(range(len(texts)))
     sets = [Counter(tuple((t or "").split()[i : i + 5]) for i in range(max(1, len((t or "").split()) - 4))) if (t or "").split() else Counter() for t in texts]
