@@ -28,9 +28,8 @@ from pyspark.sql import functions as F
 from adlens.llm.hashing import text_slices
 from adlens.sources.tables import materialise
 
-#: Labelled documents used per class, and how much of each; the model is fitted on no more.
+#: Labelled documents used per class; the model is fitted on no more.
 SAMPLE_DOCUMENTS = 3000
-SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 16_384
 LEVEL = 19
 GRAM = 5
@@ -67,9 +66,9 @@ class Windows:
             )
         self.known: dict[bytes, int] = {}
 
-    def largest_gain(self, text: str) -> int:
-        """Bytes saved in the text's best window, from 0 (also for a text without words)."""
-        words, known = split_words(text), self.known
+    def largest_gain(self, words: set[bytes]) -> int:
+        """Bytes saved in the best window of a text with these words, from 0 (also without words)."""
+        known = self.known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         for word in words.difference(known):
@@ -97,11 +96,10 @@ def _content(words: Counter) -> bytes:
     return b" " + b" ".join(reversed(kept)) + b" "
 
 
-def train_dictionaries(documents: list[tuple[str, int]]) -> tuple[bytes, bytes]:
-    """Dictionary contents for toxic and ordinary text from labelled documents."""
+def train_dictionaries(documents: list[tuple[set[bytes], int]]) -> tuple[bytes, bytes]:
+    """Dictionary contents for toxic and ordinary text from the words of labelled documents."""
     words, grams, n = (Counter(), Counter()), (Counter(), Counter()), [0, 0]
-    for text, toxic in documents:
-        found = split_words(text)
+    for found, toxic in documents:
         words[toxic].update(found)
         grams[toxic].update(set().union(*map(_grams, found)) if found else ())
         n[toxic] += 1
@@ -132,9 +130,18 @@ def calibrate(gains: list[int], labels: list[int], toxic_share: float) -> list[f
     return [t / (o + t) for o, t, width in blocks for _ in range(int(width))]
 
 
+def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, "text"):
+        words = [sorted(split_words(text or "")) for text in batch["text"].to_pylist()]
+        yield pa.record_batch(
+            [batch["doc_id"], batch["toxic"], pa.array(words, pa.list_(pa.binary()))], ["doc_id", "toxic", "words"]
+        )
+
+
 def train_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fits dictionaries and calibration on at most ``SAMPLE_DOCUMENTS`` labelled documents of each class.
 
+    Their texts are read whole; only their distinct words are collected.
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; others are ignored).  The sample is
     the same for the same labels.  Without toxic labels every score is near 0.
     """
@@ -142,13 +149,14 @@ def train_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     picked = [labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS) for y in (0, 1)]
     ids = materialise(picked[0].unionByName(picked[1]), "labelled-sample")
-    text = F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text")
-    rows = docs.select("doc_id", text).join(ids, "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-    known = [(r["text"], r["toxic"]) for r in rows]
+    sampled = docs.select("doc_id", "text").join(ids, "doc_id").select("doc_id", "toxic", "text")
+    found = sampled.mapInArrow(_word_sets, "doc_id long, toxic int, words array<binary>")
+    rows = found.dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
+    known = [(set(map(bytes, r["words"])), r["toxic"]) for r in rows]
     unseen = known[3::4]
     toxic, ordinary = train_dictionaries([k for i, k in enumerate(known) if i % 4 != 3])
     windows = Windows(toxic, ordinary)
-    gains = [windows.largest_gain(text) for text, _ in unseen]
+    gains = [windows.largest_gain(words) for words, _ in unseen]
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     return ToxicityModel(toxic, ordinary, calibrate(gains, [y for _, y in unseen], share))
 
@@ -163,7 +171,7 @@ def _score(model: ToxicityModel):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = shared_windows(model.toxic, model.ordinary)
         for batch in text_slices(batches, "text"):
-            scores = [model.scores[windows.largest_gain(text or "")] for text in batch["text"].to_pylist()]
+            scores = [model.scores[windows.largest_gain(split_words(text or ""))] for text in batch["text"].to_pylist()]
             yield pa.record_batch([batch["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return score

@@ -237,7 +237,8 @@ def test_packing_keeps_every_token_in_few_sequences(docs, texts):
     assert max(sequences.values()) <= 512 and len(sequences) <= len(room)
 
 
-def test_toxic_words_are_learned_and_held_out_documents_recognised(spark):
+@pytest.mark.parametrize("words_before", [0, 4200])
+def test_toxic_words_are_learned_and_held_out_documents_recognised(spark, words_before):
     rng = random.Random(8)
     texts, labels = [], []
     for i in range(1500):
@@ -246,7 +247,8 @@ def test_toxic_words_are_learned_and_held_out_documents_recognised(spark):
             body[rng.randrange(40)] = rng.choice(["grumblewort", "snotfizzle", "blatherskunk"])
         texts.append(" ".join(body))
         labels.append((i, toxic))
-    rows = toxicity.cross_checked_scores(table(spark, texts + [None, ""]), spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
+    docs = table(spark, texts + [None, ""]).withColumn("text", F.concat(F.repeat(F.lit("calm "), words_before), "text"))
+    rows = toxicity.cross_checked_scores(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
     held = [r for r in rows if r["held_out"] and r["doc_id"] < 1500]
     assert sum(r["predicted"] == labels[r["doc_id"]][1] for r in held) > 0.95 * len(held)
     assert all(0 <= r["score"] <= 1 for r in rows) and len(rows) == 1502
