@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import decontaminate, licenses, line_dedup, near_dedup, packing, quality, sharding, substring_dedup, toxicity
+from adlens.llm import (
+    decontaminate, exact_dedup, filter_audit, licenses, line_dedup, near_dedup, packing, quality, sharding, source_audit,
+    substring_dedup, toxicity,
+)
 from adlens.sources.tables import read_table
 
 
@@ -59,3 +62,18 @@ def toxicity_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document the passages of 50 bytes or more that earlier documents have, and a digest of the rest."""
     return substring_dedup.remove_repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def filter_interactions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five document filters remove per source, in every order in which they can run."""
+    return filter_audit.audit_filters(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def source_divergence_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_audit.compare_sources(read_table(spark, base_dir, "documents"))
+
+
+def exact_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document the latest one with exactly the same text, which is the one to keep."""
+    return exact_dedup.exact_duplicates(read_table(spark, base_dir, "documents"), keep="largest")
