@@ -47,13 +47,13 @@ def _merge_neighbours(keep: str):
             new[0] = True
             firsts = np.flatnonzero(new)
             kept = table.select(["run", "digest", "n_bytes"]).take(pa.array(firsts))
-            merged = pa.record_batch(
+            merged = pa.RecordBatch.from_arrays(
                 [
                     *[c.combine_chunks() for c in kept.columns],
                     pa.array(choose.reduceat(table["keep_id"].to_numpy(), firsts)),
                     pa.array(np.add.reduceat(table["group_size"].to_numpy(), firsts)),
                 ],
-                ["run", "digest", "n_bytes", "keep_id", "group_size"],
+                schema=batch.schema,
             )
             last = merged.slice(merged.num_rows - 1)
             yield merged.slice(0, merged.num_rows - 1)

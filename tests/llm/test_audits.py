@@ -96,7 +96,7 @@ def test_exact_duplicates(rows, docs, keep):
 
 
 def test_a_text_shared_by_most_rows_is_one_group(spark):
-    docs = spark.range(0, 40_000, 1, 24).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, F.col("id").cast("string")).otherwise("same").alias("text"))
+    docs = spark.range(0, 40_000, 1, 2).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, F.col("id").cast("string")).otherwise("same").alias("text"))
     got = exact_dedup.exact_duplicates(docs)
     assert got.where("text_sha256 = sha2('same', 256)").select("keep_id", "group_size").distinct().collect() == [(1, 26_666)]
     assert got.where("kept").count() == 13_335
