@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.session import checkpoint_root
-from adlens.sources.tables import materialise
+from adlens.sources.tables import ScratchTables, materialise
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -41,14 +41,14 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, scratch: ScratchTables) -> DataFrame:
     both = e.select(F.col("big").alias("u"), F.col("small").alias("w")).unionByName(
         e.select(F.col("small").alias("u"), F.col("big").alias("w"))
     )
     low = both.groupBy("u").agg(F.min("w").alias("mw")).select(
         "u", F.least("u", "mw").alias("m")
     )
-    low = materialise(low, "neighbour-minima")
+    low = scratch.write(low, "neighbour-minima")
     return (
         both.where(F.col("w") > F.col("u"))
         .join(low, "u")
@@ -57,8 +57,8 @@ def _large_star(e: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    low = materialise(e.groupBy("big").agg(F.min("small").alias("m")), "neighbour-minima")
+def _small_star(e: DataFrame, scratch: ScratchTables) -> DataFrame:
+    low = scratch.write(e.groupBy("big").agg(F.min("small").alias("m")), "neighbour-minima")
     joined = e.join(low, "big")
     pairs = F.array(
         F.struct(F.col("big").alias("big"), F.col("m").alias("small")),
@@ -107,7 +107,8 @@ def connected_components(
     canonical = _canonical(edges).checkpoint()
     e = canonical.where(F.col("big") != F.col("small"))
     while not _is_star_forest(e):
-        e = _small_star(_large_star(e)).checkpoint()
+        with ScratchTables(e.sparkSession, "star-round") as scratch:
+            e = _small_star(_large_star(e, scratch), scratch).checkpoint()
     endpoints = canonical.select(F.col("big").alias("id")).unionByName(
         canonical.select(F.col("small").alias("id"))
     )

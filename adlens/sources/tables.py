@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.schema import LOG_SCHEMA
@@ -47,7 +49,30 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     skewed key of the other side of a join, which it does not do when this side
     is still an aggregate.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark, name)
+    return _written(df, scratch_folder(df.sparkSession, name))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class ScratchTables:
+    """Intermediate tables of one operation, like those of :func:`materialise`, deleted when it ends.
+
+    Whatever leaves the ``with`` block must have been written out before.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = scratch_folder(spark, name)
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        return _written(df, f"{self.folder}/{name}-{uuid.uuid4().hex}")
+
+    def __enter__(self) -> ScratchTables:
+        return self
+
+    def __exit__(self, *error) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
