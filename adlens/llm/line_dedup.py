@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.hashing import BASE, _powers, mix, text_bytes, text_slices, word_hashes
 from adlens.llm.links import group_similar
-from adlens.sources.tables import materialise
+from adlens.sources.tables import ScratchTables, materialise
 
 BLOCK_BITS = (16, 16, 16, 16)
 HEAVIEST_WORD = 15
@@ -149,45 +149,10 @@ def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(lines, pa.int64()), pa.array(words, pa.string())], ["line", "words"])
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance, a column of the table at a time.
-
-    Neighbouring cells differ by one at most, so a column is two bit sets (where it
-    rises, where it falls), here integers of as many bits as ``a`` has characters.
-    """
-    start, end = 0, 0
-    while start < min(len(a), len(b)) and a[start] == b[start]:
-        start += 1
-    while end < min(len(a), len(b)) - start and a[-1 - end] == b[-1 - end]:
-        end += 1
-    a, b = a[start : len(a) - end], b[start : len(b) - end]
-    if not a or not b:
-        return len(a) + len(b)
-    places: dict[str, int] = {}
-    for i, c in enumerate(a):
-        places[c] = places.get(c, 0) | 1 << i
-    every, last, distance = (1 << len(a)) - 1, len(a) - 1, len(a)
-    rises, falls = every, 0
-    for c in b:
-        equal = places.get(c, 0)
-        level = (((equal & rises) + rises) ^ rises) | equal | falls
-        up, down = falls | (every & ~(level | rises)), rises & level
-        distance += (up >> last) - (down >> last)
-        up, down = (up << 1 | 1) & every, (down << 1) & every
-        rises, falls = down | (every & ~(equal | falls | up)), up & (equal | falls)
-    return distance
-
-
-def _near_lines(similarity: float):
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = []
-            for a, b in zip(batch["a_words"].to_pylist(), batch["b_words"].to_pylist()):
-                allowed = int((1 - similarity) * max(len(a), len(b)))
-                near.append(abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed)
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    return check
+def within_edits(a: str, b: str, similarity: float):
+    """Whether two columns of text are at most ``1 - similarity`` of the longer one's length in edits apart."""
+    allowed = F.floor(F.round((1 - similarity) * F.greatest(F.length(a), F.length(b)), 6)).cast("int")
+    return F.call_function("levenshtein", F.col(a), F.col(b), allowed) >= 0
 
 
 def block_keys(sim_hash: str):
@@ -220,27 +185,24 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, similarity: float = 0.9
         "distinct-lines",
     )
     blocks = F.when(F.col("sim_hash").isNotNull(), block_keys("sim_hash")).otherwise(F.array().cast("array<long>"))
-    members = distinct.where(F.size("windows") > 0).select(
-        F.col("line").alias("id"), F.explode_outer(F.concat(blocks, "windows")).alias("bucket")
-    )
+    items = distinct.where(F.size("windows") > 0).select(F.col("line").alias("id"), F.concat(blocks, "windows").alias("keys"))
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        pairs = materialise(pairs, "line-pairs")
+    def verify(pairs: DataFrame, scratch: ScratchTables) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct, "line")
-        wanted = materialise(
+        wanted = scratch.write(
             wanted.groupBy("at.doc_id").agg(F.collect_list("at.line_no").alias("line_nos"), F.collect_list("line").alias("lines")),
             "wanted-lines",
         )
-        found = materialise(
+        found = scratch.write(
             texts.join(wanted, "doc_id").select("text", "line_nos", "lines").mapInArrow(_pick_lines, "line long, words string")
             .dropDuplicates(["line"]),
             "line-texts",
         )
         for side in ("a", "b"):
             pairs = pairs.join(found.select(F.col("line").alias(side), F.col("words").alias(f"{side}_words")), side)
-        return pairs.select("a", "b", "a_words", "b_words").mapInArrow(_near_lines(similarity), "a long, b long")
+        return pairs.where(within_edits("a_words", "b_words", similarity)).select("a", "b")
 
-    groups = materialise(group_similar(members, verify), "line-groups")
+    groups = group_similar(items, verify)
     grouped = (
         distinct.join(groups.withColumnRenamed("id", "line"), "line", "left")
         .where("n > 1 or component is not null")
@@ -256,16 +218,16 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, similarity: float
 
     Documents without repeats keep their text as it is, null included.  Rows are
     never dropped; a document of which every line repeats is left with an empty text.
+    A column ``n_removed_lines`` of the input is replaced.
     """
     gone = materialise(
-        repeated_lines(docs, min_chars, similarity).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone")), "removed"
-    )
-    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
-    left = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
-    return (
-        docs.join(gone, "doc_id", "left")
-        .withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split("text", "\n")))
-        .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left))
-        .withColumn("n_removed_lines", F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")))
-        .select(*docs.columns, "n_removed_lines")
+        repeated_lines(docs, min_chars, similarity).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone")), "removed"
     )
+    whole = docs.drop("n_removed_lines").select(F.struct("*").alias("doc"))
+    lines = F.split("doc.text", "\n")
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+    left = F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+    return whole.join(gone, F.col("doc.doc_id") == gone["doc_id"], "left").select(
+        F.col("doc").withField("text", F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(left)).alias("doc"),
+        F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed_lines"),
+    ).select("doc.*", "n_removed_lines")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.hashing import mix, shingle_hashes, text_bytes, text_slices, word_hashes
 from adlens.llm.links import group_similar
-from adlens.sources.tables import materialise
+from adlens.sources.tables import ScratchTables, materialise
 
 BANDS = 25
 BAND_REGISTERS = 5
@@ -136,17 +136,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     worded = signed.where("has_words")
     distinct = materialise(worded.groupBy("text_key").agg(F.min("doc_id").alias("first_id")), "distinct-texts")
     first = worded.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    members = first.select(F.col("doc_id").alias("id"), F.explode_outer("bands").alias("bucket"))
+    items = materialise(first.select(F.col("doc_id").alias("id"), F.col("bands").alias("keys")), "banded-texts")
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        pairs = materialise(pairs, "candidate-pairs")
-        wanted = materialise(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
-        found = materialise(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
+    def verify(pairs: DataFrame, scratch: ScratchTables) -> DataFrame:
+        wanted = scratch.write(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
+        found = scratch.write(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
         for side in ("a", "b"):
             pairs = pairs.join(found.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")), side)
         return pairs.select("a", "b", "a_text", "b_text").mapInArrow(_similar_pairs(threshold), "a long, b long")
 
-    groups = group_similar(members, verify)
+    groups = group_similar(items, verify)
     return (
         signed.select("doc_id", F.when(F.col("has_words"), F.col("text_key")).alias("text_key"))
         .join(distinct, "text_key", "left")

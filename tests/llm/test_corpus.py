@@ -166,7 +166,7 @@ def test_lines_with_changed_words_or_letters_are_found(spark):
             for i in rng.sample(range(len(line)), rng.randint(1, len(line) // 11)):
                 other[i] = rng.choice(["", "x", other[i] + "y"])
             other = "".join(other)
-        if line != other and line_dedup.edit_distance(line, other) <= int(0.1 * max(len(line), len(other))):
+        if line != other and edit_distance(line, other) <= int(0.1 * max(len(line), len(other))):
             pairs.append((line, other))
     docs = table(spark, ["\n".join(a for a, _ in pairs), "\n".join(b for _, b in pairs)])
     found = {r["line_no"] for r in line_dedup.repeated_lines(docs).where("doc_id = 1").collect()}
@@ -188,19 +188,28 @@ def test_lines_with_other_numbers_stay(spark):
     assert got == {0: texts[0], 1: texts[1], 2: ""}
 
 
-def test_edit_distance_matches_the_full_table():
-    def by_table(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            above, row = row, [i]
-            for j, y in enumerate(b, 1):
-                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
-        return row[-1]
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+    return row[-1]
 
+
+def test_edit_check_matches_the_full_table(spark):
     rng = random.Random(5)
-    for _ in range(3000):
-        a, b = ("".join(rng.choices("abé\U0001F600", k=rng.randrange(14))) for _ in "ab")
-        assert line_dedup.edit_distance(a, b) == by_table(a, b)
+    pairs = [tuple("".join(rng.choices("abé\U0001F600", k=rng.randrange(14))) for _ in "ab") for _ in range(3000)]
+    got = spark.createDataFrame(pairs, "a string, b string").select("a", "b", line_dedup.within_edits("a", "b", 0.5)).collect()
+    assert all(near == (edit_distance(a, b) <= max(len(a), len(b)) // 2) for a, b, near in got)
+
+
+def test_columns_of_the_input_may_have_the_names_that_line_dedup_uses(spark):
+    rng = random.Random(6)
+    line = words(rng, 9)
+    docs = spark.createDataFrame([(0, line, 1, 2, 3, 4), (1, line, 5, 6, 7, 8)], "doc_id long, text string, gone int, doc int, n_removed_lines int, _lines int")
+    got = line_dedup.drop_repeated_lines(docs).collect()
+    assert sorted(map(tuple, got)) == [(0, line, 1, 2, 4, 0), (1, "", 5, 6, 8, 1)]
 
 
 def test_sim_hash_of_lines_beyond_the_lanes():
