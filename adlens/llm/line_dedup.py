@@ -4,21 +4,22 @@ Lines that are equal but for case and white space are one line, however short; a
 line without any word never counts.  Among distinct lines, those of some length are
 also compared with similar ones.  Candidates share a key of either kind:
 
-- Two of the four blocks of a 64-bit SimHash of the words, weighted by their length,
-  without ASCII digits and punctuation.  Lines that differ only in those always meet.
-- One of eight MinHashes of the line's 12-byte windows.  These find changed words and
+- One of the three blocks of a 64-bit SimHash of the words, weighted by their length,
+  without ASCII digits and punctuation.  Lines whose hashes differ in one or two bits have
+  a block in common, and lines that differ only in digits and punctuation have all.
+- One of six MinHashes of the line's 8-byte windows.  These find changed words and
   scattered typing errors, also in text without spaces.  A window counts together with
   the part of the line that it is in, and a key with the line's rough length, so common
   phrases bring few unrelated lines together.
 
-Candidates within the allowed edit distance are linked, and each connected group keeps
-its first occurrence.
+Most candidates differ in more letters than the allowed edits could change, which counts
+of their letters show without reading the lines.  The rest are compared, those within the
+allowed edit distance are linked, and each connected group keeps its first occurrence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,12 @@ from adlens.llm.hashing import BASE, _powers, mix, text_bytes, text_slices, word
 from adlens.llm.links import group_similar
 from adlens.sources.tables import ScratchTables, materialise
 
-BLOCK_BITS = (16, 16, 16, 16)
+BLOCK_BITS = (21, 21, 22)
 HEAVIEST_WORD = 15
 LANE_WORDS = 4096
-WINDOW = 12
-WINDOW_KEYS = 8
+WINDOW = 8
+WINDOW_KEYS = 6
+LETTER_BINS = 16
 LINE_PARTS = 6
 LENGTH_STEP = 1.6
 SEEDS = mix(np.arange(1, WINDOW_KEYS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -83,7 +85,7 @@ def window_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     eights = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), 0, (1,))
     at = within + np.repeat(starts, counts)
     part = (within * np.repeat(LINE_PARTS / sizes, counts)).astype(np.uint64)
-    windows = mix((eights[at] * np.uint64(BASE)) ^ mix(eights[at + WINDOW - 8] + part))
+    windows = mix((eights[at] * np.uint64(BASE)) ^ mix(part))
     keys = np.empty((len(starts), WINDOW_KEYS), np.uint64)
     for i, seed in enumerate(SEEDS):
         length = np.floor(np.log(sizes) / np.log(LENGTH_STEP) + i / WINDOW_KEYS).astype(np.uint64)
@@ -91,6 +93,17 @@ def window_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return keys
 
 
+def letter_counts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """How many characters of each line fall into each of ``LETTER_BINS`` bins, a byte per bin (255 at most)."""
+    line = np.repeat(np.arange(len(starts)), ends - starts)
+    at = np.arange(len(line)) + np.repeat(starts - np.cumsum(ends - starts) + ends - starts, ends - starts)
+    first = (data[at] & 0xC0) != 0x80
+    bins = line[first] * LETTER_BINS + data[at[first]] % LETTER_BINS
+    counts = np.minimum(np.bincount(bins, minlength=len(starts) * LETTER_BINS), 255).astype(np.uint8)
+    offsets = np.arange(len(starts) + 1, dtype=np.int32) * LETTER_BINS
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(counts)])
+
+
 def _line_sketches(min_chars: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 1 << 18):
@@ -131,8 +144,10 @@ def _line_sketches(min_chars: int):
                     pa.array(mix(whole).view(np.int64)),
                     pa.array(sims.view(np.int64), mask=~(worded & long_enough)),
                     pa.ListArray.from_arrays(offsets, windows[long_enough].ravel().view(np.int64)),
+                    letter_counts(data, lines[filled], ends[filled]),
+                    pa.array((chars[ends] - chars[lines])[filled].astype(np.int32)),
                 ],
-                ["doc_id", "line_no", "line", "sim_hash", "windows"],
+                ["doc_id", "line_no", "line", "sim_hash", "windows", "letters", "n_chars"],
             )
 
     return sketch
@@ -149,6 +164,22 @@ def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(lines, pa.int64()), pa.array(words, pa.string())], ["line", "words"])
 
 
+def _alike_letters(similarity: float):
+    """Leaves out pairs whose letters differ in more places than the allowed edits could change."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (
+                np.frombuffer(b"".join(batch[name].to_pylist()), np.uint8).reshape(-1, LETTER_BINS).astype(np.int64)
+                for name in ("a_letters", "b_letters")
+            )
+            more = np.maximum(a - b, 0).sum(axis=1), np.maximum(b - a, 0).sum(axis=1)
+            longer = np.maximum(batch["a_n_chars"].to_numpy(), batch["b_n_chars"].to_numpy())
+            yield batch.select(["a", "b"]).filter(pa.array(np.maximum(*more) <= (1 - similarity) * longer + 1e-6))
+
+    return check
+
+
 def within_edits(a: str, b: str, similarity: float):
     """Whether two columns of text are at most ``1 - similarity`` of the longer one's length in edits apart."""
     allowed = F.floor(F.round((1 - similarity) * F.greatest(F.length(a), F.length(b)), 6)).cast("int")
@@ -156,10 +187,10 @@ def within_edits(a: str, b: str, similarity: float):
 
 
 def block_keys(sim_hash: str):
-    """The values of every two of the four blocks."""
+    """The values of the three blocks."""
     starts = [sum(BLOCK_BITS[:i]) for i in range(len(BLOCK_BITS))]
     masks = [((1 << width) - 1) << start for start, width in zip(starts, BLOCK_BITS)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in (a | b for a, b in combinations(masks, 2))]
+    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     return F.array(*[F.xxhash64(F.lit(i), F.col(sim_hash).bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
 
 
@@ -174,20 +205,29 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, similarity: float = 0.9
     texts = docs.select("doc_id", "text")
     seen = materialise(
         texts.mapInArrow(
-            _line_sketches(max(min_chars, WINDOW)), "doc_id long, line_no int, line long, sim_hash long, windows array<long>"
+            _line_sketches(max(min_chars, WINDOW)),
+            "doc_id long, line_no int, line long, sim_hash long, windows array<long>, letters binary, n_chars int",
         ),
         "lines",
     )
     distinct = materialise(
         seen.groupBy("line").agg(
-            F.count("*").alias("n"), F.min(F.struct("doc_id", "line_no", "sim_hash", "windows")).alias("first")
-        ).select("line", "n", F.struct("first.doc_id", "first.line_no").alias("at"), "first.sim_hash", "first.windows"),
+            F.count("*").alias("n"), F.min(F.struct("doc_id", "line_no", "sim_hash", "windows", "letters", "n_chars")).alias("first")
+        ).select("line", "n", F.struct("first.doc_id", "first.line_no").alias("at"), "first.sim_hash", "first.windows", "first.letters", "first.n_chars"),
         "distinct-lines",
     )
     blocks = F.when(F.col("sim_hash").isNotNull(), block_keys("sim_hash")).otherwise(F.array().cast("array<long>"))
     items = distinct.where(F.size("windows") > 0).select(F.col("line").alias("id"), F.concat(blocks, "windows").alias("keys"))
 
     def verify(pairs: DataFrame, scratch: ScratchTables) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(
+                distinct.select(*[F.col(c).alias(name) for c, name in (
+                    ("line", side), ("letters", f"{side}_letters"), ("n_chars", f"{side}_n_chars")
+                )]),
+                side,
+            )
+        pairs = scratch.write(pairs.mapInArrow(_alike_letters(similarity), "a long, b long"), "alike-pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct, "line")
         wanted = scratch.write(
             wanted.groupBy("at.doc_id").agg(F.collect_list("at.line_no").alias("line_nos"), F.collect_list("line").alias("lines")),
