@@ -73,3 +73,23 @@ def identity_components(log: DataFrame) -> DataFrame:
     # Every ID is the destination of an edge (a row's first ID links to itself),
     # so the edges alone name every vertex.
     return connected_components(identity_edges(log))
+
+
+def device_id_conflicts(log: DataFrame) -> DataFrame:
+    """For each device ID the rows that carry it (``n_rows``), and how many devices it seems to be (``n_values``).
+
+    ``n_values`` counts the different values of each other ID column on those rows and
+    takes the largest count; a real device has one value per column.  Rows with the same IDs
+    are counted as one first.  Then each ID is counted together with one other ID at a time,
+    so even a placeholder on most rows is spread over all tasks, and no values are collected.
+    """
+    rows = log.select(all_user_ids_col().alias("ids")).where(F.size("ids") > 0).groupBy("ids").agg(F.count("*").alias("n"))
+    alone = F.array(F.lit(None).cast("string"))
+    seen = rows.select("ids", "n", F.explode("ids").alias("id")).select(
+        "id", "n", F.explode(F.concat(alone, F.array_except("ids", F.array("id")))).alias("other")
+    )
+    together = seen.groupBy("id", "other").agg(F.sum("n").alias("n"))
+    per_column = together.groupBy("id", F.substring_index("other", ":", 1).alias("column")).agg(
+        F.count("other").alias("n_values"), F.max(F.when(F.col("other").isNull(), F.col("n"))).alias("n_rows")
+    )
+    return per_column.groupBy("id").agg(F.max("n_rows").alias("n_rows"), F.max("n_values").alias("n_values"))

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.text import text
+from adlens.operators.graph import connected_components
 from adlens.operators.identity import (
     all_user_ids_col,
     identity_components,
+    identity_edges,
     is_identified,
     primary_user_id_col,
 )
@@ -76,6 +78,53 @@ def user_profiles(log: DataFrame, dictionary, stopwords, cache) -> DataFrame:
     return build_profiles(components, weights)
 
 
+def person_tables(log: DataFrame, dictionary, stopwords, cache) -> tuple[DataFrame, DataFrame]:
+    """Profiles in the form that later deliveries can be added to: the person of every ID
+    (``id``, ``user_key``), and each person's tags (``user_key``, ``tag``, ``weight``)."""
+    components = materialise(identity_components(log), "persons")
+    weights = component_tag_weights(identity_vertices(log, dictionary, stopwords, cache), components)
+    return components.withColumnRenamed("component", "user_key"), weights.withColumnRenamed("component", "user_key")
+
+
+def update_persons(persons: DataFrame, weights: DataFrame, rows: DataFrame, dictionary, stopwords, cache
+                   ) -> tuple[DataFrame, DataFrame]:
+    """The tables of :func:`person_tables` with the new log ``rows`` added; the old log is not read.
+
+    Each ID of the new rows stands for the person that already has it, or for itself.  The
+    new rows link these, and components of that small graph say which persons become one:
+    a person's key is its smallest ID, so the smallest key of a component is that of the
+    whole new person.  Persons that no new row touches keep their rows as they are; only the
+    others' weights are summed again.
+    """
+    edges = materialise(identity_edges(rows), "new-edges")
+    # Every ID of the new rows is the destination of an edge.
+    known = materialise(
+        edges.select(F.col("dst").alias("id")).distinct().join(persons, "id", "left")
+        .select("id", F.coalesce("user_key", "id").alias("person"), F.col("user_key").isNull().alias("is_new")),
+        "known-ids",
+    )
+    links = edges
+    for side in ("src", "dst"):
+        links = links.join(known.select(F.col("id").alias(side), F.col("person").alias(f"{side}_person")), side)
+    merged = materialise(
+        connected_components(links.select(F.col("src_person").alias("src"), F.col("dst_person").alias("dst")))
+        .select(F.col("id").alias("person"), "component"),
+        "merged-persons",
+    )
+    placed = known.join(merged, "person").select("id", "component", "is_new")
+    moved = merged.withColumnRenamed("person", "user_key")
+    new_persons = (
+        persons.join(moved, "user_key", "left").select("id", F.coalesce("component", "user_key").alias("user_key"))
+        .unionByName(placed.where("is_new").select("id", F.col("component").alias("user_key")))
+    )
+    added = identity_vertices(rows, dictionary, stopwords, cache).join(placed, "id").select("component", "tag", "weight")
+    summed = (
+        weights.join(moved, "user_key").select("component", "tag", "weight").unionByName(added)
+        .groupBy(F.col("component").alias("user_key"), "tag").agg(F.sum("weight").alias("weight"))
+    )
+    return new_persons, weights.join(moved, "user_key", "left_anti").select("user_key", "tag", "weight").unionByName(summed)
+
+
 def component_size_distribution(components: DataFrame) -> DataFrame:
     """How many components have each number of IDs: (n_ids, n_components)."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("n_ids"))

@@ -570,3 +570,89 @@ PREVIEW_PROFILES_SQL = f"SELECT * FROM ({USER_PROFILES_SQL}) ORDER BY user_key L
 AUDIENCE_SIZE_BY_TAG_SQL = f"""
 SELECT tag, count(*) AS profiles, sum(weight)::BIGINT AS weight FROM ({_COMPONENT_WEIGHTS}) GROUP BY tag
 """
+
+UPDATED_PERSON_TAGS_SQL = f"""
+WITH adlog AS (SELECT * FROM main.adlog UNION ALL SELECT * FROM ({INGEST_AD_LOG_SQL}))
+SELECT component AS user_key, tag, weight FROM ({_COMPONENT_WEIGHTS})
+"""
+
+EXPORT_SEGMENT_SQL = f"""
+SELECT unnest(ids) AS id, user_key FROM ({USER_PROFILES_SQL})
+WHERE list_has_all(map_keys(tags), ['2 ios D00010002', 'LC02']) AND NOT list_contains(map_keys(tags), 'LC01')
+"""
+
+USER_PROFILE_IDS_SQL = f"SELECT component AS user_key, id FROM ({IDENTITY_COMPONENTS_SQL})"
+
+COMPONENT_MEMBER_ROWS_SQL = f"""
+SELECT c.component, n.id, n.name, n.age FROM graph_nodes n JOIN ({GRAPH_COMPONENTS_SQL}) c ON c.id = n.id
+"""
+
+DEVICE_ID_CONFLICTS_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS r, {_ALL_IDS} AS ids FROM adlog),
+i AS (SELECT r, unnest(ids) AS id FROM r),
+n AS (
+  SELECT a.id, split_part(b.id, ':', 1) AS kind, count(DISTINCT b.id) AS n_values
+  FROM i a JOIN i b ON a.r = b.r AND a.id <> b.id GROUP BY 1, 2
+)
+SELECT id, count(*) AS n_rows, coalesce((SELECT max(n_values) FROM n WHERE n.id = i.id), 0) AS n_values FROM i GROUP BY id
+"""
+
+# ---------------------------------------------------------------- visits and campaigns
+
+_TIMED = f"""(
+  SELECT *, {_PRIMARY} AS _pid, row_number() OVER () AS _row,
+    {_COMMON['impressions'].removeprefix('count_if')} AS _shown, {_COMMON['clicks'].removeprefix('count_if')} AS _click,
+    CASE WHEN regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+      THEN try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') END AS _time
+  FROM adlog
+)"""
+_DAY = "CASE WHEN _time IS NULL THEN '' ELSE requestdate[:10] END"
+
+MATCH_CLICKS_TO_IMPRESSIONS_SQL = f"""
+WITH r AS MATERIALIZED (SELECT * FROM {_TIMED})
+SELECT c.sessionid, coalesce(c.uuid, '') AS uuid, coalesce(i.uuid, '') AS impression_uuid, date_diff('second', i._time, c._time) AS seconds
+FROM r c JOIN r i ON i.sessionid = c.sessionid AND i._shown AND i._time <= c._time WHERE c._click
+QUALIFY row_number() OVER (PARTITION BY c._row ORDER BY i._time DESC, coalesce(i.uuid, '')) = 1
+UNION ALL
+SELECT sessionid, coalesce(uuid, ''), NULL, NULL FROM r c WHERE _click
+  AND NOT EXISTS (SELECT 1 FROM r i WHERE i.sessionid = c.sessionid AND i._shown AND i._time <= c._time)
+"""
+
+DEVICE_SESSIONS_SQL = f"""
+WITH r AS (
+  SELECT *, coalesce(_time - lag(_time) OVER (PARTITION BY _pid ORDER BY _time) > INTERVAL 30 MINUTE, true) AS _new
+  FROM {_TIMED} WHERE _pid IS NOT NULL AND _time IS NOT NULL
+), v AS (
+  SELECT *, sum(_new::INT) OVER (PARTITION BY _pid ORDER BY _time RANGE UNBOUNDED PRECEDING) AS _visit FROM r
+)
+SELECT _pid AS user_id, min(requestdate) AS visit_start, max(requestdate) AS visit_end, count(*) AS n_rows, count_if(_click) AS clicks
+FROM v GROUP BY _pid, _visit
+"""
+
+ADVERTISER_PACING_SQL = f"""
+WITH d AS (
+  SELECT advertisersid, {_DAY} AS day, count_if(_shown) AS impressions, count_if(_click) AS clicks,
+    {_RULES['funnel']['ad_payment']} AS ad_payment
+  FROM {_TIMED} GROUP BY 1, 2
+)
+SELECT *, sum(ad_payment) OVER (PARTITION BY advertisersid ORDER BY day = '', day) AS payment_to_date FROM d
+"""
+
+REACH_FREQUENCY_SQL = f"""
+WITH p AS (
+  SELECT advertisersid, component, count(*) AS frequency
+  FROM {_TIMED} r JOIN ({IDENTITY_COMPONENTS_SQL}) c ON c.id = r._pid WHERE _shown GROUP BY 1, 2
+)
+SELECT advertisersid, frequency, count(*) AS persons FROM p GROUP BY 1, 2
+"""
+
+_PLACED_LOG = "(SELECT * REPLACE (coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname) FROM adlog)"
+
+TOP_KEYWORDS_BY_CITY_SQL = f"""
+WITH n AS (
+  SELECT provincename, cityname, tag[2:] AS keyword, count(*) AS n
+  FROM ({_family_sql(_PLACED_LOG, ['provincename', 'cityname'])['keyword']}) GROUP BY 1, 2, 3
+)
+SELECT provincename, cityname, row_number() OVER (PARTITION BY provincename, cityname ORDER BY n DESC, keyword)::INT AS position, keyword, n
+FROM n QUALIFY position <= 10
+"""

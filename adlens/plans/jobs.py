@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import geo, graph, identity, profiles, replies, reports, tags
+from adlens.operators import campaigns, click_model, geo, graph, identity, profiles, replies, reports, tags, visits
 from adlens.operators.identity import row_keys
 from adlens.session import checkpoint_root, fresh_folder, output_root, scratch_folder
 from adlens.sources import sinks
@@ -516,6 +517,82 @@ def approx_audience_size_by_tag_job(spark: SparkSession, base: str) -> DataFrame
     return profiles.approx_audience_size_by_tag(vertices, components)
 
 
+def update_user_profiles_job(spark: SparkSession, base: str) -> DataFrame:
+    """Store the log's profiles, add a delivery of raw lines to them, and return each person's tags."""
+    dictionary, stopwords, _ = _lookups(spark, base)
+    cache = _refreshed_cache(spark, base)
+    stored = [
+        _published_snapshot(spark, table, name)
+        for table, name in zip(profiles.person_tables(_log(spark, base), dictionary, stopwords, cache), ("persons", "person-tags"))
+    ]
+    rows = _published_snapshot(spark, ingest_ad_log(read_table(spark, base, "adlog_lines")), "delivery")
+    cache = _published_snapshot(spark, geo.refresh_geo_cache(rows, cache, _replies(spark, base)), "geo_cache")
+    updated = profiles.update_persons(*stored, rows, dictionary, stopwords, cache)
+    paths = [fresh_folder(spark, name) for name in ("persons", "person-tags")]
+    for table, path in zip(updated, paths):
+        sinks.write_snapshot(table, path)
+        sinks.record_current(spark, f"{path.rsplit('-', 1)[0]}-current", path)
+    return sinks.read_snapshot(spark, paths[1])
+
+
+def export_segment_job(
+    spark: SparkSession, base: str, required=("2 ios D00010002", "LC02"), excluded=("LC01",)
+) -> DataFrame:
+    """The device IDs of all persons whose profile has every required tag and no excluded one."""
+    components, vertices = _profile_inputs(spark, base)
+    return campaigns.select_segment(vertices, components, required, excluded)
+
+
+def device_id_conflicts_job(spark: SparkSession, base: str) -> DataFrame:
+    """How many rows carry each device ID, and how many different devices it seems to belong to."""
+    return identity.device_id_conflicts(_log(spark, base))
+
+
+# ---------------------------------------------------------------- campaigns and visits
+
+def match_clicks_to_impressions_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every click with the last impression before it in its session, and the seconds between them."""
+    return visits.match_clicks_to_impressions(_log(spark, base))
+
+
+def device_sessions_job(spark: SparkSession, base: str) -> DataFrame:
+    """Visits of each device, separated by more than 30 idle minutes."""
+    return visits.device_sessions(_log(spark, base))
+
+
+def advertiser_pacing_job(spark: SparkSession, base: str) -> DataFrame:
+    """Delivery and payment of each advertiser per day, with the payment to date."""
+    return campaigns.advertiser_pacing(_log(spark, base))
+
+
+def reach_frequency_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """How many persons saw each advertiser's ads once, twice and so on."""
+    log = _log(spark, base)
+    return campaigns.reach_frequency(log, materialise(identity.identity_components(log), "persons"))
+
+
+def top_keywords_by_city_job(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most frequent ad keywords of each city."""
+    return campaigns.top_keywords_by_city(_log(spark, base), _stopwords(spark, base))
+
+
+def bid_price_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
+    """Store a price summary per city and day, and estimate price quantiles from the summaries."""
+    summaries = _published_snapshot(spark, campaigns.daily_bid_prices(_log(spark, base)), "bid_prices")
+    return campaigns.bid_price_quantiles(summaries)
+
+
+def predict_clicks_job(spark: SparkSession, base: str) -> DataFrame:
+    """Train a click model, save it, and score every impression with the saved model."""
+    impressions = materialise(click_model.labelled_impressions(_log(spark, base)), "impressions")
+    model = click_model.train_click_model(impressions)
+    if model is not None:
+        path = fresh_folder(spark, "click_model")
+        model.write().save(path)
+        model = PipelineModel.load(path)
+    return click_model.score_impressions(model, impressions)
+
+
 # ---------------------------------------------------------------- streams over the stored tables
 
 def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -67,6 +67,16 @@ CASES = {
     "user_profiles": R.USER_PROFILES_SQL,
     "preview_profiles": R.PREVIEW_PROFILES_SQL,
     "audience_size_by_tag": R.AUDIENCE_SIZE_BY_TAG_SQL,
+    "update_user_profiles": R.UPDATED_PERSON_TAGS_SQL,
+    "export_segment": R.EXPORT_SEGMENT_SQL,
+    "user_profile_ids": R.USER_PROFILE_IDS_SQL,
+    "component_member_rows": R.COMPONENT_MEMBER_ROWS_SQL,
+    "device_id_conflicts": R.DEVICE_ID_CONFLICTS_SQL,
+    "match_clicks_to_impressions": R.MATCH_CLICKS_TO_IMPRESSIONS_SQL,
+    "device_sessions": R.DEVICE_SESSIONS_SQL,
+    "advertiser_pacing": R.ADVERTISER_PACING_SQL,
+    "reach_frequency_report": R.REACH_FREQUENCY_SQL,
+    "top_keywords_by_city": R.TOP_KEYWORDS_BY_CITY_SQL,
 }
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(data_dir(f))]
