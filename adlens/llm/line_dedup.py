@@ -4,9 +4,9 @@ Lines that are equal but for case and white space are one line, however short; a
 line without any word never counts.  Among distinct lines, those of some length are
 also compared with similar ones.  Candidates share a key of either kind:
 
-- One of the three blocks of a 64-bit SimHash of the words, weighted by their length,
-  without ASCII digits and punctuation.  Lines whose hashes differ in one or two bits have
-  a block in common, and lines that differ only in digits and punctuation have all.
+- Two of the three blocks of a 64-bit SimHash of the words, weighted by their length,
+  without ASCII digits and punctuation.  Lines whose hashes differ in one bit have two
+  blocks in common, and lines that differ only in digits and punctuation have all.
 - One of six MinHashes of the line's 8-byte windows.  These find changed words and
   scattered typing errors, also in text without spaces.  A window counts together with
   the part of the line that it is in, and a key with the line's rough length, so common
@@ -20,6 +20,7 @@ allowed edit distance are linked, and each connected group keeps its first occur
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -187,10 +188,10 @@ def within_edits(a: str, b: str, similarity: float):
 
 
 def block_keys(sim_hash: str):
-    """The values of the three blocks."""
+    """The values of every two of the three blocks."""
     starts = [sum(BLOCK_BITS[:i]) for i in range(len(BLOCK_BITS))]
     masks = [((1 << width) - 1) << start for start, width in zip(starts, BLOCK_BITS)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    signed = [m - (1 << 64) if m >> 63 else m for m in (a | b for a, b in combinations(masks, 2))]
     return F.array(*[F.xxhash64(F.lit(i), F.col(sim_hash).bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
 
 
