@@ -7,7 +7,7 @@ also compared with similar ones.  Candidates share a key of either kind:
 - Two of the three blocks of a 64-bit SimHash of the words, weighted by their length,
   without ASCII digits and punctuation.  Lines whose hashes differ in one bit have two
   blocks in common, and lines that differ only in digits and punctuation have all.
-- One of six MinHashes of the line's 8-byte windows.  These find changed words and
+- One of eight MinHashes of the line's 12-byte windows.  These find changed words and
   scattered typing errors, also in text without spaces.  A window counts together with
   the part of the line that it is in, and a key with the line's rough length, so common
   phrases bring few unrelated lines together.
@@ -35,8 +35,8 @@ from adlens.sources.tables import ScratchTables, materialise
 BLOCK_BITS = (21, 21, 22)
 HEAVIEST_WORD = 15
 LANE_WORDS = 4096
-WINDOW = 8
-WINDOW_KEYS = 6
+WINDOW = 12
+WINDOW_KEYS = 8
 LETTER_BINS = 16
 LINE_PARTS = 6
 LENGTH_STEP = 1.6
@@ -86,7 +86,7 @@ def window_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     eights = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), 0, (1,))
     at = within + np.repeat(starts, counts)
     part = (within * np.repeat(LINE_PARTS / sizes, counts)).astype(np.uint64)
-    windows = mix((eights[at] * np.uint64(BASE)) ^ mix(part))
+    windows = mix((eights[at] * np.uint64(BASE)) ^ mix(eights[at + WINDOW - 8] + part))
     keys = np.empty((len(starts), WINDOW_KEYS), np.uint64)
     for i, seed in enumerate(SEEDS):
         length = np.floor(np.log(sizes) / np.log(LENGTH_STEP) + i / WINDOW_KEYS).astype(np.uint64)

@@ -5,8 +5,9 @@ one parent whole into the other, removes the bins there that hold the same
 pieces, and puts the displaced pieces back where they fit best, largest first.
 Pieces are dealt into blocks of bounded size; each block is solved on several
 islands, separate populations in separate tasks, which pass their best solution
-on to the next island between epochs.  The first individual of each population is
-best-fit decreasing, so the result is never worse than that.
+on to the next island between epochs.  Populations start from pieces placed in random
+order, and crossover closes the gap to the fewest bins possible.  Where it does not get
+there, best-fit decreasing is tried too, so the result is never worse than that.
 """
 
 from __future__ import annotations
@@ -53,7 +54,13 @@ class WordTokens:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids."""
+        """Little-endian unsigned 32-bit ids.
+
+        The tokenizer looks for its control strings before it lower-cases a text, so a
+        text that may hold one is encoded whole.
+        """
+        if "<|" in text:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         words = WORD_THEN_STOP.sub(rb"\1 \2", text.encode().lower()).replace(b"\n", b" ").split(b" ")
         known = self.known
         new = [w for w in dict.fromkeys(words) if w not in known]
@@ -159,12 +166,15 @@ def evolve(
 ) -> list[int]:
     """The best solution of one island's epoch, as the bin of each piece."""
     rng, people = np.random.default_rng(seed), []
-    weights = np.array(sizes, float)
-    for k in range(population):
+    fewest = -(-sum(sizes) // capacity)
+
+    def add(order: np.ndarray) -> None:
         bins, free = [], []
-        noise = 1 + 0.1 * (k > 0) * rng.random(len(sizes))
-        best_fit(np.argsort(-weights * noise, kind="stable").tolist(), sizes, bins, free, capacity)
+        best_fit(order.tolist(), sizes, bins, free, capacity)
         people.append((fitness(bins, free, capacity), bins))
+
+    for _ in range(population if migrant is None else population - 1):
+        add(rng.permutation(len(sizes)))
     if migrant is not None:
         bins = [[] for _ in range(max(migrant, default=-1) + 1)]
         for item, b in enumerate(migrant):
@@ -172,11 +182,13 @@ def evolve(
         people.append((fitness(bins, [capacity - sum(sizes[i] for i in b) for b in bins], capacity), bins))
     for _ in range(crossovers):
         people.sort(key=lambda p: p[0])
-        if people[0][0][0] * capacity - sum(sizes) < capacity:
-            break  # no packing has fewer bins
+        if people[0][0][0] <= fewest:
+            break
         one, two = rng.choice(len(people), 2, replace=False)
         bins, free = crossover(people[one][1], people[two][1], sizes, capacity, rng)
         people[-1] = min(people[-1], (fitness(bins, free, capacity), bins), key=lambda p: p[0])
+    if min(p[0][0] for p in people) > fewest:
+        add(np.argsort(-np.array(sizes), kind="stable"))
     place = [0] * len(sizes)
     for b, items in enumerate(min(people, key=lambda p: p[0])[1]):
         for item in items:

@@ -40,8 +40,8 @@ LADDER = {
 }
 
 
-def measure_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang`` and the counts of every whole text; a null text has no words.
+def measure_texts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
+    """``doc_id``, the ``stratum`` column and the counts of every whole text; a null text has no words.
 
     ``word_chars`` counts code points in words, ``n_symbols`` the characters of
     ``#*$%&|<>``, ``n_lines`` the lines with a word, ``n_dup_lines`` those equal to
@@ -53,13 +53,13 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     n log n time for any text.
     """
     words = docs.select(
-        "doc_id", "lang", F.coalesce("text", F.lit("")).alias("text")
+        "doc_id", stratum, F.coalesce("text", F.lit("")).alias("text")
     ).withColumn("words", F.array_remove(F.split("text", WORD_BREAKS), "")).withColumn(
         "bits", F.length(F.bin(F.size("words")))
     )
     keyed = words.select(
         "doc_id",
-        "lang",
+        stratum,
         F.size("words").alias("n_words"),
         F.length(F.array_join("words", "")).alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).alias("n_symbols"),
@@ -82,7 +82,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     )
     return repeats.select(
         "doc_id",
-        "lang",
+        stratum,
         F.col("n_words").cast("long").alias("n_words"),
         F.col("word_chars").cast("long").alias("word_chars"),
         F.col("n_symbols").cast("long").alias("n_symbols"),
@@ -185,11 +185,11 @@ def judge_quality(
 ) -> DataFrame:
     """Counts and verdict per document: ``base_failed``, and ``kept`` (the certified rules' verdict too).
 
-    ``docs`` needs ``doc_id``, ``text`` and the stratum column ``lang``; other columns
+    ``docs`` needs ``doc_id``, ``text`` and the column that ``stratum`` names; other columns
     are ignored.  Null and empty texts fail the base rule.  Repeated rows are judged
     each by itself, alike.  No labels: the base rule alone decides.
     """
-    measured = materialise(measure_texts(docs), "text-measures")
+    measured = materialise(measure_texts(docs, stratum), "text-measures")
     levels = materialise(certified_levels(measured, labels, stratum, max_false_rejection, error), "quality-levels")
     verdict = F.coalesce(first_rejecting_level() > F.col("level"), F.lit(True))
     return (

@@ -221,6 +221,35 @@ def test_sim_hash_of_lines_beyond_the_lanes():
         assert int(value) == sum((v > 0) << i for i, v in enumerate(votes))
 
 
+def test_quality_strata_can_be_any_column(spark):
+    rng = random.Random(8)
+    docs = table(spark, [words(rng, 60) for _ in range(500)]).withColumn("source", F.lit("s"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    levels = quality.certified_levels(quality.measure_texts(docs, "source"), labels, "source").collect()
+    assert [r["stratum"] for r in levels] == ["s"]
+    assert quality.judge_quality(docs, labels, "source").where("kept").count() == 500
+
+
+def test_control_strings_in_texts_get_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    whole, by_word = Tokenizer.from_file(TOKENIZER), packing.WordTokens(TOKENIZER)
+    # Made-up texts with and without the tokenizer's control strings.
+    for text in ("a <|ENDOFTEXT|> b", "a <|endoftext|> B.", "x<|y", "Plain, Text.\n<b>", "", "<| endoftext |>"):
+        ids = np.frombuffer(by_word.encode(text), "<u4").tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_crossover_packs_better_than_best_fit():
+    sizes = np.random.default_rng(1).integers(1000, 1800, 1500).tolist()
+    bins, free = [], []
+    packing.best_fit(sorted(range(len(sizes)), key=lambda i: -sizes[i]), sizes, bins, free, 4096)
+    start = packing.evolve(sizes, 4096, 1, crossovers=0)
+    evolved = packing.evolve(sizes, 4096, 2, packing.evolve(sizes, 4096, 1))
+    assert max(evolved) + 1 < len(bins) and max(evolved) < max(start)
+    assert max(np.bincount(evolved, weights=sizes)) <= 4096 and len(evolved) == len(sizes)
+
+
 def test_packing_keeps_every_token_in_few_sequences(docs, texts):
     from tokenizers import Tokenizer
 
