@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.llm import (
-    chat, decontaminate, licenses, line_dedup, near_dedup, packing, quality, sharding, substring_dedup, toxicity,
+    chat, decontaminate, licenses, line_dedup, links, near_dedup, packing, quality, sharding, substring_dedup, toxicity,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shingles string, component string, words int"
@@ -134,6 +134,31 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert near_dedup.keep_one_of_each(docs).count() == len(set(group))
 
 
+def test_crowded_keys_lose_few_links_and_give_few_pairs(spark, monkeypatch):
+    """Copies of one text with two words changed are less than 0.8 similar to each other, but each to the text."""
+    rng = random.Random(21)
+    base = words(rng, 100).split()
+    texts = [" ".join(base)]
+    for _ in range(500):
+        copy = list(base)
+        for i in rng.sample(range(5, 95), 2):
+            copy[i] = words(rng, 1)
+        texts.append(" ".join(copy))
+    compared = []
+
+    def counting(pairs):
+        compared.append(pairs.count())
+        return pairs
+
+    plain = links._pairs
+    monkeypatch.setattr(links, "_pairs", lambda mates: counting(plain(mates)))
+    groups = Counter(r["group_id"] for r in near_dedup.near_duplicates(table(spark, texts)).collect())
+    sets = [shingles(t) for t in texts]
+    linked = sum(1 for s in sets[1:] if sum((s & sets[0]).values()) >= 0.8 * sum((s | sets[0]).values()))
+    assert linked > 400 and groups[0] >= 0.9 * linked
+    assert sum(compared) < 500 * 500 / 2 / 3
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     kinds = rng.integers(0, 2**63, 400).astype(np.uint64)
