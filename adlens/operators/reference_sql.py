@@ -638,6 +638,12 @@ WITH d AS (
 SELECT *, sum(ad_payment) OVER (PARTITION BY advertisersid ORDER BY day = '', day) AS payment_to_date FROM d
 """
 
+HOURLY_DELIVERY_SQL = f"""
+SELECT CASE WHEN _time IS NULL THEN '' ELSE requestdate[:13] END AS hour, count_if(_shown) AS impressions,
+  count_if(_click) AS clicks, {_RULES['funnel']['ad_payment']} AS ad_payment
+FROM {_TIMED} GROUP BY 1
+"""
+
 REACH_FREQUENCY_SQL = f"""
 WITH p AS (
   SELECT advertisersid, component, count(*) AS frequency

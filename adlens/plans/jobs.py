@@ -626,3 +626,10 @@ def stream_row_tags_export_job(spark: SparkSession, base: str) -> DataFrame:
         spark, _arriving(base, "adlog"), checkpoint, out, *_lookups(spark, base)
     )
     return streams.read_row_tags_export(spark, out)
+
+
+def stream_hourly_delivery_job(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the log folder's rows into hourly delivery that closes in time, then read all hours."""
+    checkpoint, out = _stream_folders(spark, "stream_hourly_delivery")
+    streams.start_hourly_delivery(spark, _arriving(base, "adlog"), checkpoint, out)
+    return streams.read_hourly_delivery(spark, out)

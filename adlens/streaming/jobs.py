@@ -6,8 +6,8 @@ and outputs are written per micro-batch into a folder named after the batch
 ID, overwritten if the batch is retried, so a restart from the same
 checkpoint neither loses nor double-counts rows.
 
-No watermark is used: rows count whenever they arrive, however late their
-own timestamps are, because the reports are totals rather than time windows.
+Rows count whenever they arrive, however late their own timestamps are.  Only
+the hourly delivery closes its hours; it keeps later rows in a table of their own.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.functions.text import text
+from adlens.functions.times import log_day, log_seconds
 from adlens.operators import measures as M
 from adlens.operators.profiles import row_tags_export
 from adlens.operators.replies import poi_type_tokens
@@ -169,3 +170,92 @@ ROW_TAGS_SCHEMA = T.StructType(
 def read_row_tags_export(spark: SparkSession, output_dir: str) -> DataFrame:
     """All rows exported so far, by every finished micro-batch; an error if there is none."""
     return spark.read.schema(ROW_TAGS_SCHEMA).json(_complete_batches(spark, output_dir))
+
+
+# ---------------------------------------------------------------- hourly delivery
+
+_HOURLY = ("impressions", "clicks", "ad_payment")
+_HOUR_ROWS = "hour string, ends long, latest long, n_rows long, impressions long, clicks long, ad_payment double"
+
+
+def _hourly_rows(log: DataFrame) -> DataFrame:
+    """Log rows with their ``hour`` ('' without a readable time), when it ``ends`` and their own time."""
+    return log.select(
+        F.when(log_day() != "", F.substring("requestdate", 1, 13)).otherwise("").alias("hour"),
+        ((F.floor(log_seconds() / 3600) + 1) * 3600).alias("ends"),
+        log_seconds().alias("latest"), text("sessionid").alias("sessionid"), text("uuid").alias("uuid"), "requestdate",
+        *M.measure_input_columns(),
+    )
+
+
+def _hourly_totals(rows: DataFrame) -> DataFrame:
+    wanted = dict(zip([m.name for m in M.measures()], M.partial_aggregates()))
+    return rows.groupBy("hour", "ends").agg(
+        F.max("latest").alias("latest"), F.count("*").alias("n_rows"), *[wanted[name] for name in _HOURLY]
+    )
+
+
+def _hourly_writer(output_dir: str, lateness_hours: int):
+    """Writes three tables per micro-batch: late rows, hours in progress, and hours that closed with it.
+
+    Each batch starts from the hours that the batch before it left open, so its work and what
+    it reads do not grow with the stream.  The row without an hour always stays open and
+    carries the latest time seen.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows, opened, clock = _hourly_rows(batch), spark.createDataFrame([], _HOUR_ROWS), None
+        if batch_id:
+            totals = spark.read.schema(_HOUR_ROWS).parquet(_batch_folder(f"{output_dir}/totals", batch_id - 1))
+            clock = totals.agg(F.max("latest")).first()[0]
+            opened = totals.where(~_closed(clock, lateness_hours))
+        late = _closed(clock, lateness_hours)
+        rows.where(late).write.mode("overwrite").parquet(_batch_folder(f"{output_dir}/late", batch_id))
+        seen = spark.createDataFrame([("", None, clock, 0, 0, 0, 0.0)], _HOUR_ROWS)
+        merged = _hourly_totals(rows.where(~late)).unionByName(opened).unionByName(seen).groupBy("hour", "ends").agg(
+            F.max("latest").alias("latest"), *[F.sum(name).alias(name) for name in ("n_rows", *_HOURLY)]
+        )
+        folder = _batch_folder(f"{output_dir}/totals", batch_id)
+        merged.write.mode("overwrite").parquet(folder)
+        totals = spark.read.schema(_HOUR_ROWS).parquet(folder)
+        done = totals.where(_closed(totals.agg(F.max("latest")).first()[0], lateness_hours))
+        done.write.mode("overwrite").parquet(_batch_folder(f"{output_dir}/closed", batch_id))
+
+    return write
+
+
+def _closed(clock: int | None, lateness_hours: int):
+    """Whether an hour ended more than the allowed lateness before the latest time seen; never NULL."""
+    return F.coalesce(F.col("ends") + lateness_hours * 3600 < F.lit(clock).cast("long"), F.lit(False))
+
+
+def start_hourly_delivery(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
+                          lateness_hours: int = 6, max_files_per_trigger: int | None = None,
+                          available_now: bool = True, wait: bool = True):
+    """Publish each hour's delivery under ``<output_dir>/closed`` once rows arrive that are dated more
+    than ``lateness_hours`` after its end.  Later rows of that hour go to ``<output_dir>/late``."""
+    writer = (
+        read_stream(spark, source_dir, LOG_SCHEMA, max_files_per_trigger).writeStream
+        .foreachBatch(_hourly_writer(output_dir.rstrip("/"), lateness_hours))
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return _run(writer.start(), wait)
+
+
+def read_hourly_delivery(spark: SparkSession, output_dir: str, lateness_hours: int = 6) -> DataFrame:
+    """Delivery per hour over everything that arrived: closed and open hours, late and undated rows."""
+    finished = _complete_batches(spark, f"{output_dir.rstrip('/')}/closed")
+
+    def table(name: str) -> list[str]:
+        return [folder.replace("/closed/", f"/{name}/") for folder in finished]
+
+    totals = spark.read.schema(_HOUR_ROWS).parquet(table("totals")[-1])
+    still_open = totals.where(~_closed(totals.agg(F.max("latest")).first()[0], lateness_hours))
+    late = _hourly_totals(spark.read.parquet(*table("late")))
+    every = spark.read.schema(_HOUR_ROWS).parquet(*finished).unionByName(still_open).unionByName(late)
+    return (
+        every.groupBy("hour").agg(*[F.sum(name).alias(name) for name in ("n_rows", *_HOURLY)]).where("n_rows > 0")
+        .select("hour", "impressions", "clicks", (F.col("ad_payment") / 1000).alias("ad_payment"))
+    )

@@ -75,6 +75,7 @@ CASES = {
     "match_clicks_to_impressions": R.MATCH_CLICKS_TO_IMPRESSIONS_SQL,
     "device_sessions": R.DEVICE_SESSIONS_SQL,
     "advertiser_pacing": R.ADVERTISER_PACING_SQL,
+    "stream_hourly_delivery": R.HOURLY_DELIVERY_SQL,
     "reach_frequency_report": R.REACH_FREQUENCY_SQL,
     "top_keywords_by_city": R.TOP_KEYWORDS_BY_CITY_SQL,
 }

@@ -91,3 +91,20 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, tmp_folder):
     log.repartition(3).write.parquet(os.path.join(tmp_folder, "adlog.parquet"))
     _same(jobs.stream_location_report_job(spark, tmp_folder), reports.location_report(log))
     _same(jobs.stream_location_report_job(spark, data_dir("sf0.001")), reports.location_report(log))
+
+
+def test_hours_close_once_and_late_rows_are_kept_apart(spark, tmp_folder):
+    log = read_log(spark, data_dir("odd"))
+    src, ckpt, out = (os.path.join(tmp_folder, x) for x in ("src", "ckpt", "out"))
+    first, second, third = _parts(log.where("requestdate < '2026-03-09' or requestdate > '2026-04'"))
+    for part in (first, second, log.where("requestdate >= '2026-03-09' and requestdate <= '2026-04'"), third):
+        part.coalesce(1).write.mode("append").parquet(src)
+        streams.start_hourly_delivery(spark, src, ckpt, out)
+    # Without new files, a restart changes nothing.
+    streams.start_hourly_delivery(spark, src, ckpt, out)
+    with_base = os.path.join(tmp_folder, "whole")
+    log.write.parquet(os.path.join(with_base, "adlog.parquet"))
+    _same(streams.read_hourly_delivery(spark, out), jobs.stream_hourly_delivery_job(spark, with_base))
+    closed, late = (spark.read.parquet(os.path.join(out, name)) for name in ("closed", "late"))
+    assert closed.count() == closed.select("hour").distinct().count() > 0
+    assert late.count() > 0 and late.where("hour = ''").isEmpty()
