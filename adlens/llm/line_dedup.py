@@ -39,6 +39,7 @@ WINDOW = 12
 WINDOW_KEYS = 8
 LETTER_BINS = 16
 LINE_PARTS = 6
+BLOCK_CHARS = 5
 LENGTH_STEP = 1.6
 SEEDS = mix(np.arange(1, WINDOW_KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 #: For every half byte its four bits, each in a 16-bit lane of its own.
@@ -181,10 +182,65 @@ def _alike_letters(similarity: float):
     return check
 
 
-def within_edits(a: str, b: str, similarity: float):
-    """Whether two columns of text are at most ``1 - similarity`` of the longer one's length in edits apart."""
-    allowed = F.floor(F.round((1 - similarity) * F.greatest(F.length(a), F.length(b)), 6)).cast("int")
-    return F.call_function("levenshtein", F.col(a), F.col(b), allowed) >= 0
+def edits(a: str, b: str, allowed: int) -> int:
+    """The edit distance of two texts, or some number above ``allowed`` if it is more than that.
+
+    A column of the usual table is two bit sets, the rows that are one more and one less
+    than the row above, so each letter of ``b`` costs a few operations on whole integers.
+    """
+    rows: dict[str, int] = {}
+    for i, letter in enumerate(a):
+        rows[letter] = rows.get(letter, 0) | 1 << i
+    every = (1 << len(a)) - 1
+    more, less, last, distance = every, 0, len(a) - 1, len(a)
+    for left, letter in zip(range(len(b) - 1, -1, -1), b):
+        same = rows.get(letter, 0)
+        level = (((same & more) + more) ^ more) | same | less
+        right_more, right_less = less | (every & ~(level | more)), more & level
+        distance += (right_more >> last & 1) - (right_less >> last & 1) if a else 1
+        if distance - left > allowed:
+            return distance - left
+        right_more = right_more << 1 | 1
+        more, less = right_less << 1 & every | (every & ~(level | right_more)), right_more & level & every
+    return distance
+
+
+def within_edits(a: str, b: str, similarity: float) -> bool:
+    """Whether two texts are at most ``1 - similarity`` of the longer one's length in edits apart.
+
+    An edit changes at most one of the short blocks that ``a`` is cut into, and moves the
+    others by one place at most.  So lines with too many blocks that are not found near
+    their place are told apart without the full distance.
+    """
+    allowed = int(round((1 - similarity) * max(len(a), len(b)), 6))
+    if a == b or abs(len(a) - len(b)) > allowed:
+        return a == b
+    missing = 0
+    for i in range(0, len(a) - BLOCK_CHARS + 1, BLOCK_CHARS):
+        missing += b.find(a[i : i + BLOCK_CHARS], max(i - allowed, 0), i + BLOCK_CHARS + allowed) < 0
+        if missing > allowed:
+            return False
+    start = _common_start(a, b)
+    a, b = a[start:], b[start:]
+    end = _common_start(a[::-1], b[::-1])
+    return edits(a[: len(a) - end], b[: len(b) - end], allowed) <= allowed
+
+
+def _common_start(a: str, b: str) -> int:
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
+def _similar_texts(similarity: float):
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "a_words"):
+            texts = zip(batch["a_words"].to_pylist(), batch["b_words"].to_pylist())
+            yield batch.select(["a", "b"]).filter(pa.array([within_edits(a, b, similarity) for a, b in texts], pa.bool_()))
+
+    return check
 
 
 def block_keys(sim_hash: str):
@@ -203,20 +259,32 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, similarity: float = 0.9
     ``similarity`` is one minus the edit distance over the longer length, of the
     lower-cased lines.  Distinct lines are told apart by 64-bit hashes.
     """
-    texts = docs.select("doc_id", "text")
-    seen = materialise(
-        texts.mapInArrow(
-            _line_sketches(max(min_chars, WINDOW)),
-            "doc_id long, line_no int, line long, sim_hash long, windows array<long>, letters binary, n_chars int",
-        ),
-        "lines",
-    )
-    distinct = materialise(
-        seen.groupBy("line").agg(
-            F.count("*").alias("n"), F.min(F.struct("doc_id", "line_no", "sim_hash", "windows", "letters", "n_chars")).alias("first")
-        ).select("line", "n", F.struct("first.doc_id", "first.line_no").alias("at"), "first.sim_hash", "first.windows", "first.letters", "first.n_chars"),
-        "distinct-lines",
-    )
+    with ScratchTables(docs.sparkSession, "distinct-lines") as scratch:
+        return _repeated_lines(docs.select("doc_id", "text"), scratch, min_chars, similarity)
+
+
+def _distinct_lines(texts: DataFrame, scratch: ScratchTables, min_chars: int) -> tuple[DataFrame, DataFrame]:
+    """Where each line is, and the sketches of every distinct one.
+
+    The table with a sketch for every occurrence is large, so it goes before lines are compared.
+    """
+    with ScratchTables(texts.sparkSession, "sketched-lines") as first:
+        sketched = first.write(
+            texts.mapInArrow(
+                _line_sketches(max(min_chars, WINDOW)),
+                "doc_id long, line_no int, line long, sim_hash long, windows array<long>, letters binary, n_chars int",
+            ),
+            "lines",
+        )
+        earliest = F.min(F.struct("doc_id", "line_no", "sim_hash", "windows", "letters", "n_chars")).alias("first")
+        distinct = sketched.groupBy("line").agg(F.count("*").alias("n"), earliest).select(
+            "line", "n", F.struct("first.doc_id", "first.line_no").alias("at"), "first.sim_hash", "first.windows", "first.letters", "first.n_chars"
+        )
+        return materialise(sketched.select("doc_id", "line_no", "line"), "lines"), scratch.write(distinct, "distinct")
+
+
+def _repeated_lines(texts: DataFrame, tables: ScratchTables, min_chars: int, similarity: float) -> DataFrame:
+    seen, distinct = _distinct_lines(texts, tables, min_chars)
     blocks = F.when(F.col("sim_hash").isNotNull(), block_keys("sim_hash")).otherwise(F.array().cast("array<long>"))
     items = distinct.where(F.size("windows") > 0).select(F.col("line").alias("id"), F.concat(blocks, "windows").alias("keys"))
 
@@ -241,7 +309,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, similarity: float = 0.9
         )
         for side in ("a", "b"):
             pairs = pairs.join(found.select(F.col("line").alias(side), F.col("words").alias(f"{side}_words")), side)
-        return pairs.where(within_edits("a_words", "b_words", similarity)).select("a", "b")
+        return pairs.mapInArrow(_similar_texts(similarity), "a long, b long")
 
     groups = group_similar(items, verify)
     grouped = (

@@ -222,11 +222,20 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_edit_check_matches_the_full_table(spark):
+def test_edit_check_matches_the_full_table():
     rng = random.Random(5)
     pairs = [tuple("".join(rng.choices("abé\U0001F600", k=rng.randrange(14))) for _ in "ab") for _ in range(3000)]
-    got = spark.createDataFrame(pairs, "a string, b string").select("a", "b", line_dedup.within_edits("a", "b", 0.5)).collect()
-    assert all(near == (edit_distance(a, b) <= max(len(a), len(b)) // 2) for a, b, near in got)
+    for _ in range(600):
+        a = "".join(rng.choices("abcdé", k=rng.randrange(20, 90)))
+        b = list(a)
+        for i in rng.choices(range(len(a)), k=rng.randrange(len(a) // 3)):
+            b[i] = rng.choice(["", "x", b[i] + "y"])
+        pairs.append((a, "".join(b)))
+    for a, b in pairs:
+        distance = edit_distance(a, b)
+        assert line_dedup.edits(a, b, 999) == distance
+        for similarity in (0.5, 0.8, 0.9):
+            assert line_dedup.within_edits(a, b, similarity) == (distance <= int(round((1 - similarity) * max(len(a), len(b)), 6)))
 
 
 def test_columns_of_the_input_may_have_the_names_that_line_dedup_uses(spark):
