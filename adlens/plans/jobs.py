@@ -14,10 +14,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import campaigns, click_model, geo, graph, identity, profiles, replies, reports, tags, visits
+from adlens.operators import campaigns, click_model, forecasts, geo, graph, identity, profiles, replies, reports, tags, visits
 from adlens.operators.identity import row_keys
 from adlens.session import checkpoint_root, fresh_folder, output_root, scratch_folder
-from adlens.sources import sinks
+from adlens.sources import deliveries, sinks
 from adlens.sources.ingest import ingest_ad_log, ingest_rejected_lines
 from adlens.sources.lookups import load_app_dictionary, load_stopwords, publish_app_dictionary
 from adlens.sources.tables import materialise, read_log, read_table, table_path
@@ -593,6 +593,19 @@ def predict_clicks_job(spark: SparkSession, base: str) -> DataFrame:
     return click_model.score_impressions(model, impressions)
 
 
+def forecast_requests_job(spark: SparkSession, base: str) -> DataFrame:
+    """Requests per province in the last week and their forecast for that week and the coming one."""
+    return forecasts.forecast_requests(materialise(forecasts.daily_requests(_log(spark, base)), "daily-requests"))
+
+
+def load_log_delivery_job(spark: SparkSession, base: str, delivery: str = "adlog_lines") -> DataFrame:
+    """Store the log by day, add the delivery of raw lines to it, and count each day's old and new rows."""
+    folder = fresh_folder(spark, "log_by_day")
+    deliveries.create_daily_log(_log(spark, base), folder)
+    deliveries.load_delivery(read_table(spark, base, "adlog_lines"), folder, delivery)
+    return deliveries.rows_by_day(deliveries.read_daily_log(spark, folder), delivery)
+
+
 # ---------------------------------------------------------------- streams over the stored tables
 
 def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
