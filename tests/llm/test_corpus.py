@@ -159,6 +159,32 @@ def test_crowded_keys_lose_few_links_and_give_few_pairs(spark, monkeypatch):
     assert sum(compared) < 500 * 500 / 2 / 3
 
 
+def test_no_similar_items_of_a_crowded_key_stay_apart(spark):
+    """1,200 items share their only key, and each is similar to just one that is far from it."""
+    items = spark.range(1200).select("id", F.array(F.lit(7).cast("long")).alias("keys"))
+    groups = links.group_similar(
+        items,
+        lambda pairs, scratch: pairs.where("b - a = 600"),
+        lambda ids, scratch: ids,
+        lambda batch: lambda a, b: np.abs(batch["id"].to_numpy()[a] - batch["id"].to_numpy()[b]) % 600 == 0,
+    )
+    assert {r["id"]: r["component"] for r in groups.collect()} == {i: i % 600 for i in range(1200)}
+
+
+def test_similar_texts_matches_the_check_of_single_pairs():
+    rng = random.Random(5)
+    pairs = []
+    for n in [0, 1, 9, 40, 310, 330, 700, 2700] * 12:
+        a = [rng.choice("abcé ") for _ in range(n)]
+        b = list(a)
+        for _ in range(rng.randint(0, n // 6 + 1)):
+            at = rng.randrange(len(b) + 1)
+            b[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "ab"])
+        pairs.append(("".join(a), "".join(b)))
+    expected = [line_dedup.within_edits(a, b, 0.9) for a, b in pairs]
+    assert line_dedup.similar_texts(*map(list, zip(*pairs)), 0.9).tolist() == expected and 0 < sum(expected) < len(pairs)
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     kinds = rng.integers(0, 2**63, 400).astype(np.uint64)
