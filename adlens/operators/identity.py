@@ -70,9 +70,10 @@ def identity_edges(log: DataFrame) -> DataFrame:
 
 def identity_components(log: DataFrame) -> DataFrame:
     """Connected components of co-occurring IDs: (id, component = smallest ID, binary order)."""
-    # Every ID is the destination of an edge (a row's first ID links to itself),
-    # so the edges alone name every vertex.
-    return connected_components(identity_edges(log))
+    # A row's smallest ID links to each of them, itself included: so the edges name every
+    # vertex, and the IDs of a device that always logs the same ones are a star from the start.
+    ids = log.select(all_user_ids_col().alias("ids")).where(F.size("ids") > 0)
+    return connected_components(ids.select(F.array_min("ids").alias("src"), F.explode("ids").alias("dst")))
 
 
 def device_id_conflicts(log: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from adlens.operators.identity import (
     is_identified,
     primary_user_id_col,
 )
-from adlens.operators.tags import DEFAULT_FAMILIES, tag_arrays, tag_rows
+from adlens.operators.tags import DEFAULT_FAMILIES, candidate_tags, exploded_tags, tag_arrays, tag_rows
 from adlens.sources.tables import materialise
 
 
@@ -59,6 +59,17 @@ def component_tag_weights(vertices: DataFrame, components: DataFrame) -> DataFra
     )
 
 
+def person_tag_weights(log: DataFrame, components: DataFrame, dictionary, stopwords, cache) -> DataFrame:
+    """(component, tag, weight) straight from the log: what :func:`component_tag_weights` gives.
+
+    Each row finds its person with its tags still in one array, so tags are shuffled
+    once as rows and once as sums per person, and never as sums per ID.
+    """
+    rows = candidate_tags(log.where(is_identified()), [primary_user_id_col().alias("id")], dictionary=dictionary, cache=cache)
+    tags = exploded_tags(rows.join(components, "id").select("component", "_tags"), stopwords=stopwords)
+    return tags.groupBy("component", "tag").agg(F.sum("weight").alias("weight"))
+
+
 def build_profiles(components: DataFrame, weights: DataFrame) -> DataFrame:
     """One row per component: user_key, sorted distinct IDs and the tag -> weight map."""
     ids = components.groupBy("component").agg(F.sort_array(F.collect_list("id")).alias("ids"))
@@ -82,7 +93,7 @@ def person_tables(log: DataFrame, dictionary, stopwords, cache) -> tuple[DataFra
     """Profiles in the form that later deliveries can be added to: the person of every ID
     (``id``, ``user_key``), and each person's tags (``user_key``, ``tag``, ``weight``)."""
     components = materialise(identity_components(log), "persons")
-    weights = component_tag_weights(identity_vertices(log, dictionary, stopwords, cache), components)
+    weights = person_tag_weights(log, components, dictionary, stopwords, cache)
     return components.withColumnRenamed("component", "user_key"), weights.withColumnRenamed("component", "user_key")
 
 
@@ -117,7 +128,9 @@ def update_persons(persons: DataFrame, weights: DataFrame, rows: DataFrame, dict
         persons.join(moved, "user_key", "left").select("id", F.coalesce("component", "user_key").alias("user_key"))
         .unionByName(placed.where("is_new").select("id", F.col("component").alias("user_key")))
     )
-    added = identity_vertices(rows, dictionary, stopwords, cache).join(placed, "id").select("component", "tag", "weight")
+    added = person_tag_weights(rows, placed.select("id", "component"), dictionary, stopwords, cache)
+    # Every person has a key.  Saying so for both joins below lets them share one shuffle of the weights.
+    weights = weights.where("user_key is not null")
     summed = (
         weights.join(moved, "user_key").select("component", "tag", "weight").unionByName(added)
         .groupBy(F.col("component").alias("user_key"), "tag").agg(F.sum("weight").alias("weight"))

@@ -220,10 +220,31 @@ def tag_rows(
     ``app``, ``stopwords`` (column ``word``) for ``keyword``, ``cache`` (geohash, areas) for ``area`` and
     ``store`` (appid, appname) for ``app_store``.
     """
+    return exploded_tags(candidate_tags(log, keys, families, dictionary, cache, store), families, stopwords)
+
+
+def candidate_tags(
+    log: DataFrame,
+    keys: Sequence[Column],
+    families: Sequence[str] = DEFAULT_FAMILIES,
+    dictionary: DataFrame | None = None,
+    cache: DataFrame | None = None,
+    store: DataFrame | None = None,
+) -> DataFrame:
+    """One row per log row: the ``keys`` columns and ``_tags``, all its tags in the form that
+    :func:`exploded_tags` reads, stop words included.  Shuffling these repeats no key per tag."""
     _check_families(families)
     df = _with_lookups(log, families, dictionary, cache, store)
+    return df.select(*keys, _row_tags(families).alias("_tags"))
+
+
+def exploded_tags(
+    rows: DataFrame, families: Sequence[str] = DEFAULT_FAMILIES, stopwords: DataFrame | None = None
+) -> DataFrame:
+    """The rows of :func:`tag_rows` from those of :func:`candidate_tags`."""
     # The outer form keeps Spark from evaluating the array a second time for a size filter.
-    exploded = df.select(*keys, F.inline_outer(_row_tags(families))).where(F.col("tag").isNotNull())
+    keys = [k for k in rows.columns if k != "_tags"]
+    exploded = rows.select(*keys, F.inline_outer("_tags")).where(F.col("tag").isNotNull())
     if "keyword" in families:
         stops = stopwords.select(F.col("word").alias("_stop"))
         exploded = exploded.withColumn("_stop", F.when(F.col("family") == "keyword", F.col("word")))

@@ -103,6 +103,15 @@ def test_profile_updates_equal_a_rebuild_in_any_order(spark):
         assert [rows(t.select(sorted(t.columns))) for t in tables] == rebuilt
 
 
+def test_tags_of_persons_are_the_sums_over_their_ids(spark):
+    base = data_dir("odd")
+    log, lookups = read_log(spark, base), jobs._lookups(spark, base)
+    components = identity.identity_components(log)
+    summed = profiles.component_tag_weights(profiles.identity_vertices(log, *lookups), components)
+    direct = profiles.person_tag_weights(log, components, *lookups)
+    assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, summed.collect())) != []
+
+
 def test_price_quantiles_stay_within_the_rank_error(spark):
     log = read_log(spark, data_dir("sf0.1"))
     bids = log.where("iseffective = 1 and isbilling = 1 and isbid = 1").select(

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from adlens.operators import graph
 from adlens.operators.graph import component_members, connected_components
 
 
@@ -111,3 +112,18 @@ def test_long_scrambled_chain_and_large_hub_converge(spark):
     out = connected_components(edges)
     summary = out.agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi")).first()
     assert (summary["n"], summary["lo"], summary["hi"]) == (n + 1 + leaves, 1, 1)
+
+
+def test_rounds_leave_out_components_that_are_stars_already(spark, monkeypatch):
+    pairs = [(i, i + 1000) for i in range(100, 400)]
+    chain = [(i, i + 1) for i in range(5000, 5020)]
+    seen, plain = [], graph._large_star
+
+    def counting(edges, scratch):
+        seen.append(edges.count())
+        return plain(edges, scratch)
+
+    monkeypatch.setattr(graph, "_large_star", counting)
+    ids = sorted({v for pair in pairs + chain for v in pair} | {1})
+    assert _run(spark, ids, pairs + chain) == union_find(ids, pairs + chain)
+    assert seen[0] == 20 and max(seen) < 60
