@@ -171,6 +171,24 @@ def test_no_similar_items_of_a_crowded_key_stay_apart(spark):
     assert {r["id"]: r["component"] for r in groups.collect()} == {i: i % 600 for i in range(1200)}
 
 
+def test_an_exact_comparison_over_many_blocks_is_not_repeated(spark):
+    """5,000 items share their only key, and each is similar to just one that is far from it."""
+    items = spark.range(5000).select("id", F.array(F.lit(7).cast("long")).alias("keys"))
+    checked = []
+
+    def verify(pairs, scratch):
+        checked.append(pairs.count())
+        return pairs.where("b - a = 2500")
+
+    groups = links.group_similar(
+        items, verify, lambda ids, scratch: ids,
+        lambda batch: lambda a, b: np.abs(batch["id"].to_numpy()[a] - batch["id"].to_numpy()[b]) == 2500,
+        is_exact=True,
+    )
+    assert {r["id"]: r["component"] for r in groups.collect()} == {i: i % 2500 for i in range(5000)}
+    assert len(checked) == 1 and checked[0] < 3 * 5000
+
+
 def test_similar_texts_matches_the_check_of_single_pairs():
     rng = random.Random(5)
     pairs = []
