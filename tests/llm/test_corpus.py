@@ -435,6 +435,16 @@ def test_repeated_passages_match_brute_force(spark, texts, crowded_blocks):
         assert got[i]["kept_sha256"] == hashlib.sha256(left).hexdigest()
 
 
+def test_each_window_is_sent_once_with_its_anchor():
+    rng = random.Random(41)
+    passage = words(rng, 30).encode()
+    for data in (words(rng, 200).encode() + passage, b"ab" * 300, passage[:50], passage[:49]):
+        starts, ends, hashes = substring_dedup.anchors(data)
+        assert [w for a, b in zip(starts, ends) for w in range(a, b)] == list(range(len(data) - 49))
+        for a, b, key in zip(starts, ends, hashes):
+            assert all(substring_dedup.anchors(data[w : w + 50])[2].tolist() == [key] for w in range(a, b))
+
+
 def test_one_anchor_with_many_surroundings_is_not_held(monkeypatch):
     sorted_blocks, repeats = [], substring_dedup._repeats
     monkeypatch.setattr(substring_dedup, "_repeats", lambda d, s, b: sorted_blocks.append(len(b)) or repeats(d, s, b))
