@@ -243,6 +243,17 @@ def test_lines_with_changed_words_or_letters_are_found(spark):
     assert len([i for i in found if not i % 2]) >= 0.9 * 300
 
 
+def test_lines_with_common_phrases_share_few_keys():
+    # Invented phrases: any two lines have some in common, at any place.
+    rng = random.Random(31)
+    phrases = [words(rng, 2) for _ in range(200)]
+    lines = [" ".join(rng.choice(phrases) for _ in range(20)).encode() for _ in range(3000)]
+    ends = np.cumsum([len(x) for x in lines])
+    keys = line_dedup.window_keys(np.frombuffer(b"".join(lines), np.uint8), ends - [len(x) for x in lines], ends)
+    counts = np.unique(keys, return_counts=True)[1]
+    assert (counts * (counts - 1) // 2).sum() < 14 * len(lines)
+
+
 def test_short_lines_and_lines_without_spaces_go_too(spark):
     long = "数据清洗可以去掉语料库中重复出现的句子并且保留第一次出现的那一行文字内容"
     texts = ["Menu\n\n你好世界\n" + long, "menu\n\n你好世界\nnew", long.replace("文字", "文本") + "\nMenus"]
