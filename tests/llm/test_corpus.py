@@ -171,6 +171,52 @@ def test_no_similar_items_of_a_crowded_key_stay_apart(spark):
     assert {r["id"]: r["component"] for r in groups.collect()} == {i: i % 600 for i in range(1200)}
 
 
+@pytest.mark.parametrize("is_exact", [False, True])
+def test_groups_of_items_with_several_crowded_keys_match_all_pairs(spark, is_exact):
+    """600 items with three keys of a few dozen; similar are those with a common key and numbers 97 or 194 apart."""
+    rng = random.Random(5)
+    keys = [[kind * 100 + rng.randrange(1, 9) for kind in range(3)] for _ in range(600)]
+    items = spark.createDataFrame(list(enumerate(keys)), "id long, keys array<long>")
+    sent = []
+
+    def verify(pairs, scratch):
+        sent.append(pairs.count())
+        return pairs.where("b - a in (97, 194)")
+
+    groups = links.group_similar(
+        items, verify, lambda ids, scratch: ids,
+        lambda batch: lambda a, b: np.isin(np.abs(batch["id"].to_numpy()[a] - batch["id"].to_numpy()[b]), [97, 194]),
+        is_exact=is_exact,
+    )
+    label = list(range(600))
+    for a, b in [(a, b) for a in range(600) for b in (a + 97, a + 194) if b < 600 and set(keys[a]) & set(keys[b])]:
+        low, high = sorted((label[a], label[b]))
+        label = [low if x == high else x for x in label]
+    sizes = Counter(label)
+    assert {r["id"]: r["component"] for r in groups.collect()} == {i: x for i, x in enumerate(label) if sizes[x] > 1}
+    assert len(sent) == (1 if is_exact else 2)
+
+
+def test_later_pairs_join_groups_without_the_earlier_pairs(spark, monkeypatch):
+    """Two long chains of 600 items, and 200 more similar pairs across them that only the full comparison finds."""
+    grouped, plain = [], links._groups
+
+    def counting(pairs):
+        grouped.append(pairs.count())
+        return plain(pairs)
+
+    monkeypatch.setattr(links, "_groups", counting)
+    groups = links.group_similar(
+        spark.range(1200).select("id", F.array(F.lit(7).cast("long")).alias("keys")),
+        lambda pairs, scratch: pairs.where("b - a = 1 and b != 600"),
+        lambda ids, scratch: ids,
+        lambda batch: lambda a, b: np.abs(batch["id"].to_numpy()[a] - batch["id"].to_numpy()[b]) == 1000,
+        is_exact=True,
+    )
+    assert {r["id"]: r["component"] for r in groups.collect()} == dict.fromkeys(range(1200), 0)
+    assert grouped == [1198, 200]
+
+
 def test_an_exact_comparison_over_many_blocks_is_not_repeated(spark):
     """5,000 items share their only key, and each is similar to just one that is far from it."""
     items = spark.range(5000).select("id", F.array(F.lit(7).cast("long")).alias("keys"))
