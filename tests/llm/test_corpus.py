@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from adlens.llm import (
     chat, decontaminate, licenses, line_dedup, links, near_dedup, packing, quality, sharding, substring_dedup, toxicity,
 )
+from adlens.sources.tables import materialise_by
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shingles string, component string, words int"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -217,6 +218,16 @@ def test_later_pairs_join_groups_without_the_earlier_pairs(spark, monkeypatch):
     assert grouped == [1198, 200]
 
 
+def test_texts_are_not_shuffled_again_for_joins_by_document(spark):
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    dealt = materialise_by(docs, "dealt", "doc_id")
+    found = dealt.join(spark.range(50).select(F.col("id").alias("doc_id")).hint("merge"), "doc_id")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("Range")
+    assert found.count() == 50 and dealt.count() == 100
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("dealt")]
+
+
 def test_an_exact_comparison_over_many_blocks_is_not_repeated(spark):
     """5,000 items share their only key, and each is similar to just one that is far from it."""
     items = spark.range(5000).select("id", F.array(F.lit(7).cast("long")).alias("keys"))
